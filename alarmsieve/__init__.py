@@ -9,5 +9,5 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few NumPy helpers that run in tasks travel with them, so executors need no copy of the package.
+# The NumPy helpers that run in tasks travel with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

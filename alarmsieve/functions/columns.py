@@ -30,7 +30,7 @@ def by_value(value: Column, results: Mapping[Any, Any]) -> Column:
 
 def number(name: str) -> Column:
     """Read a numeric column as a double, with null for NaN."""
-    return F.nanvl(named(name).cast("double"), F.lit(None))
+    return F.expr(f"nanvl(double({quoted(name)}), NULL)")
 
 
 def number_or(name: str, stand_in: float) -> Column:

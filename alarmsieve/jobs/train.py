@@ -15,7 +15,7 @@ from alarmsieve.operators.boosting import BoostedTrees, TrainingSet, fit_trees
 from alarmsieve.operators.cross_validation import balanced_set, make_folds, make_oversampled_folds
 from alarmsieve.operators.encoding import Dataset, feature_columns, prepare_dataset
 from alarmsieve.operators.numbering import with_row_ids
-from alarmsieve.operators.oversampling import SYNTHETIC, oversample
+from alarmsieve.operators.oversampling import PARENTAGE, SYNTHETIC, oversample
 from alarmsieve.operators.scoring import (
     EVEN_ODDS,
     MARGIN,
@@ -26,7 +26,7 @@ from alarmsieve.operators.scoring import (
 )
 from alarmsieve.operators.splitting import FOLD, SPLIT, TEST, TRAIN, stratified_split
 from alarmsieve.operators.tuning import best_trial, tune
-from alarmsieve.runtime import checkpoint, local_table
+from alarmsieve.runtime import local_table, scratch_folder
 from alarmsieve.schemas import LABEL, ROW_ID
 from alarmsieve.settings import FixedFit, TrainingSettings, require
 from alarmsieve.sources import storage
@@ -38,7 +38,7 @@ log = logging.getLogger(__name__)
 VALIDATION = "validation"
 
 # Columns that training adds to the rows, and that therefore cannot be features.
-_RESERVED = (SPLIT, FOLD, SYNTHETIC, "base_id", "neighbour_id", "gap", MARGIN, PROBABILITY, PREDICTION)
+_RESERVED = (SPLIT, FOLD, SYNTHETIC, *PARENTAGE, MARGIN, PROBABILITY, PREDICTION)
 
 
 @dataclass(frozen=True)
@@ -90,22 +90,27 @@ class TrainingRun:
     report: dict[str, Any]
 
 
-def split_and_encode(rows: DataFrame, settings: TrainingSettings) -> SplitData:
-    """Split and encode any table that has a two-valued ``label``; it gets row ids if it has none."""
+def identified(rows: DataFrame) -> DataFrame:
+    """Check a table's columns for training, and give it a unique ``row_id`` unless it has one."""
     require(LABEL in rows.columns, f"the rows have no column named {LABEL}")
     features = feature_columns(rows)
     require(bool(features), "the rows have no features")
     clashes = [name for name in features if name.lower() in _RESERVED]
     require(not clashes, f"rename the features {clashes}: training adds columns of those names")
-    if ROW_ID not in rows.columns:
-        rows = checkpoint(with_row_ids(rows, ROW_ID))
+    if ROW_ID in rows.columns:
+        return rows
+    return write_and_read(with_row_ids(rows, ROW_ID), scratch_folder(rows.sparkSession, "rows"))
+
+
+def split_and_encode(rows: DataFrame, settings: TrainingSettings) -> SplitData:
+    """Split and encode any table that has a two-valued ``label``."""
+    rows = identified(rows)
     columns = [*map(named, rows.columns), SPLIT]
     split = stratified_split(rows, settings.test_share, settings.seed).select(*columns)
     if settings.validation_share:
         split = _with_validation_rows(split, settings).select(*columns)
-    dataset = prepare_dataset(split, features)
-    classes = list(dataset.class_sizes)
-    require(len(classes) == 2 and None not in classes, f"expected two labels, found {classes}")
+    dataset = prepare_dataset(split, feature_columns(rows))
+    dataset.require_two_classes()
     return SplitData(split, dataset)
 
 
@@ -116,7 +121,9 @@ def _with_validation_rows(split: DataFrame, settings: TrainingSettings) -> DataF
     return split.where(is_test).unionByName(renamed, allowMissingColumns=True)
 
 
-def fit_model(rows: DataFrame, settings: TrainingSettings, trials: str | None = None) -> FittedModel:
+def fit_model(
+    rows: DataFrame, settings: TrainingSettings, trials: str | None = None
+) -> FittedModel:
     """Fit trees on the train rows. A search keeps its trials in the folder ``trials``, if given."""
     data = split_and_encode(rows, settings)
     features, train_rows = data.dataset.features, data.encoded(TRAIN)
@@ -201,7 +208,7 @@ def train(
 def write_balanced_sets(
     rows: DataFrame, output: str, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
-    """Prepare a table for any learner: write ``train``, oversampled, ``test`` and the category maps.
+    """Write an oversampled ``train`` table, a ``test`` table and their maps, for any learner.
 
     Returns the original and the synthetic rows per split and label, counted in the written tables.
     """
@@ -212,7 +219,7 @@ def write_balanced_sets(
     with VersionedFolder(spark, output).new_version() as path:
         data.dataset.categories.write(spark, path)
         train_set, test_set = (
-            write_and_read(part, f"{path}/{name}").select(F.lit(name).alias(SPLIT), LABEL, SYNTHETIC)
+            write_and_read(part, f"{path}/{name}").selectExpr(f"'{name}' {SPLIT}", LABEL, SYNTHETIC)
             for name, part in ((TRAIN, balanced.rows), (TEST, untouched))
         )
     # A row of neither kind keeps a class in the counts where the test set has none of it.

@@ -1,5 +1,6 @@
 """The codes that a model knows for the categories of its non-numeric features."""
 
+import json
 from collections.abc import Container
 from dataclasses import dataclass, field
 from functools import reduce
@@ -49,8 +50,8 @@ class CategoryMaps:
         """Replace the mapped columns by their codes; a category without one gets -1."""
         codes = {}
         for feature, known in self.small.items():
-            lookup = F.create_map(*(F.lit(part) for entry in known.items() for part in entry))
-            codes[feature] = F.try_element_at(lookup.cast("map<string,int>"), category_text(feature))
+            lookup = F.from_json(F.lit(json.dumps(known)), "map<string,int>")
+            codes[feature] = F.try_element_at(lookup, category_text(feature))
         helpers = []
         for place, (feature, table) in enumerate(self.large.items()):
             text, code = f"_category_{place}", f"_code_{place}"

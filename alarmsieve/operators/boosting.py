@@ -32,7 +32,7 @@ _MLLIB_SCALE = 2
 _ROW_WEIGHT = 0.25
 
 # Every tree level is a Spark job, so tasks are made large enough to be worth their overhead.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 100_000, 2_000_000
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 40_000, 2_000_000
 _MIN_TASKS = 2
 
 _VALUES, _VECTOR = "_values", "_vector"
@@ -72,7 +72,8 @@ class TrainingSet:
         """
         slots = [Slot(name, _LOWEST if missing_as is None else missing_as) for name in features]
         if missing_as is None:
-            n_rows, *present = encoded.agg(F.count("*"), *map(F.count, map(number, features))).first()
+            counts = [F.count(number(name)) for name in features]
+            n_rows, *present = encoded.agg(F.count("*"), *counts).first()
             slots += [Slot(name, _HIGHEST) for name, n in zip(features, present) if n < n_rows]
         elif n_rows is None:
             n_rows = encoded.count()
@@ -124,7 +125,7 @@ class BoostedTrees:
         return self.model.transform(_with_vector(packed)).select(*kept, probability)
 
     def to_forest(self) -> Forest:
-        """Export the trees, with leaves in log-odds and the training rows of a node as its cover."""
+        """Export the trees, with leaves in log-odds and a node's training rows as its cover."""
         require(self.model.totalNumNodes <= MAX_NODES, f"the model has over {MAX_NODES:,} nodes")
         spark, slots = self.data.rows.sparkSession, self.data.slots
         folder = scratch_folder(spark, "trees")

@@ -116,7 +116,8 @@ def loss_curves(folds: Sequence[Fold], fit: FixedFit, seed: int = DEFAULT_SEED)
     train_curves, test_curves = zip(*run_concurrently(session_of(folds), measure, folds))
     by_round = zip(zip(*train_curves), zip(*test_curves))
     rows = [
-        (number, row_count(folds), train, test, fmean(train), pstdev(train), fmean(test), pstdev(test))
+        (number, row_count(folds), train, test)
+        + (fmean(train), pstdev(train), fmean(test), pstdev(test))
         for number, (train, test) in enumerate(by_round, start=1)
     ]
     schema = (

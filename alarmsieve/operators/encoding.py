@@ -40,6 +40,11 @@ class Dataset:
     class_sizes: dict[Any, int]
     """Rows per original label, in the order of the class numbers."""
 
+    def require_two_classes(self) -> None:
+        """Refuse a label that a binary classifier cannot learn."""
+        classes = list(self.class_sizes)
+        require(len(classes) == 2 and None not in classes, f"expected two labels, found {classes}")
+
 
 def feature_columns(rows: DataFrame, exclude: Collection[str] = (*KEY_COLUMNS, LABEL)) -> list[str]:
     """Name the features of a table: every column but its keys and its label."""

@@ -12,9 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alarmsieve.functions import csv_text
-from alarmsieve.functions.columns import named
+from alarmsieve.functions.columns import quoted
 from alarmsieve.model.bundle import Bundle
-from alarmsieve.operators.scoring import PREDICTION, PROBABILITY, feature_values, model_inputs, score
+from alarmsieve.operators.scoring import (
+    PREDICTION,
+    PROBABILITY,
+    feature_values,
+    model_inputs,
+    score,
+)
 from alarmsieve.runtime import spread
 from alarmsieve.schemas import FEATURE_TYPES, FEATURES, LABEL
 
@@ -23,15 +29,18 @@ REASON = "reason"
 
 
 class Layout(NamedTuple):
-    """The features that an export should have, and those of them that are text, not numbers."""
+    """The features that an export should have, and the columns that are text, not numbers."""
 
     features: Sequence[str] = FEATURES
     texts: Sequence[str] = tuple(name for name in FEATURES if FEATURE_TYPES[name] == "string")
 
     @classmethod
     def of(cls, bundle: Bundle) -> "Layout":
-        """Expect the features of a bundle."""
-        return cls(bundle.features, bundle.categories.features)
+        """Expect the features of a bundle, and the kind of label that it was trained on."""
+        texts = bundle.categories.features
+        if any(isinstance(value, str | bool) for value in bundle.config.get("classes", ())):
+            texts.append(LABEL)
+        return cls(bundle.features, texts)
 
     @property
     def columns(self) -> list[str]:
@@ -63,36 +72,31 @@ def _read_records(split: DataFrame, layout: Layout, *keep: str) -> DataFrame:
 
     A file without records gives one row, whose ``record_no`` is null.
     """
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in layout.columns))
-    files = split.withColumns({"_places": places, "_width": F.size("header")})
-    records = files.select(
-        "file_id", *keep, "_places", "_width", F.posexplode_outer("records").alias("_index", "_text")
-    ).select("*", _computed_once(_fields=csv_text.split_fields(F.col("_text"))))
-
-    def field(place: int) -> Column:
-        return csv_text.unquote(F.get("_fields", F.get("_places", place)))
-
-    unquoted = records.select(
-        "file_id",
-        (F.col("_index") + 1).alias("record_no"),
-        *keep,
-        (F.size("_fields") > F.col("_width")).alias("_overlong"),
-        *(field(place).alias(name) for place, name in enumerate(layout.columns)),
-    )
-    texts = unquoted.withColumns(
-        {name: csv_text.null_if_missing(named(name)) for name in layout.columns}
+    names = F.lit(layout.columns)
+    numeric = [place for place, name in enumerate(layout.columns) if name not in layout.texts]
+
+    def value_at(place: Column) -> Column:
+        return csv_text.unquote(csv_text.null_if_missing(F.get("_fields", place), quoted=True))
+
+    def is_wrong(place: Column) -> Column:
+        return ~csv_text.is_decimal(F.get("_values", place))
+
+    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+    first_wrong = F.get(names, F.get(F.filter(F.lit(numeric), is_wrong), 0))
+    reason = F.when(F.size("_fields") > F.col("_width"), "more fields than the header").otherwise(
+        F.concat(first_wrong, F.lit(" is not a number"))
     )
-    reason = F.when(F.col("_overlong"), "more fields than the header")
-    values = {name: named(name) for name in layout.columns}
-    for name in layout.columns:
-        if name not in layout.texts:
-            reason = reason.when(~csv_text.is_decimal(named(name)), f"{name} is not a number")
-            values[name] = named(name).try_cast("double")
-    return texts.select(
-        *RECORD_KEY,
-        *keep,
-        *(value.alias(name) for name, value in values.items()),
-        _computed_once(**{REASON: reason}),
+    typed = [
+        f"try_cast(_values[{place}] AS {'double' if place in numeric else 'string'}) {quoted(name)}"
+        for place, name in enumerate(layout.columns)
+    ]
+    return (
+        split.withColumns({"_places": places, "_width": F.size("header")})
+        .select("*", F.posexplode_outer("records").alias("_index", "_text"))
+        .select("*", _computed_once(_fields=csv_text.split_fields(F.col("_text"))))
+        .withColumn("_values", F.transform("_places", value_at))
+        .select("*", _computed_once(**{REASON: reason}))
+        .selectExpr("file_id", "_index + 1 AS record_no", *keep, *typed, REASON)
     )
 
 
@@ -104,7 +108,7 @@ def read_exports(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
 def read_complete_exports(files: DataFrame, layout: Layout) -> DataFrame:
     """Read as ``read_exports`` does, but refuse the files that lack a feature.
 
-    A refused file gives one row with a null ``record_no`` and a ``reason`` that names what it lacks.
+    A refused file gives one row, with a null ``record_no`` and what it lacks as the ``reason``.
     """
     missing = _missing_features(layout)
     refusal = F.when(F.size("header") == 0, "the file is empty").when(
@@ -157,7 +161,7 @@ def validate_exports(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """Infer the type and the role of each column of each file; overlong records have no say."""
-    records = _split_files(files).select("file_id", "header", F.explode_outer("records").alias("text"))
+    records = _split_files(files).withColumn("text", F.explode_outer("records"))
     fields = records.select("*", _computed_once(fields=csv_text.split_fields(F.col("text"))))
     counts = F.col("fields").isNotNull() & (F.size("fields") <= F.size("header"))
     columns = F.posexplode("header").alias("index", "column_name")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alarmsieve.functions.advisories import flag, or_zero, version_match
-from alarmsieve.operators.joins import look_up
+from alarmsieve.operators.joins import splittable
 from alarmsieve.schemas import LABEL, SCANNER_TABLES
 from alarmsieve.sources.tables import ScannerTables
 
@@ -129,8 +129,9 @@ def history_lookup(tables: ScannerTables) -> DataFrame:
 
     The flag may come from a finding's own verdict, so it must never become a model feature.
     """
-    history = false_alarm_history(tables).withColumn("known", F.lit(True))
-    return look_up(finding_context(tables), history, ["purl", "cve_id"], "left").select(
+    history = splittable(false_alarm_history(tables).withColumn("known", F.lit(True)))
+    matched = finding_context(tables).join(history, ["purl", "cve_id"], "left")
+    return matched.select(
         "finding_id", "purl", "cve_id", flag(F.col("known")).alias("known_false_alarm")
     )
 

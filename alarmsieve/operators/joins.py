@@ -1,13 +1,25 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins to derived lookup tables that stay balanced when one key holds many of the rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from alarmsieve.runtime import fits_broadcast
 
-def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str) -> DataFrame:
-    """Join rows to a lookup table that was itself aggregated or joined on the same key.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle. Such a lookup would bring its own partitioning along and pin the hot key to one task.
-    Rebalancing it lifts that, and tells Spark its true size, so it is broadcast only when small.
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Let Spark split the hot keys of a join to a table that was aggregated or joined on its key.
+
+    Adaptive execution does so only if both sides come straight from a shuffle. A lookup that kept
+    the partitioning in which it was built would pin a hot key to one task.
+    """
+    return lookup.hint("rebalance")
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, on: str, how: str) -> DataFrame:
+    """Join rows to a lookup table that is no larger than the tables it was made from.
+
+    Spark takes the size of a join to be the product of its sides, so it would shuffle all the rows
+    even for a small lookup. Here the lookup is broadcast if its inputs together are within the
+    session's broadcast threshold, and is otherwise joined by a shuffle.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else splittable(lookup), on, how)

@@ -56,8 +56,8 @@ def nearest_neighbours(
     """Give ``id``, ``rank`` from 1 to ``k``, ``neighbour_id`` and ``distance``.
 
     ``points`` has a unique whole-number ``id``, a whole-number ``label`` and a ``vector`` of finite
-    doubles. ``sizes`` has the row count of each class to search. If ``asks`` is given, only the rows
-    that meet it get neighbours, though all rows can be one. Ties fall the same way on every run.
+    doubles. ``sizes`` has the row count of each class to search. With ``asks``, only the rows that
+    meet it get neighbours, though any row can be one. Ties fall the same way on every run.
     """
     short = {label: size for label, size in sizes.items() if size <= k}
     require(not short, f"a class needs more than {k} rows to have neighbours, but has {short}")
@@ -98,7 +98,8 @@ def _cut_into_cells(
     sample = members.where(drawn).select(LABEL, "id", "vector").toArrow().sort_by("id")
     labels = sample[LABEL].to_numpy()
     return {
-        label: SpaceTree(_points(sample.filter(labels == label)), k + 1, per_cell) for label in sizes
+        label: SpaceTree(_points(sample.filter(labels == label)), least=k + 1, most=per_cell)
+        for label in sizes
     }
 
 
@@ -108,20 +109,22 @@ def _locate(trees: Mapping[int, SpaceTree], batches: Batches) -> Batches:
         labels, points = batch[LABEL].to_numpy(), _points(batch)
         cells = np.empty(len(batch), np.int64)
         for label in np.unique(labels).tolist():
-            rows = np.flatnonzero(labels == label)
-            for node, inside in trees[label].homes(points.pick(rows)):
-                cells[rows[inside]] = label << _NODE_BITS | node
+            rows = labels == label
+            cells[rows] = label << _NODE_BITS | trees[label].homes(points.pick(rows))
         kept = {name: batch[name] for name in ("id", "vector", "asks")}
         yield pa.record_batch({"cell": cells, **kept, "visitor": np.zeros(len(batch), bool)})
 
 
-def _search_at_home(trees: Mapping[int, SpaceTree], k: int, slack: float, batches: Batches) -> Batches:
+def _search_at_home(
+    trees: Mapping[int, SpaceTree], k: int, slack: float, batches: Batches
+) -> Batches:
     """Pass on each row with what it found at home, and a copy to each cell that it has to visit."""
     for (cell, _), run in _runs(batches):
         table = pa.Table.from_batches(run)
         residents, asks = _points(table), table["asks"].to_numpy()
         found, distances = np.zeros((len(asks), k), np.int64), np.zeros((len(asks), k))
-        found[asks], distances[asks] = LocalIndex(residents, k).nearest(residents.pick(asks), np.inf)
+        index = LocalIndex(residents, k)
+        found[asks], distances[asks] = index.nearest(residents.pick(asks), np.inf)
         table = table.append_column("found", _lists(found))
         table = table.append_column("distances", _lists(distances)).combine_chunks()
         yield from table.to_batches()
@@ -173,7 +176,8 @@ def _pairs(
     ids: np.ndarray, found: np.ndarray, distances: np.ndarray, wanted: np.ndarray
 ) -> pa.RecordBatch:
     owners = ids[np.nonzero(wanted)[0]]
-    return pa.record_batch({"id": owners, "neighbour_id": found[wanted], "distance": distances[wanted]})
+    columns = {"id": owners, "neighbour_id": found[wanted], "distance": distances[wanted]}
+    return pa.record_batch(columns)
 
 
 def _points(rows: pa.Table | pa.RecordBatch) -> Points:

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Collection, Hashable, Sequence
 from itertools import accumulate
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +13,8 @@ from pyspark.sql.types import StructType
 from alarmsieve.functions.columns import named
 from alarmsieve.runtime import checkpoint, collect_bounded, local_table
 
-_FIRST_BITS = 10
-_MAX_HISTOGRAM_ROWS = 2_000_000
+_BUCKET_BITS = 12
+_MAX_GROUPS = 1000
 _MAX_FINAL_KEYS = 50_000
 
 _ID_BUCKET_BITS = 20
@@ -46,10 +47,11 @@ def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
     """
     columns = [named(column) for column in rows.columns]
     skipped, copies = F.col("_skipped"), F.col("_copies")
+    starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))
     chunks = (
         rows.groupBy(*columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_skipped", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))))
+        .withColumn("_skipped", F.explode(starts))
         .withColumn("_copies", F.least(copies - skipped, F.lit(_COPIES_PER_CHUNK)))
         .withColumn("_hash", F.xxhash64(*columns, skipped))
         .withColumn("_bucket", F.shiftrightunsigned("_hash", 64 - _ID_BUCKET_BITS))
@@ -79,7 +81,7 @@ class ShuffledOrder:
 
     def __init__(self, rows: DataFrame, group: Column, key: Column) -> None:
         self._rows = rows.withColumns({"_group": group, "_key": key})
-        self._shift = 64 - _FIRST_BITS
+        self._shift = 64 - _BUCKET_BITS
         self._buckets = self._histogram(self._rows, self._shift)
         self.sizes = {group: sum(counts.values()) for group, counts in self._buckets.items()}
 
@@ -87,9 +89,9 @@ class ShuffledOrder:
     def _histogram(rows: DataFrame, shift: int) -> dict[Hashable, dict[int, int]]:
         """Count each group's rows by the bits of their key above ``shift``, in key order."""
         counts = rows.groupBy("_group", F.shiftright("_key", shift).alias("prefix")).count()
-        collected = collect_bounded(counts, _MAX_HISTOGRAM_ROWS, "pairs of class and hash bucket")
+        collected = collect_bounded(counts, _MAX_GROUPS << _BUCKET_BITS, "hash buckets of classes")
         histogram = defaultdict(dict)
-        for group, prefix, count in sorted(collected, key=lambda row: row.prefix):
+        for group, prefix, count in sorted(collected, key=itemgetter(1)):
             histogram[group][prefix] = count
         return dict(histogram)
 
@@ -102,8 +104,8 @@ class ShuffledOrder:
             if shift == 0:
                 break
             prefixes = {target.prefix for target in targets}
-            left = sum(counts.get(prefix, 0) for counts in histogram.values() for prefix in prefixes)
-            step = shift if left <= _MAX_FINAL_KEYS else min(shift, _FIRST_BITS)
+            left = sum(counts.get(each, 0) for counts in histogram.values() for each in prefixes)
+            step = shift if left <= _MAX_FINAL_KEYS else min(shift, _BUCKET_BITS)
             inside = self._rows.where(F.shiftright("_key", shift).isin(*prefixes))
             shift -= step
             histogram = self._histogram(inside, shift)

@@ -25,6 +25,7 @@ from alarmsieve.settings import DEFAULT_SEED, require
 log = logging.getLogger(__name__)
 
 SYNTHETIC = "synthetic"
+PARENTAGE = ("base_id", "neighbour_id", "gap")
 
 # Distances and interpolation need a number in every place, so a missing one counts as this.
 MISSING_AS = -1
@@ -47,7 +48,7 @@ class Oversampled(NamedTuple):
 def rare_class_neighbours(
     rows: DataFrame, features: Sequence[str], seed: int = DEFAULT_SEED, slack: float = 0.0
 ) -> DataFrame:
-    """List the five nearest rows of the rarest class, the higher label on a tie, for each of them."""
+    """Give each row of the rarest class, the higher label on a tie, its five nearest in it."""
     sizes = class_sizes(rows)
     require(len(sizes) > 1, "a rare class needs another class to be rarer than")
     rare = min(reversed(sizes), key=sizes.get)
@@ -74,7 +75,7 @@ def oversample(
         .alias(name)
         for place, name in enumerate(features)
     ]
-    lineage = [F.col("serial").alias(ROW_ID), LABEL, "base_id", "neighbour_id", "gap"]
+    lineage = [F.col("serial").alias(ROW_ID), LABEL, *PARENTAGE]
     added = parents.select(F.lit(True).alias(SYNTHETIC), *lineage, *values)
     originals = filled.withColumn(SYNTHETIC, F.lit(False))
     result = Oversampled(added.unionByName(originals, allowMissingColumns=True), sizes)
@@ -89,7 +90,7 @@ def synthetic_vectors(points: DataFrame, seed: int = DEFAULT_SEED, slack: float
     """
     parents, _ = _draw_parents(points, seed, slack)
     vector = F.zip_with("base", "neighbour", _between).alias("vector")
-    return parents.select(LABEL, "sample_no", "base_id", "neighbour_id", "gap", vector)
+    return parents.select(LABEL, "sample_no", *PARENTAGE, vector)
 
 
 def usable_vectors(points: DataFrame, width: int) -> DataFrame:
@@ -145,7 +146,7 @@ def _draw_parents(points: DataFrame, seed: int, slack: float) -> tuple[DataFrame
 
 
 def _draws(spark: SparkSession, sizes: Mapping[int, int], target: int, seed: int) -> DataFrame:
-    """Draw, for each row that a class lacks, a base's ``place``, a neighbour's ``rank`` and a gap."""
+    """Draw a base's ``place``, a neighbour's ``rank`` and a gap for each row that a class lacks."""
     ends = list(accumulate((target - size for size in sizes.values()), initial=0))
     serial, owner = F.col("serial"), F.when(F.lit(False), F.array())
     for (label, size), start, end in zip(sizes.items(), ends, ends[1:]):

@@ -9,7 +9,7 @@ from alarmsieve.functions.metrics import decide, logistic
 from alarmsieve.functions.trees import margin_expression
 from alarmsieve.model.bundle import Bundle
 from alarmsieve.model.forest import Forest, feature_matrix
-from alarmsieve.runtime import reads_large_files
+from alarmsieve.runtime import bytes_per_core
 from alarmsieve.settings import require
 
 MARGIN, PROBABILITY, PREDICTION = "margin", "probability", "prediction"
@@ -17,7 +17,8 @@ MARGIN, PROBABILITY, PREDICTION = "margin", "probability", "prediction"
 # The threshold of a model for which none has been chosen.
 EVEN_ODDS = 0.5
 
-# Beyond these sizes, generating code for the trees in every task costs more than it saves.
+# Outside these sizes, generating code for the trees in every task costs more than it saves.
+_MIN_COMPILED_BYTES_PER_CORE = 2 << 20
 _MAX_COMPILED_NODES = 10_000
 _MAX_COMPILED_TREES = 200
 
@@ -43,7 +44,7 @@ def with_margin(encoded: DataFrame, forest: Forest, compiled: bool | None = None
     """
     if compiled is None:
         compact = len(forest.nodes) <= _MAX_COMPILED_NODES and len(forest) <= _MAX_COMPILED_TREES
-        compiled = compact and reads_large_files(encoded)
+        compiled = compact and bytes_per_core(encoded) > _MIN_COMPILED_BYTES_PER_CORE
     if compiled:
         doubles = encoded.withColumns(dict(zip(forest.features, feature_values(forest))))
         return doubles.withColumn(MARGIN, margin_expression(forest))

@@ -4,6 +4,7 @@ The distributed search uses the tree twice: built on a sample it cuts the table
 built on one cell it spares a task most comparisons.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,10 @@ _ROUNDING = 1e-12
 # Multiplying by 2^64 over the golden ratio scatters ids evenly.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
+# A node cuts its box, which spans low to high along the axis, into the nodes left and left + 1.
+_NODE = [("axis", "i8"), ("cut", "f8"), ("low", "f8"), ("high", "f8"), ("left", "i8")]
+_NO_AXIS = -1
+
 
 class Points(NamedTuple):
     """Vectors, one per row, and their 64-bit ids."""
@@ -35,15 +40,6 @@ class Points(NamedTuple):
         return np.column_stack([self.vectors, salt.astype(np.float64)])
 
 
-class _Split(NamedTuple):
-    axis: int
-    cut: float
-    extent: tuple[float, float]
-    """The bounds of the node's own box along the axis."""
-    left: int
-    right: int
-
-
 class SpaceTree:
     """Cuts space into boxes, the *cells*, that each hold ``least`` to ``most`` of the given points.
 
@@ -53,33 +49,28 @@ class SpaceTree:
     def __init__(self, points: Points, least: int, most: int) -> None:
         salted = points.salted()
         self._salt_axis = salted.shape[1] - 1
-        self._splits: dict[int, _Split] = {}
-        pending = [(0, salted, {})]
+        nodes, pending = [], deque([(salted, {})])
         while pending:
-            node, members, box = pending.pop()
+            members, box = pending.popleft()
             plane = _dividing_plane(members, least) if len(members) > most else None
-            if plane is not None:
-                axis, cut = plane
-                low, high = box.get(axis, (-np.inf, np.inf))
-                left = 2 * len(self._splits) + 1
-                self._splits[node] = _Split(axis, cut, (low, high), left, left + 1)
-                below = members[:, axis] <= cut
-                pending.append((left, members[below], box | {axis: (low, cut)}))
-                pending.append((left + 1, members[~below], box | {axis: (cut, high)}))
-
-    def homes(self, points: Points) -> Iterator[tuple[int, np.ndarray]]:
-        """Yield each cell with the rows that lie in it."""
-        salted = points.salted()
-        pending = [(0, np.arange(len(salted)))]
-        while pending:
-            node, rows = pending.pop()
-            split = self._splits.get(node)
-            if split is None:
-                yield node, rows
+            if plane is None:
+                nodes.append((_NO_AXIS, 0, 0, 0, 0))
                 continue
-            below = salted[rows, split.axis] <= split.cut
-            sides = ((split.left, rows[below]), (split.right, rows[~below]))
-            pending += [(child, inside) for child, inside in sides if len(inside)]
+            axis, cut = plane
+            low, high = box.get(axis, (-np.inf, np.inf))
+            nodes.append((axis, cut, low, high, len(nodes) + 1 + len(pending)))
+            below = members[:, axis] <= cut
+            pending.append((members[below], box | {axis: (low, cut)}))
+            pending.append((members[~below], box | {axis: (cut, high)}))
+        self._nodes = np.array(nodes, _NODE)
+
+    def homes(self, points: Points) -> np.ndarray:
+        """Give each point the number of the cell that it lies in."""
+        salted, cells = points.salted(), np.zeros(len(points.ids), np.int64)
+        while len(rows := np.flatnonzero(self._nodes["axis"][cells] != _NO_AXIS)):
+            split = self._nodes[cells[rows]]
+            cells[rows] = split["left"] + (salted[rows, split["axis"]] > split["cut"])
+        return cells
 
     def within(self, vectors: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each cell with the rows to which it is nearer than their radius."""
@@ -89,19 +80,24 @@ class SpaceTree:
             node, rows, squared = pending.pop()
             near = squared < reach[rows]
             rows, squared = rows[near], squared[near]
-            split = self._splits.get(node)
             if len(rows) == 0:
                 continue
-            if split is None:
+            axis, cut, low, high, left = self._nodes[node].item()
+            if axis == _NO_AXIS:
                 yield node, rows
-            elif split.axis == self._salt_axis:
-                pending += [(split.left, rows, squared), (split.right, rows, squared)]
+            elif axis == self._salt_axis:
+                pending += [(left, rows, squared), (left + 1, rows, squared)]
             else:
-                value = vectors[rows, split.axis]
-                across = squared - (value - value.clip(*split.extent)) ** 2 + (value - split.cut) ** 2
-                below = value <= split.cut
-                pending.append((split.left, rows, np.where(below, squared, across)))
-                pending.append((split.right, rows, np.where(below, across, squared)))
+                value = vectors[rows, axis]
+                across = squared - (value - value.clip(low, high)) ** 2 + (value - cut) ** 2
+                pending.append((left, rows, np.where(value <= cut, squared, across)))
+                pending.append((left + 1, rows, np.where(value <= cut, across, squared)))
+
+
+def _rows_by_cell(cells: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(cells, kind="stable")
+    distinct, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
 def _dividing_plane(salted: np.ndarray, least: int) -> tuple[int, float] | None:
@@ -125,7 +121,8 @@ class LocalIndex:
         points = points.pick(np.argsort(points.ids))
         self._k = k
         self._tree = SpaceTree(points, k + 1, max(_LEAF_POINTS, 4 * k))
-        self._leaves = {leaf: points.pick(rows) for leaf, rows in self._tree.homes(points)}
+        homes = _rows_by_cell(self._tree.homes(points))
+        self._leaves = {leaf: points.pick(rows) for leaf, rows in homes.items()}
 
     def nearest(self, queries: Points, radii: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
         """Give ids and distances, nearest first; they are exact up to each query's radius."""
@@ -139,9 +136,8 @@ class LocalIndex:
                     queries.pick(block), self._leaves[leaf], ids[block], squared[block]
                 )
 
-        home = np.zeros(len(ids), np.int64)
-        for leaf, rows in self._tree.homes(queries):
-            home[rows] = leaf
+        home = self._tree.homes(queries)
+        for leaf, rows in _rows_by_cell(home).items():
             search(leaf, rows)
         reach = np.minimum(radii, np.sqrt(squared[:, -1]))
         for leaf, rows in self._tree.within(queries.vectors, reach):

@@ -37,7 +37,8 @@ def class_test_sizes(sizes: Mapping[Hashable, int], test_share: float) -> dict[H
     total = sum(sizes.values())
     places = total - math.ceil(Fraction(str(test_share)) * total)
     train = {label: size * places // total for label, size in sizes.items()}
-    claims = sorted(sizes, key=lambda label: (-(sizes[label] * places % total), label is None, label))
+    remainders = {label: size * places % total for label, size in sizes.items()}
+    claims = sorted(sizes, key=lambda label: (-remainders[label], label is None, label))
     for label in claims[: places - sum(train.values())]:
         train[label] += 1
     return {label: size - train[label] for label, size in sizes.items()}
@@ -95,7 +96,8 @@ def assign_folds(
     total = order.sizes.get("all", 0)
     starts = accumulate(fold_sizes(total, folds))
     first_keys = order.keys_at([("all", start) for start in starts if start < total])
-    return rows.withColumn(FOLD, sum(((draw >= first).cast("int") for first in first_keys), F.lit(0)))
+    passed = ((draw >= first).cast("int") for first in first_keys)
+    return rows.withColumn(FOLD, sum(passed, F.lit(0)))
 
 
 def first_rows(rows: DataFrame, size: int = 20, *, key: Sequence[str] = (ROW_ID,)) -> DataFrame:

@@ -17,7 +17,7 @@ def read_csv_files(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of each column of each export, and tell label, numbers and categories apart."""
+    """Infer each export's column types, and tell label, numbers and categories apart."""
     return exports.infer_schemas(read_table(spark, data_dir, "csv_files"))
 
 

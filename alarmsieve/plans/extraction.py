@@ -35,7 +35,8 @@ def merge_new_verdicts(
 
 def finding_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every finding, judged or not, the 15 features that a model reads."""
-    return features.finding_features(scanner(spark, data_dir), AS_OF).select("finding_id", *FEATURES)
+    rows = features.finding_features(scanner(spark, data_dir), AS_OF)
+    return rows.select("finding_id", *FEATURES)
 
 
 def cve_features(spark: SparkSession, data_dir: str) -> DataFrame:

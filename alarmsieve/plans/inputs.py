@@ -1,4 +1,4 @@
-"""What the named queries share: their as-of date, and the usual inputs of a data folder."""
+"""What the named queries share: their fixed settings, and the usual inputs of a data folder."""
 
 from datetime import date
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alarmsieve.model.bundle import Bundle
 from alarmsieve.operators.encoding import Dataset, prepare_dataset
+from alarmsieve.settings import FixedFit
 from alarmsieve.sources.tables import ScannerTables, read_table
 
 AS_OF = date(2025, 1, 1)
+SHORT_FIT = FixedFit(rounds=10)
 
 
 def scanner(spark: SparkSession, data_dir: str) -> ScannerTables:

@@ -7,7 +7,13 @@ from alarmsieve.jobs.train import write_balanced_sets
 from alarmsieve.operators import encoding, oversampling, splitting
 from alarmsieve.operators.features import training_rows
 from alarmsieve.operators.findings import finding_context
-from alarmsieve.plans.inputs import AS_OF, encoded_training_data, saved_bundle, scanner, training_data
+from alarmsieve.plans.inputs import (
+    AS_OF,
+    encoded_training_data,
+    saved_bundle,
+    scanner,
+    training_data,
+)
 from alarmsieve.runtime import scratch_folder
 from alarmsieve.schemas import LABEL, ROW_ID
 from alarmsieve.sources.tables import read_table
@@ -33,7 +39,8 @@ def fit_category_maps(spark: SparkSession, data_dir: str, output: str | None = N
 
 def apply_category_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the export with the saved model's maps, giving -1 to categories that they lack."""
-    return saved_bundle(spark, data_dir).categories.encode(training_data(spark, data_dir)).drop(LABEL)
+    rows = training_data(spark, data_dir).drop(LABEL)
+    return saved_bundle(spark, data_dir).categories.encode(rows)
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +97,9 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly the five nearest, sending fewer rows between tasks."""
     dataset = encoded_training_data(spark, data_dir)
-    return oversampling.rare_class_neighbours(dataset.rows, dataset.features, slack=APPROXIMATE_SLACK)
+    return oversampling.rare_class_neighbours(
+        dataset.rows, dataset.features, slack=APPROXIMATE_SLACK
+    )
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +123,9 @@ def smote_many_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.withColumnRenamed("vector", "embedding")
 
 
-def balanced_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def balanced_training_set(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write an oversampled train set and a test set from the scanner tables, and count them."""
     rows = training_rows(scanner(spark, data_dir), AS_OF)
     return write_balanced_sets(rows, output or scratch_folder(spark, "balanced"))

@@ -1,9 +1,11 @@
 """Queries that load the saved model and score rows with it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from alarmsieve.jobs import score as jobs
-from alarmsieve.model.bundle import Bundle, describe
+from alarmsieve.model.bundle import DEFAULT_MODEL_NAME, Bundle, describe
 from alarmsieve.operators.scoring import MARGIN, PREDICTION, PROBABILITY, score
 from alarmsieve.operators.splitting import first_rows, sample_rows
 from alarmsieve.plans.inputs import AS_OF, saved_bundle, scanner, training_data
@@ -17,10 +19,15 @@ def load_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(spark, saved_bundle(spark, data_dir))
 
 
-def save_bundle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the bundle to a folder, and return its nodes as that folder holds them."""
+def save_bundle(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model_name: str = DEFAULT_MODEL_NAME,
+) -> DataFrame:
+    """Save the bundle to a folder, and return its nodes as they load from that folder alone."""
     output = output or scratch_folder(spark, "bundle")
-    saved_bundle(spark, data_dir).save(spark, output)
+    replace(saved_bundle(spark, data_dir), name=model_name).save(spark, output)
     return spark.createDataFrame(Bundle.load(spark, output).forest.nodes)
 
 
@@ -33,12 +40,14 @@ def score_saved_model(spark: SparkSession, data_dir: str, output: str | None = N
 def score_open_findings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the scores of the findings on which nobody has decided."""
     tables, bundle = scanner(spark, data_dir), saved_bundle(spark, data_dir)
-    return jobs.score_open_findings(tables, bundle, output or scratch_folder(spark, "scores"), AS_OF)
+    output = output or scratch_folder(spark, "scores")
+    return jobs.score_open_findings(tables, bundle, output, AS_OF)
 
 
 def predict_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row of the export its raw log-odds of being a false alarm."""
-    return score(training_data(spark, data_dir), saved_bundle(spark, data_dir)).select(ROW_ID, MARGIN)
+    scored = score(training_data(spark, data_dir), saved_bundle(spark, data_dir))
+    return scored.select(ROW_ID, MARGIN)
 
 
 def score_first_rows(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:

@@ -20,7 +20,7 @@ _SPLIT_VALUE = " ".join(f"WHEN '{name}' THEN encoded.{name}::DOUBLE" for name in
 
 
 def reached_leaves(rows: str, key: str) -> str:
-    """Give ``key``, ``tree`` and leaf ``value`` for each of a query's feature rows and each tree."""
+    """Give ``key``, ``tree`` and leaf ``value`` for each of a query's rows and each tree."""
     return f"""
     WITH RECURSIVE encoded AS MATERIALIZED ({with_saved_codes(rows)}),
     nodes AS MATERIALIZED ({SAVED_NODES}),
@@ -54,7 +54,8 @@ MARGINS = _margins("SELECT * FROM training_data", "row_id")
 SCORES = _scores("SELECT * FROM training_data", "row_id")
 
 FIRST_SCORES = f"""
-SELECT (row_number() OVER (ORDER BY row_id))::INT AS position, row_id, label, probability, prediction
+SELECT (row_number() OVER (ORDER BY row_id))::INT AS position,
+       row_id, label, probability, prediction
 FROM ({SCORES}) JOIN training_data USING (row_id) QUALIFY position <= 20
 """
 

@@ -23,11 +23,13 @@ def stream_score_files(spark: SparkSession, data_dir: str, output: str | None =
     return Sorted.of(job.result()).accepted
 
 
-def stream_score_findings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_score_findings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score findings as the scanners report them."""
     findings, bundle = read_stream(spark, data_dir, "findings"), saved_bundle(spark, data_dir)
-    target = _stream_output(spark, output)
-    return scoring.score_findings(findings, scanner(spark, data_dir), bundle, target, AS_OF).result()
+    tables, target = scanner(spark, data_dir), _stream_output(spark, output)
+    return scoring.score_findings(findings, tables, bundle, target, AS_OF).result()
 
 
 def stream_confusion_matrix(
@@ -38,7 +40,9 @@ def stream_confusion_matrix(
     return scoring.track_confusion_matrix(rows, bundle, _stream_output(spark, output)).result()
 
 
-def stream_training_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_training_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Grow the training table as verdicts arrive."""
     arriving, target = read_stream(spark, data_dir, "fp_labels"), _stream_output(spark, output)
     return verdicts.grow_training_table(arriving, scanner(spark, data_dir), target, AS_OF).result()

@@ -8,12 +8,10 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from alarmsieve.sources import storage
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -27,8 +25,10 @@ SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SMALL_INPUT_BYTES_PER_CORE = 32 << 20
-_SMALL_INPUT_FILES = 100
+_BUSY_BYTES_PER_CORE = 32 << 20
+
+# Spark gives a source of unknown size one of several exabytes.
+_UNKNOWN_BYTES = 1 << 56
 
 
 def session_builder(name: str = "alarmsieve") -> SparkSession.Builder:
@@ -37,19 +37,22 @@ def session_builder(name: str = "alarmsieve") -> SparkSession.Builder:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """Return this application's folder under ``spark.checkpoint.dir``."""
+    """Return ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="alarmsieve-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="alarmsieve-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder on the storage that the cluster shares."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Name a new folder for this application on the storage that the cluster shares."""
+    parent = f"{_shared_folder(spark)}/{spark.sparkContext.applicationId}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -58,12 +61,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[tuple]:
     """Collect a result that has to be small, and fail rather than cut it short if it is not."""
-    collected = rows.limit(limit + 1).collect()
-    if len(collected) > limit:
+    table = rows.limit(limit + 1).toArrow()
+    if len(table) > limit:
         raise ValueError(f"too many {what}: more than {limit:,}")
-    return collected
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def local_table(
@@ -76,28 +79,44 @@ def local_table(
 
 
 def computed(rows: DataFrame, limit: int, what: str) -> DataFrame:
-    """Compute a result that has to be small now, so that using it twice does not repeat the work."""
+    """Compute a result that has to be small now, so that using it twice repeats no work."""
     collected = collect_bounded(rows, limit, what)
     return local_table(rows.sparkSession, collected, rows.schema).coalesce(1)
 
 
-def reads_large_files(rows: DataFrame) -> bool:
-    """Tell whether the files behind a batch plan are enough to keep every core busy for a while."""
-    spark = rows.sparkSession
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if len(files) > _SMALL_INPUT_FILES:
-        return True
-    limit = spark.sparkContext.defaultParallelism * _SMALL_INPUT_BYTES_PER_CORE
-    return sum(storage.size_in_bytes(spark, file) for file in files) > limit
+def input_bytes(rows: DataFrame) -> int | None:
+    """Bound a plan's input by Spark's statistics, without running it.
+
+    Files count with their size on disk. A stream or a database has no known size.
+    """
+    if rows.isStreaming:
+        return None
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = plan.collectLeaves()
+    scanned = sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    size = min(scanned, int(plan.stats().sizeInBytes()))
+    return size if size < _UNKNOWN_BYTES else None
+
+
+def bytes_per_core(rows: DataFrame) -> float:
+    """Share a plan's input between the cluster's cores; an unknown size counts as 0."""
+    return (input_bytes(rows) or 0) / rows.sparkSession.sparkContext.defaultParallelism
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether a plan's input is known to be within the session's broadcast threshold."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = input_bytes(rows)
+    return size is not None and size <= limit
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of the rows before work that is costly per row.
 
-    Spark sizes scan tasks by bytes, so a few small files would leave most cores idle. Large files
-    make enough tasks already and are not shuffled.
+    Spark sizes scan tasks by bytes, so a few small files would leave most cores idle. A large input
+    makes enough tasks already and is not shuffled.
     """
-    if reads_large_files(rows):
+    if bytes_per_core(rows) > _BUSY_BYTES_PER_CORE:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 

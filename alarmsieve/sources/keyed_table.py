@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from alarmsieve.runtime import checkpoint, fits_broadcast
 from alarmsieve.sources.versions import Version, VersionedFolder
 
 CHANGE = "change"
@@ -14,6 +15,7 @@ Combine = Callable[[Column, Column], Column]
 
 _FULL, _CHANGES = "full", "changes"
 _BATCH, _UPDATED = "_batch", "_updated"
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,21 @@ class KeyedTable:
     def _overlay(self, base: DataFrame, changed: DataFrame) -> DataFrame:
         return self._join(base, changed, "left_anti").unionByName(changed)
 
-    def _merged(self, new: DataFrame, stored: DataFrame, combine: Mapping[str, Combine]) -> DataFrame:
+    def _among(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """Narrow the stored rows, as they are scanned, to those that a small batch may match."""
+        hashes = new.select(F.xxhash64(*self.key).alias("_hash"))
+        if hashes.count() > _MAX_BROADCAST_KEYS:
+            return stored
+        may_match = F.xxhash64(*self.key) == F.col("_hash")
+        return stored.join(F.broadcast(hashes), may_match, "left_semi")
+
+    def _merged(
+        self, new: DataFrame, stored: DataFrame, combine: Mapping[str, Combine]
+    ) -> DataFrame:
+        """Combine a batch with its stored rows; a small batch does not shuffle a large table."""
+        if not fits_broadcast(stored):
+            new = checkpoint(new)
+            stored = self._among(stored, new)
         matched = F.col(f"right.{_BATCH}").isNotNull()
         values = {name: F.col(f"left.{name}") for name in new.columns} | {_UPDATED: matched}
         for name, function in combine.items():

@@ -2,7 +2,6 @@
 
 import json
 from typing import Any
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -25,12 +24,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, uri: str) -> int:
-    """Measure a file that is named as ``DataFrame.inputFiles`` names it."""
-    system, location = _locate(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
-
-
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read a whole file; raise ``OSError`` if it is absent, damaged or too large."""
     system, location = _locate(spark, path)

@@ -76,10 +76,11 @@ class StreamOutput:
 
         The keys live in the table only, so there may be any number and the stream has no state.
         """
+        aggregates = [total.alias(name) for name, (total, _) in totals.items()]
+        combine = {name: function for name, (_, function) in totals.items()}
 
         def store(batch: DataFrame, number: int) -> None:
-            sums = batch.groupBy(*key).agg(*(total.alias(name) for name, (total, _) in totals.items()))
-            combine = {name: function for name, (_, function) in totals.items()}
+            sums = batch.groupBy(*key).agg(*aggregates)
             KeyedTable(batch.sparkSession, self.table, key).upsert(sums, str(number), combine)
 
         table = KeyedTable(rows.sparkSession, self.table, key)

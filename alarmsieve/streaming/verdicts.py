@@ -22,7 +22,9 @@ def grow_training_table(
     return output.append(training_rows(tables.replace(fp_labels=verdicts), as_of))
 
 
-def track_false_alarms(verdicts: DataFrame, tables: ScannerTables, output: StreamOutput) -> StreamJob:
+def track_false_alarms(
+    verdicts: DataFrame, tables: ScannerTables, output: StreamOutput
+) -> StreamJob:
     """Upsert, per package address and CVE, how often and since when it was called a false alarm."""
     alarms = confirmed_false_alarms(tables.replace(fp_labels=verdicts))
     totals = {

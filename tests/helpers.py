@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from alarmsieve.schemas import TABLES
 
@@ -50,7 +51,7 @@ def tuples(rows: DataFrame) -> list[tuple]:
 
 def final_plan(rows: DataFrame) -> str:
     """Run a query, and describe the physical plan that it ended with."""
-    rows.collect()
+    rows.toArrow()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
@@ -69,3 +70,9 @@ def area_under_roc(labels, scores) -> float:
     """Give the chance that a row of label 1 scores above one of label 0."""
     ranks, positive = pd.Series(np.asarray(scores)).rank().to_numpy(), np.asarray(labels) == 1
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Make the tasks that compute the rows fail."""
+    stop = F.assert_true(F.spark_partition_id() < 0, "stopped on purpose")
+    return rows.repartition(2).where(stop.isNull())
