@@ -28,6 +28,14 @@ def by_value(value: Column, results: Mapping[Any, Any]) -> Column:
     return choice
 
 
+def computed_once(**columns: Column) -> Column:
+    """Yield the columns through a generator, which a filter on them cannot be pushed below.
+
+    Otherwise Spark copies a costly expression into the filter, once for every use.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def number(name: str) -> Column:
     """Read a numeric column as a double, with null for NaN."""
     return F.expr(f"nanvl(double({quoted(name)}), NULL)")

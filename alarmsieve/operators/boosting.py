@@ -35,7 +35,7 @@ _ROW_WEIGHT = 0.25
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 40_000, 2_000_000
 _MIN_TASKS = 2
 
-_VALUES, _VECTOR = "_values", "_vector"
+_VECTOR = "_vector"
 
 
 class Slot(NamedTuple):
@@ -99,11 +99,7 @@ class TrainingSet:
 
 
 def _pack(slots: Sequence[Slot]) -> Column:
-    return F.array(*(number_or(*slot) for slot in slots)).alias(_VALUES)
-
-
-def _with_vector(packed: DataFrame) -> DataFrame:
-    return packed.withColumn(_VECTOR, array_to_vector(F.col(_VALUES)))
+    return array_to_vector(F.array(*(number_or(*slot) for slot in slots))).alias(_VECTOR)
 
 
 @dataclass(frozen=True)
@@ -115,14 +111,13 @@ class BoostedTrees:
 
     def losses(self, packed: DataFrame) -> list[float]:
         """Give the rows' mean log-loss after each boosting round, in one pass."""
-        losses = self.model.evaluateEachIteration(_with_vector(packed))
-        return [loss / _MLLIB_SCALE for loss in losses]
+        return [loss / _MLLIB_SCALE for loss in self.model.evaluateEachIteration(packed)]
 
     def with_probability(self, packed: DataFrame) -> DataFrame:
         """Replace the packed features by the ``probability`` of label 1."""
-        kept = [name for name in packed.columns if name != _VALUES]
+        kept = [name for name in packed.columns if name != _VECTOR]
         probability = vector_to_array(F.col(PROBABILITY))[1].alias(PROBABILITY)
-        return self.model.transform(_with_vector(packed)).select(*kept, probability)
+        return self.model.transform(packed).select(*kept, probability)
 
     def to_forest(self) -> Forest:
         """Export the trees, with leaves in log-odds and a node's training rows as its cover."""
@@ -173,4 +168,4 @@ def fit_trees(data: TrainingSet, fit: FixedFit, seed: int = DEFAULT_SEED) -> Boo
         minInfoGain=params.gamma / (_ROW_WEIGHT * data.n_rows),
         minInstancesPerNode=max(1, math.ceil(params.min_child_weight / _ROW_WEIGHT)),
     )
-    return BoostedTrees(classifier.fit(_with_vector(data.rows)), data)
+    return BoostedTrees(classifier.fit(data.rows), data)

@@ -1,7 +1,6 @@
 """Make any labelled table numeric: codes for its categories and class numbers for its label."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -58,46 +57,36 @@ def categorical_columns(rows: DataFrame, features: Sequence[str]) -> list[str]:
 
 def fit_categories(rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
     """Number each column's categories from 0 in code point order, with one scan for all columns."""
-    if not columns:
-        return _small_vocabulary(rows, columns, [])
-    pairs = [F.struct(F.lit(name), category_text(name)) for name in columns]
-    counts = (
-        rows.select(F.inline(F.array(*pairs)).alias("feature", "category"))
-        .groupBy("feature", "category")
-        .agg(F.count("*").alias("n_rows"))
-        .persist()
-    )
-    try:
-        head = counts.limit(MAX_INLINE_CATEGORIES + 1).collect()
-        if len(head) <= MAX_INLINE_CATEGORIES:
-            return _small_vocabulary(rows, columns, head)
+    pairs = F.array(*(F.struct(F.lit(name), category_text(name)) for name in columns))
+    cells = rows.select(F.inline(pairs.cast("array<struct<feature: string, category: string>>")))
+    counts = checkpoint(cells.groupBy("feature", "category").agg(F.count("*").alias("n_rows")))
+    head = counts.limit(MAX_INLINE_CATEGORIES + 1).collect()
+    if len(head) > MAX_INLINE_CATEGORIES:
         return _large_vocabulary(counts)
-    finally:
-        counts.unpersist()
+    maps = _small_maps(columns, head)
+    entries = [(feature, category, maps[feature][category], n) for feature, category, n in head]
+    return Vocabulary(CategoryMaps(maps), local_table(rows.sparkSession, entries, _VOCABULARY))
 
 
-def _small_vocabulary(rows: DataFrame, columns: Sequence[str], counts: list[Row]) -> Vocabulary:
-    maps = {name: {} for name in columns}
-    entries = []
-    for feature, category, n_rows in sorted(counts):
-        code = maps[feature][category] = len(maps[feature])
-        entries.append((feature, category, code, n_rows))
-    return Vocabulary(CategoryMaps(maps), local_table(rows.sparkSession, entries, _VOCABULARY))
+def _small_maps(features: Sequence[str], counts: list[Row]) -> dict[str, dict[str, int]]:
+    maps = {feature: {} for feature in features}
+    for feature, category, _ in sorted(counts):
+        maps[feature][category] = len(maps[feature])
+    return maps
 
 
 def _large_vocabulary(counts: DataFrame) -> Vocabulary:
     """Number categories on the executors, and fetch only the features that prove to be small."""
     table = number_in_order(counts, "feature", F.asc("category"), "code")
-    sizes = dict(counts.groupBy("feature").count().collect())
+    sizes = dict(sorted(counts.groupBy("feature").count().collect()))
     few = [feature for feature, size in sizes.items() if size <= MAX_INLINE_CATEGORIES]
-    small = defaultdict(dict)
-    for feature, category, _ in sorted(counts.where(F.col("feature").isin(few)).collect()):
-        small[feature][category] = len(small[feature])
+    small = _small_maps(few, counts.where(F.col("feature").isin(few)).collect())
     large = {
         feature: table.where(F.col("feature") == feature).select("category", "code")
-        for feature in sorted(sizes.keys() - small.keys())
+        for feature in sizes
+        if feature not in small
     }
-    maps = CategoryMaps(dict(small), large)
+    maps = CategoryMaps(small, large)
     return Vocabulary(maps, table.select("feature", "category", "code", "n_rows"))
 
 

@@ -44,7 +44,7 @@ def tally(scored: DataFrame, *groups: str) -> DataFrame:
 
 def computed_tally(scored: DataFrame) -> DataFrame:
     """Compute the tally now, so that several reports can share one pass over the rows."""
-    return computed(tally(scored), _MAX_TALLY_ROWS, "tally rows")
+    return computed(tally(scored), _MAX_TALLY_ROWS)
 
 
 def _rows_where(condition: Column) -> Column:

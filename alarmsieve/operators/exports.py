@@ -1,8 +1,7 @@
 """Read CSV exports that arrive as rows of ``file_id`` and ``content``, each with its own header.
 
 Spark's CSV reader wants one header for all files and cannot number records, so the text is taken
-apart with built-in expressions. Header positions are found once per file. Reading and scoring are
-row-wise and work on streams too.
+apart with built-in expressions. Reading and scoring keep no state and work on streams too.
 """
 
 from collections.abc import Sequence
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alarmsieve.functions import csv_text
-from alarmsieve.functions.columns import quoted
+from alarmsieve.functions.columns import computed_once, quoted
 from alarmsieve.model.bundle import Bundle
 from alarmsieve.operators.scoring import (
     PREDICTION,
@@ -27,6 +26,8 @@ from alarmsieve.schemas import FEATURE_TYPES, FEATURES, LABEL
 RECORD_KEY = ("file_id", "record_no")
 REASON = "reason"
 
+_CHUNK_RECORDS = 500
+
 
 class Layout(NamedTuple):
     """The features that an export should have, and the columns that are text, not numbers."""
@@ -48,19 +49,22 @@ class Layout(NamedTuple):
         return [*self.features, LABEL]
 
 
-def _computed_once(**columns: Column) -> Column:
-    """Yield the columns through a generator, so later filters read them and do not repeat them."""
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
-
-
 def _split_files(files: DataFrame) -> DataFrame:
-    """Give each file its ``header`` names and its other ``records``; an empty file has neither."""
-    split = _computed_once(lines=csv_text.split_records(F.col("content")))
+    """Cut each file into chunks of ``records``, each with its ``header`` and its ``offset``.
+
+    A file without records has one empty chunk. The chunks of a long file go to many tasks.
+    """
+    lines = computed_once(lines=csv_text.split_records(F.col("content")))
     names = F.transform(csv_text.split_fields(F.get("lines", 0)), csv_text.unquote)
-    parts = _computed_once(
-        header=F.coalesce(names, F.array()), records=F.slice("lines", 2, F.size("lines"))
+    last_offset = F.greatest(F.size("lines") - 2, F.lit(0))
+    offsets = F.sequence(F.lit(0), last_offset, F.lit(_CHUNK_RECORDS))
+    records = F.slice("lines", F.col("offset") + 2, _CHUNK_RECORDS)
+    return spread(
+        files.select("file_id", lines)
+        .withColumn("header", F.coalesce(names, F.array()))
+        .withColumn("offset", F.explode(offsets))
+        .select("file_id", "header", "offset", records.alias("records"))
     )
-    return spread(files).select("file_id", split).select("file_id", parts)
 
 
 def _missing_features(layout: Layout) -> Column:
@@ -93,10 +97,10 @@ def _read_records(split: DataFrame, layout: Layout, *keep: str) -> DataFrame:
     return (
         split.withColumns({"_places": places, "_width": F.size("header")})
         .select("*", F.posexplode_outer("records").alias("_index", "_text"))
-        .select("*", _computed_once(_fields=csv_text.split_fields(F.col("_text"))))
+        .select("*", computed_once(_fields=csv_text.split_fields(F.col("_text"))))
         .withColumn("_values", F.transform("_places", value_at))
-        .select("*", _computed_once(**{REASON: reason}))
-        .selectExpr("file_id", "_index + 1 AS record_no", *keep, *typed, REASON)
+        .select("*", computed_once(**{REASON: reason}))
+        .selectExpr("file_id", "offset + _index + 1 AS record_no", *keep, *typed, REASON)
     )
 
 
@@ -114,8 +118,13 @@ def read_complete_exports(files: DataFrame, layout: Layout) -> DataFrame:
     refusal = F.when(F.size("header") == 0, "the file is empty").when(
         F.size(missing) > 0, F.concat(F.lit("missing features: "), F.array_join(missing, ","))
     )
-    judged = _split_files(files).withColumn("_refusal", refusal)
-    judged = judged.withColumn("records", F.when(F.col("_refusal").isNull(), F.col("records")))
+    accepted = F.col("_refusal").isNull()
+    judged = (
+        _split_files(files)
+        .select("*", computed_once(_refusal=refusal))
+        .where(accepted | (F.col("offset") == 0))
+        .withColumn("records", F.when(accepted, F.col("records")))
+    )
     return (
         _read_records(judged, layout, "_refusal")
         .dropna(how="all", subset=["record_no", "_refusal"])
@@ -162,7 +171,7 @@ def validate_exports(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
 def infer_schemas(files: DataFrame) -> DataFrame:
     """Infer the type and the role of each column of each file; overlong records have no say."""
     records = _split_files(files).withColumn("text", F.explode_outer("records"))
-    fields = records.select("*", _computed_once(fields=csv_text.split_fields(F.col("text"))))
+    fields = records.select("*", computed_once(fields=csv_text.split_fields(F.col("text"))))
     counts = F.col("fields").isNotNull() & (F.size("fields") <= F.size("header"))
     columns = F.posexplode("header").alias("index", "column_name")
     cells = fields.select("file_id", "fields", counts.alias("counts"), columns)

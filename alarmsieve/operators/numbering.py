@@ -13,12 +13,11 @@ from pyspark.sql.types import StructType
 from alarmsieve.functions.columns import named
 from alarmsieve.runtime import checkpoint, collect_bounded, local_table
 
-_BUCKET_BITS = 12
+_MIN_BUCKET_BITS, _MAX_BUCKET_BITS = 8, 12
 _MAX_GROUPS = 1000
-_MAX_FINAL_KEYS = 50_000
+_MAX_FINAL_KEYS = 4096
 
 _ID_BUCKET_BITS = 20
-_COPIES_PER_CHUNK = 100_000
 
 
 def number_in_order(rows: DataFrame, group: str, order: Column, name: str) -> DataFrame:
@@ -47,12 +46,12 @@ def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
     """
     columns = [named(column) for column in rows.columns]
     skipped, copies = F.col("_skipped"), F.col("_copies")
-    starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))
+    chunk_size = F.ceil(F.sqrt(copies))
     chunks = (
         rows.groupBy(*columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_skipped", F.explode(starts))
-        .withColumn("_copies", F.least(copies - skipped, F.lit(_COPIES_PER_CHUNK)))
+        .withColumn("_skipped", F.explode(F.sequence(F.lit(0), copies - 1, chunk_size)))
+        .withColumn("_copies", F.least(copies - skipped, chunk_size))
         .withColumn("_hash", F.xxhash64(*columns, skipped))
         .withColumn("_bucket", F.shiftrightunsigned("_hash", 64 - _ID_BUCKET_BITS))
     )
@@ -81,7 +80,9 @@ class ShuffledOrder:
 
     def __init__(self, rows: DataFrame, group: Column, key: Column) -> None:
         self._rows = rows.withColumns({"_group": group, "_key": key})
-        self._shift = 64 - _BUCKET_BITS
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self._bits = min(max(cores.bit_length() + 2, _MIN_BUCKET_BITS), _MAX_BUCKET_BITS)
+        self._shift = 64 - self._bits
         self._buckets = self._histogram(self._rows, self._shift)
         self.sizes = {group: sum(counts.values()) for group, counts in self._buckets.items()}
 
@@ -89,7 +90,7 @@ class ShuffledOrder:
     def _histogram(rows: DataFrame, shift: int) -> dict[Hashable, dict[int, int]]:
         """Count each group's rows by the bits of their key above ``shift``, in key order."""
         counts = rows.groupBy("_group", F.shiftright("_key", shift).alias("prefix")).count()
-        collected = collect_bounded(counts, _MAX_GROUPS << _BUCKET_BITS, "hash buckets of classes")
+        collected = collect_bounded(counts, _MAX_GROUPS << _MAX_BUCKET_BITS, "buckets of classes")
         histogram = defaultdict(dict)
         for group, prefix, count in sorted(collected, key=itemgetter(1)):
             histogram[group][prefix] = count
@@ -105,7 +106,7 @@ class ShuffledOrder:
                 break
             prefixes = {target.prefix for target in targets}
             left = sum(counts.get(each, 0) for counts in histogram.values() for each in prefixes)
-            step = shift if left <= _MAX_FINAL_KEYS else min(shift, _BUCKET_BITS)
+            step = shift if left <= _MAX_FINAL_KEYS else min(shift, self._bits)
             inside = self._rows.where(F.shiftright("_key", shift).isin(*prefixes))
             shift -= step
             histogram = self._histogram(inside, shift)

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alarmsieve.functions.columns import named, number
+from alarmsieve.functions.columns import computed_once, named, number
 from alarmsieve.functions.metrics import decide, logistic
 from alarmsieve.functions.trees import margin_expression
 from alarmsieve.model.bundle import Bundle
@@ -47,13 +47,18 @@ def with_margin(encoded: DataFrame, forest: Forest, compiled: bool | None = None
         compiled = compact and bytes_per_core(encoded) > _MIN_COMPILED_BYTES_PER_CORE
     if compiled:
         doubles = encoded.withColumns(dict(zip(forest.features, feature_values(forest))))
-        return doubles.withColumn(MARGIN, margin_expression(forest))
+        rows = doubles.withColumn("_sum", margin_expression(forest))
+    else:
+        rows = encoded.withColumn("_sum", _margin_over_arrow(forest))
+    return rows.drop(MARGIN).select("*", computed_once(margin=F.col("_sum"))).drop("_sum")
 
+
+def _margin_over_arrow(forest: Forest) -> Column:
     @F.arrow_udf("double")
     def margins(*columns: pa.Array) -> pa.Array:
         return pa.array(forest.margins(feature_matrix(columns)))
 
-    return encoded.withColumn(MARGIN, margins(*feature_values(forest)))
+    return margins(*feature_values(forest))
 
 
 def with_scores(encoded: DataFrame, forest: Forest, threshold: float) -> DataFrame:

@@ -78,9 +78,9 @@ def local_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def computed(rows: DataFrame, limit: int, what: str) -> DataFrame:
+def computed(rows: DataFrame, limit: int) -> DataFrame:
     """Compute a result that has to be small now, so that using it twice repeats no work."""
-    collected = collect_bounded(rows, limit, what)
+    collected = collect_bounded(rows, limit, "result rows")
     return local_table(rows.sparkSession, collected, rows.schema).coalesce(1)
 
 

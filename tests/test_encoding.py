@@ -73,8 +73,7 @@ def test_numeric_labels_are_ordered_by_value_with_null_last(table, n_classes):
     assert len(found) == 2 * n_classes + 1 and dict(found) == expected
 
 
-def test_row_ids_are_unique_and_independent_of_row_order(spark, monkeypatch):
-    monkeypatch.setattr(numbering, "_COPIES_PER_CHUNK", 70)
+def test_row_ids_are_unique_and_independent_of_row_order(spark):
     value = F.when(F.col("id") % 3 > 0, F.col("id") % 500)
     rows = spark.range(3000).select(value.alias("a"), (F.col("id") % 2).alias("b"))
     identified = numbering.with_row_ids(rows, "row_id")
@@ -82,4 +81,4 @@ def test_row_ids_are_unique_and_independent_of_row_order(spark, monkeypatch):
     assert identified.select("row_id").distinct().count() == 3000
     assert_same_rows(numbering.with_row_ids(rows.repartition(7), "row_id"), identified)
     heap = identified.where("a IS NULL").groupBy(F.shiftright("row_id", 43)).count()
-    assert heap.agg(F.max("count")).first()[0] <= 70
+    assert heap.agg(F.max("count")).first()[0] <= 23

@@ -22,9 +22,10 @@ AWKWARD_FILES = [
     HEADER,
     f"\n{HEADER}\r\n\r\n{RECORD}\r\n{RECORD},1\r\n\n{RECORD}",
     f'{HEADER},label,note\n"a,""b""\r\n\nc\\",1,"N/A"\n""\n \n,\n{RECORD},yes,\n{RECORD},1,yes\n',
-    f"{HEADER.replace('tool', 'Tool')}\n{RECORD}\n",
+    f"{HEADER.replace('tool', 'Tool')}\n" + f"{RECORD}\n" * 600,
     f'"tool",{HEADER.partition(",")[2]}\n"{"long, " * 20_000}",1\n',
     "label,flag,count,share,nothing\n1,True,-3,1.5,\n0,FALSE,+4,2,NA\n1,true,1,1,1,1\n",
+    *("\n".join([HEADER, *[RECORD] * n_records]) for n_records in (500, 501, 1001)),
 ]
 FIELDS = ["1", "-2.50", "3e-2", '"7"', "", '""', "nan", '"<NA>"', "x", '"a\n,"""', '"""NA"""']
 BAD_NUMBERS = [" 1", "1 ", ".5", "5.", "1e", "0x1", "1d", "inf", '"1\n"', "١"]
