@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # The category that stands for null.
 UNKNOWN = "Unknown"
 
+# The largest size of a number that is learned from; sums of its square still fit a double.
+HUGE = 1e150
+
 
 def quoted(name: str) -> str:
     """Quote a column name for SQL."""
@@ -41,9 +44,11 @@ def number(name: str) -> Column:
     return F.expr(f"nanvl(double({quoted(name)}), NULL)")
 
 
-def number_or(name: str, stand_in: float) -> Column:
-    """Read a numeric column as a double, with a stand-in for null and NaN."""
-    return F.coalesce(number(name), F.lit(stand_in))
+def finite_number(name: str, stand_in: float) -> Column:
+    """Read a numeric column for learning: null and NaN give the stand-in, infinity ``HUGE``."""
+    value = f"double({quoted(name)})"
+    bounded = f"if(abs({value}) = double('inf'), sign({value}) * {HUGE}, {value})"
+    return F.coalesce(F.expr(f"nanvl({bounded}, NULL)"), F.lit(stand_in))
 
 
 def category_text(name: str) -> Column:

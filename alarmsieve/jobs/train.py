@@ -14,7 +14,7 @@ from alarmsieve.operators import evaluation
 from alarmsieve.operators.boosting import BoostedTrees, TrainingSet, fit_trees
 from alarmsieve.operators.cross_validation import balanced_set, make_folds, make_oversampled_folds
 from alarmsieve.operators.encoding import Dataset, feature_columns, prepare_dataset
-from alarmsieve.operators.numbering import with_row_ids
+from alarmsieve.operators.numbering import require_unique_ids, with_row_ids
 from alarmsieve.operators.oversampling import PARENTAGE, SYNTHETIC, oversample
 from alarmsieve.operators.scoring import (
     EVEN_ODDS,
@@ -97,9 +97,10 @@ def identified(rows: DataFrame) -> DataFrame:
     require(bool(features), "the rows have no features")
     clashes = [name for name in features if name.lower() in _RESERVED]
     require(not clashes, f"rename the features {clashes}: training adds columns of those names")
-    if ROW_ID in rows.columns:
-        return rows
-    return write_and_read(with_row_ids(rows, ROW_ID), scratch_folder(rows.sparkSession, "rows"))
+    if ROW_ID not in rows.columns:
+        return write_and_read(with_row_ids(rows, ROW_ID), scratch_folder(rows.sparkSession, "rows"))
+    require_unique_ids(rows, ROW_ID)
+    return rows
 
 
 def split_and_encode(rows: DataFrame, settings: TrainingSettings) -> SplitData:
@@ -218,19 +219,21 @@ def write_balanced_sets(
     untouched = data.encoded(TEST).drop(SPLIT).withColumn(SYNTHETIC, F.lit(False))
     with VersionedFolder(spark, output).new_version() as path:
         data.dataset.categories.write(spark, path)
-        train_set, test_set = (
-            write_and_read(part, f"{path}/{name}").selectExpr(f"'{name}' {SPLIT}", LABEL, SYNTHETIC)
-            for name, part in ((TRAIN, balanced.rows), (TEST, untouched))
+        train_set = write_and_read(balanced.rows, f"{path}/{TRAIN}")
+        test_set = write_and_read(untouched, f"{path}/{TEST}")
+    return _row_counts(train_set, TRAIN).union(_row_counts(test_set, TEST))
+
+
+def _row_counts(rows: DataFrame, split: str) -> DataFrame:
+    """Count the rows of both labels, even if one of them has none."""
+    per_label = [
+        F.struct(
+            F.lit(label).alias(LABEL),
+            F.count_if((F.col(LABEL) == label) & ~F.col(SYNTHETIC)).alias("original_rows"),
+            F.count_if((F.col(LABEL) == label) & F.col(SYNTHETIC)).alias("synthetic_rows"),
+            F.count_if(F.col(LABEL) == label).alias("n_rows"),
         )
-    # A row of neither kind keeps a class in the counts where the test set has none of it.
-    classes = local_table(spark, [(TEST, 0, None), (TEST, 1, None)], "s string, l int, k boolean")
-    return (
-        train_set.union(test_set)
-        .union(classes)
-        .groupBy(SPLIT, LABEL)
-        .agg(
-            F.count_if(~F.col(SYNTHETIC)).alias("original_rows"),
-            F.count_if(SYNTHETIC).alias("synthetic_rows"),
-            F.count(SYNTHETIC).alias("n_rows"),
-        )
-    )
+        for label in (0, 1)
+    ]
+    counted = rows.agg(F.array(*per_label).alias("counts"))
+    return counted.select(F.lit(split).alias(SPLIT), F.inline("counts"))

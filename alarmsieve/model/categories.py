@@ -1,6 +1,5 @@
 """The codes that a model knows for the categories of its non-numeric features."""
 
-import json
 from collections.abc import Container
 from dataclasses import dataclass, field
 from functools import reduce
@@ -50,7 +49,8 @@ class CategoryMaps:
         """Replace the mapped columns by their codes; a category without one gets -1."""
         codes = {}
         for feature, known in self.small.items():
-            lookup = F.from_json(F.lit(json.dumps(known)), "map<string,int>")
+            entries = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
+            lookup = entries.cast("map<string, int>")
             codes[feature] = F.try_element_at(lookup, category_text(feature))
         helpers = []
         for place, (feature, table) in enumerate(self.large.items()):

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alarmsieve.functions.columns import number, number_or
+from alarmsieve.functions.columns import finite_number, number
 from alarmsieve.model.forest import MAX_NODES, Forest
 from alarmsieve.operators.scoring import PROBABILITY
 from alarmsieve.runtime import checkpoint, scratch_folder
@@ -99,7 +99,7 @@ class TrainingSet:
 
 
 def _pack(slots: Sequence[Slot]) -> Column:
-    return array_to_vector(F.array(*(number_or(*slot) for slot in slots))).alias(_VECTOR)
+    return array_to_vector(F.array(*(finite_number(*slot) for slot in slots))).alias(_VECTOR)
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from alarmsieve.functions.columns import HUGE
 from alarmsieve.functions.randomness import uniform
 from alarmsieve.operators.space_tree import LocalIndex, Points, SpaceTree
 from alarmsieve.schemas import LABEL
@@ -182,7 +183,7 @@ def _pairs(
 
 def _points(rows: pa.Table | pa.RecordBatch) -> Points:
     vectors = _matrix(rows, "vector")
-    require(np.isfinite(vectors).all(), "neighbours can be found only for finite vectors")
+    require((np.abs(vectors) <= HUGE).all(), f"vectors must hold numbers up to {HUGE} in size")
     return Points(rows["id"].to_numpy(), vectors)
 
 

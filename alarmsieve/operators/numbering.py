@@ -8,10 +8,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from alarmsieve.functions.columns import named
 from alarmsieve.runtime import checkpoint, collect_bounded, local_table
+from alarmsieve.settings import require
 
 _MIN_BUCKET_BITS, _MAX_BUCKET_BITS = 8, 12
 _MAX_GROUPS = 1000
@@ -62,6 +63,13 @@ def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
     return placed.select(F.explode(ids).alias(name), *columns)
 
 
+def require_unique_ids(rows: DataFrame, name: str) -> None:
+    """Refuse ids that are not distinct whole numbers; they would spoil splits and oversampling."""
+    require(isinstance(rows.schema[name].dataType, IntegralType), f"{name} must be a whole number")
+    wrong = rows.groupBy(name).count().where(F.col(name).isNull() | (F.col("count") > 1))
+    require(wrong.isEmpty(), f"{name} must be unique and not null; drop it to have ids made")
+
+
 class _Target(NamedTuple):
     """The row of a given rank among a group's keys that start with given bits."""
 

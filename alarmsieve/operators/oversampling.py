@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from alarmsieve.functions.columns import named, number_or
+from alarmsieve.functions.columns import finite_number, named
 from alarmsieve.functions.randomness import index_below, shuffle_key, uniform
 from alarmsieve.operators.encoding import class_sizes
 from alarmsieve.operators.neighbours import DEFAULT_K, nearest_neighbours
@@ -112,7 +112,7 @@ def _filled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         kind = rows.schema[name].dataType
         if isinstance(kind, IntegralType):
             return F.coalesce(named(name), F.lit(MISSING_AS).cast(kind)).alias(name)
-        return number_or(name, MISSING_AS).alias(name)
+        return finite_number(name, MISSING_AS).alias(name)
 
     return rows.select(ROW_ID, LABEL, *map(fill, features))
 

@@ -42,6 +42,11 @@ def shapley_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanation.percentiles(*_explained(spark, data_dir))
 
 
+def shapley_beeswarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each feature's contributions pile up, and which of its values lead there."""
+    return explanation.beeswarm(*_explained(spark, data_dir))
+
+
 def approximate_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the ranking from as many sampled rows as bring each estimate within 5% + 0.005."""
     return explanation.approximate_importance(*_encoded(spark, data_dir))

@@ -101,6 +101,16 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, small_dir, cont
         assert 100 * (signed <= found + 1e-9).mean() >= percent - 1
 
 
+def test_the_beeswarm_counts_every_contribution(spark, small_dir, contributions):
+    steps = np.rint(contributions.contribution / 0.05) * 0.05
+    expected = contributions.groupby(["feature", steps]).value.agg(["size", "count", "mean"])
+    found = plans.shapley_beeswarm(spark, small_dir).orderBy("feature", "contribution").toPandas()
+    assert list(zip(found.feature, found.contribution)) == expected.index.tolist()
+    assert found.n_rows.tolist() == expected["size"].tolist()
+    assert (found.n_rows - found.missing_rows).tolist() == expected["count"].tolist()
+    np.testing.assert_allclose(found.mean_value, expected["mean"])
+
+
 def test_the_sample_grows_until_the_estimates_are_close(spark, medium_dir, monkeypatch):
     monkeypatch.setattr(explanation, "_PILOT_ROWS", 100)
     exact = dict(plans.shapley_summary(spark, medium_dir).select("feature", "importance").collect())

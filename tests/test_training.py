@@ -89,6 +89,26 @@ def test_a_table_that_cannot_be_trained_on_is_refused(spark, columns, message):
         split_and_encode(spark.range(30).selectExpr("id AS row_id", *columns), TINY)
 
 
+@pytest.mark.parametrize("row_id", ["id DIV 2", "nullif(id, 3)", "string(id)"])
+def test_row_ids_must_be_distinct_whole_numbers(spark, row_id):
+    rows = spark.range(30).selectExpr(f"{row_id} AS row_id", "id AS x", "id % 2 AS label")
+    with pytest.raises(ValueError, match="row_id must be"):
+        split_and_encode(rows, TINY)
+
+
+def test_infinite_and_awkwardly_named_features_can_be_learned_from(spark, folder):
+    rows = spark.range(80).selectExpr(
+        "if(id < 20, double('inf'), id) AS `a.b`",
+        "if(id % 2 = 0, double('-inf'), double('NaN')) AS value",
+        "string(id % 3) AS position",
+        "id % 5 = 0 AS count",
+        "id < 20 AS label",
+    )
+    run = train(rows, folder, TINY, importance_output=f"{folder}/importance")
+    assert run.report["quality"]["accuracy"] == 1
+    assert read_csv(spark, f"{folder}/importance").where("rank = 1").first().feature == "a.b"
+
+
 def test_the_learning_curve_falls_on_train_and_test_rows(spark, medium_dir):
     curve = training.learning_curve(spark, medium_dir).toPandas().sort_values("round")
     for _, losses in curve.groupby("split").log_loss:
