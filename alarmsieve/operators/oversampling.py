@@ -130,11 +130,12 @@ def _draw_parents(points: DataFrame, seed: int, slack: float) -> tuple[DataFrame
     largest = max(sizes.values(), default=0)
     short = {label: size for label, size in sizes.items() if size < largest}
     members = checkpoint(order.numbered(short, "place"))
-    draws = _draws(points.sparkSession, short, largest, seed)
+    spark, n_draws = points.sparkSession, sum(largest - size for size in short.values())
+    draws = _draws(spark, short, largest, seed)
 
     # Where classes are nearly balanced few rows are ever drawn, and only those need neighbours.
     candidates, asks = members, None
-    if largest * len(short) < 2 * sum(short.values()):
+    if n_draws < sum(short.values()):
         drawn = draws.select(LABEL, "place", F.lit(True).alias("drawn")).distinct()
         candidates, asks = members.join(drawn, [LABEL, "place"], "left"), F.col("drawn").isNotNull()
     neighbours = nearest_neighbours(candidates, short, slack=slack, seed=seed, asks=asks)
@@ -142,7 +143,16 @@ def _draw_parents(points: DataFrame, seed: int, slack: float) -> tuple[DataFrame
     bases = members.select("id", LABEL, "place", F.col("vector").alias("base"))
     others = members.select(F.col("id").alias("neighbour_id"), F.col("vector").alias("neighbour"))
     pairs = neighbours.join(bases, "id").join(others, "neighbour_id")
-    return draws.join(pairs, [LABEL, "place", "rank"]).withColumnRenamed("id", "base_id"), sizes
+
+    # A draw is narrow and the row that it becomes is wide, so the draws' number sets the tasks.
+    # Going by bytes, Spark would make all new rows in far too few.
+    pair_key = [LABEL, "place", "rank"]
+    dealt = draws.repartition(_tasks_for(spark, n_draws), *pair_key).hint("merge")
+    return dealt.join(pairs, pair_key).withColumnRenamed("id", "base_id"), sizes
+
+
+def _tasks_for(spark: SparkSession, n_draws: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, n_draws // _DRAWS_PER_TASK)
 
 
 def _draws(spark: SparkSession, sizes: Mapping[int, int], target: int, seed: int) -> DataFrame:
@@ -152,8 +162,7 @@ def _draws(spark: SparkSession, sizes: Mapping[int, int], target: int, seed: int
     for (label, size), start, end in zip(sizes.items(), ends, ends[1:]):
         owner = owner.when(serial <= end, F.lit([label, size, start]))
     label, size, start = (owner.cast("array<bigint>")[part] for part in range(3))
-    tasks = max(spark.sparkContext.defaultParallelism, ends[-1] // _DRAWS_PER_TASK)
-    serials = spark.range(1, ends[-1] + 1, numPartitions=tasks).toDF("serial")
+    serials = spark.range(1, ends[-1] + 1, numPartitions=_tasks_for(spark, ends[-1])).toDF("serial")
     return serials.select(
         serial,
         label.cast("int").alias(LABEL),
