@@ -17,6 +17,16 @@ def severity_rank(severity: Column) -> Column:
     return by_value(severity, SEVERITY_RANKS).otherwise(0)
 
 
+def repeatable_mean(score: Column) -> Column:
+    """Average scores to the same bits in any row order.
+
+    A sum of doubles varies with the order of its terms, and with it would the row ids, splits and
+    shuffle keys that derive from a feature. Scores that no decimal can hold use it all the same.
+    """
+    exact = F.sum(score.try_cast("decimal(24, 18)")).cast("double") / F.count(score)
+    return F.when(F.max(F.abs(score)) < 1e5, exact).otherwise(F.avg(score))
+
+
 def or_zero(number: Column) -> Column:
     """Count a missing number as 0."""
     return F.coalesce(number, F.lit(0))

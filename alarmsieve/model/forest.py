@@ -24,6 +24,9 @@ NODE_SCHEMA = pa.schema(
 # A forest is sent to every executor. This admits 1,000 full trees of depth 12.
 MAX_NODES = 1 << 23
 
+# Explanations keep one bit of a 64-bit word per feature on a path.
+MAX_DEPTH = 62
+
 
 class Forest:
     """Trees whose leaf values add up to a row's log-odds, its *margin*.
@@ -91,6 +94,7 @@ class Forest:
             splits = nodes[~self.is_leaf[nodes]]
             level, nodes = level + 1, np.concatenate([self.left[splits], self.right[splits]])
         require((depth >= 0).all(), "a node cannot be reached from its root")
+        require(depth.max() <= MAX_DEPTH, f"a tree is deeper than {MAX_DEPTH}")
         return np.maximum.reduceat(depth, self.roots)
 
     def goes_left(self, node: int, values: np.ndarray) -> np.ndarray:

@@ -9,7 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alarmsieve.functions.advisories import age_in_days, flag, or_zero, severity_rank, version_match
+from alarmsieve.functions.advisories import (
+    age_in_days,
+    flag,
+    or_zero,
+    repeatable_mean,
+    severity_rank,
+    version_match,
+)
 from alarmsieve.operators.findings import decided_verdicts, follow, keyed, open_findings
 from alarmsieve.operators.joins import look_up
 from alarmsieve.schemas import FEATURES, LABEL
@@ -23,7 +30,7 @@ def cve_score_rollup(tables: ScannerTables) -> DataFrame:
         .groupBy("cve_id")
         .agg(
             F.max("score").alias("max_score"),
-            F.avg("score").alias("avg_score"),
+            repeatable_mean(F.col("score")).alias("avg_score"),
             F.max(severity_rank(F.col("severity"))).alias("severity_max"),
         )
     )

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 _LEAF_POINTS = 256
-_QUERY_BLOCK = 2048
+_QUERY_BLOCK = 512
 
 # A generous bound on the relative rounding error of a squared distance.
 _ROUNDING = 1e-12
@@ -157,11 +157,15 @@ def _improve(
     centre = leaf.vectors.mean(axis=0)
     asking, offered = queries.vectors - centre, leaf.vectors - centre
     asking_norm, offered_norm = (asking**2).sum(axis=1, keepdims=True), (offered**2).sum(axis=1)
-    rough = asking_norm + offered_norm - 2 * asking @ offered.T
+    rough = (-2 * asking) @ offered.T
+    rough += asking_norm
+    rough += offered_norm
     rough[queries.ids[:, None] == leaf.ids] = np.inf
     error = _ROUNDING * (asking_norm + offered_norm.max())
-    bar = np.minimum(squared[:, -1:], np.partition(rough, k - 1, axis=1)[:, k - 1 : k] + error)
-    row, column = np.nonzero(rough <= bar + error)
+    bar = squared[:, -1:]
+    if np.isinf(bar).any():
+        bar = np.partition(rough, k - 1, axis=1)[:, k - 1 : k] + error
+    row, column = np.divmod(np.flatnonzero(rough <= bar + error), len(leaf.ids))
     exact = ((queries.vectors[row] - leaf.vectors[column]) ** 2).sum(axis=1)
 
     owners = np.concatenate([np.repeat(np.arange(n), k), row])

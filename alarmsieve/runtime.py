@@ -29,7 +29,7 @@ SESSION_OPTIONS = {
 
 _BUSY_BYTES_PER_CORE = 32 << 20
 
-# Spark gives a source of unknown size one of several exabytes.
+# Spark gives a stream or a database, whose size it does not know, one of several exabytes.
 _UNKNOWN_BYTES = 1 << 56
 
 
@@ -86,30 +86,26 @@ def computed(rows: DataFrame, limit: int) -> DataFrame:
     return local_table(rows.sparkSession, collected, rows.schema).coalesce(1)
 
 
-def input_bytes(rows: DataFrame) -> int | None:
-    """Bound a plan's input by Spark's statistics, without running it.
-
-    Files count with their size on disk. A stream or a database has no known size.
-    """
-    if rows.isStreaming:
-        return None
-    plan = rows._jdf.queryExecution().analyzed()
-    leaves = plan.collectLeaves()
-    scanned = sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
-    size = min(scanned, int(plan.stats().sizeInBytes()))
-    return size if size < _UNKNOWN_BYTES else None
+def _input_sizes(rows: DataFrame) -> list[int]:
+    """Give Spark's size in bytes of each input of a plan; files count as they are on disk."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size())]
 
 
 def bytes_per_core(rows: DataFrame) -> float:
-    """Share a plan's input between the cluster's cores; an unknown size counts as 0."""
-    return (input_bytes(rows) or 0) / rows.sparkSession.sparkContext.defaultParallelism
+    """Share a plan's inputs between the cluster's cores, leaving out those of unknown size.
+
+    A plan that Spark knows to yield less than it reads, as after a limit, counts with that.
+    """
+    known = sum(size for size in _input_sizes(rows) if size < _UNKNOWN_BYTES)
+    yielded = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return min(known, yielded) / rows.sparkSession.sparkContext.defaultParallelism
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether a plan's input is known to be within the session's broadcast threshold."""
+    """Tell whether a plan's inputs are known to be within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = input_bytes(rows)
-    return size is not None and size <= limit
+    return sum(_input_sizes(rows)) <= limit
 
 
 def spread(rows: DataFrame) -> DataFrame:

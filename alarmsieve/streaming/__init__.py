@@ -1 +1,5 @@
-"""Structured Streaming jobs, built on the same operators as the batch jobs."""
+"""Structured Streaming jobs, built on the same operators as the batch jobs.
+
+Each job follows one table. The other tables and the bundle count as they were when it started, so
+where those change too, start the job on a schedule and let it catch up and end.
+"""

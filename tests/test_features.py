@@ -1,11 +1,12 @@
 """Feature rules on hand-worked rows, and how the joins behave under skew."""
 
 from datetime import UTC, date, datetime
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
-from alarmsieve.functions.advisories import version_match
+from alarmsieve.functions.advisories import repeatable_mean, version_match
 from alarmsieve.operators import features, findings
 from alarmsieve.plans.inputs import AS_OF, scanner
 from alarmsieve.runtime import checkpoint, fits_broadcast
@@ -33,6 +34,13 @@ def test_advisory_features_follow_the_rules_for_nulls_and_spelling(spark, odd_di
     ]
 
 
+def test_the_mean_score_has_the_same_bits_in_any_row_order(table):
+    orders = enumerate(permutations([0.1, 0.2, 0.3, 9.7]))
+    rows = table("id int, score double", [(n, score) for n, scores in orders for score in scores])
+    means = rows.groupBy("id").agg(repeatable_mean(rows.score), F.avg("score")).collect()
+    assert {row[1] for row in means} == {10.3 / 4} != {row[2] for row in means}
+
+
 def test_ages_count_to_today_by_default(spark, odd_dir):
     age = features.cve_features(scanner(spark, odd_dir), None).where("cve_id = 4").first()
     expected = (datetime.now(UTC).date() - date(2005, 1, 1)).days
