@@ -84,7 +84,7 @@ def classification_report(tallied: DataFrame) -> DataFrame:
             F.lit(name).alias("class"),
             *(rate.alias(rate_name) for rate_name, rate in rates.items()),
             (hits + missed).alias("support"),
-            (hits + missed + wrong > 0).alias("occurs"),
+            (hits + missed + wrong > 0).cast("int").alias("occurs"),
         )
 
     def mean(rate: str) -> Column:
@@ -92,12 +92,12 @@ def classification_report(tallied: DataFrame) -> DataFrame:
 
     # A class counts toward three lines of the report, each with its own weight.
     lines = F.array("class", F.lit("macro avg"), F.lit("weighted avg"))
-    weights = F.map_from_arrays(lines, F.array(F.lit(1), F.lit(1), "support"))
+    weights = F.map_from_arrays(lines, F.array("occurs", "occurs", "support"))
     return (
         tallied.agg(*_confusion_counts(F.col(PREDICTION)))
         .select(F.inline(F.array(class_line("0", tn, fn, fp), class_line("1", tp, fp, fn))))
-        .where("occurs")
         .select("*", F.explode(weights).alias("line", "weight"))
+        .where("occurs = 1 OR line != class")
         .groupBy("line")
         .agg(*map(mean, ("precision", "recall", "f1")), F.sum("support").alias("support"))
     )

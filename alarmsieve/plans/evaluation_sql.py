@@ -25,8 +25,10 @@ _LOG_LOSS = "avg(-ln(greatest(if(label = 1, probability, 1 - probability), 1e-16
 def _sweep(scored: str) -> str:
     return f"""
     SELECT "percent"::INT AS "percent", "percent" / 100 AS threshold, {_COUNTS}, {_RATES}
-    FROM (SELECT label, "percent", (probability > "percent" / 100)::INT AS prediction
-          FROM (SELECT label, probability, unnest(range(10, 90)) AS "percent" FROM ({scored})))
+    FROM range(10, 90) AS grid("percent")
+    LEFT JOIN (SELECT label, "percent", (probability > "percent" / 100)::INT AS prediction
+               FROM (SELECT *, unnest(range(10, 90)) AS "percent" FROM ({scored})))
+        USING ("percent")
     GROUP BY "percent"
     """
 
@@ -56,7 +58,7 @@ SELECT count(*) AS input_rows, count(probability) AS scored_rows,
        count(*) FILTER (probability NOT BETWEEN 0 AND 1) AS out_of_range,
        count(*) FILTER (prediction = 1) AS flagged, count(*) FILTER (prediction = 0) AS cleared,
        scored_rows = input_rows AND out_of_range = 0 AND flagged + cleared = input_rows
-           AND mean_probability > 0.01 AND mean_probability < 0.99 AS passed
+           AND input_rows > 0 AND mean_probability > 0.01 AND mean_probability < 0.99 AS passed
 FROM training_data LEFT JOIN ({SCORES}) USING (row_id)
 """
 
@@ -68,11 +70,12 @@ WITH classes AS (
     GROUP BY class HAVING tp + fp + fn > 0)
 SELECT line, precision, recall, f1, support FROM classes
 UNION ALL
-SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM classes
-UNION ALL
-SELECT 'weighted avg', sum(precision * support) / sum(support),
-       sum(recall * support) / sum(support), sum(f1 * support) / sum(support), sum(support)::BIGINT
-FROM classes
+SELECT average, ifnull(weighted_avg(precision, weight), 0), ifnull(weighted_avg(recall, weight), 0),
+       ifnull(weighted_avg(f1, weight), 0), ifnull(sum(support), 0)::BIGINT
+FROM (VALUES ('macro avg'), ('weighted avg')) AS averages(average)
+LEFT JOIN (SELECT *, unnest(['macro avg', 'weighted avg']) AS average,
+                  unnest([1, support]) AS weight FROM classes) USING (average)
+GROUP BY average
 """
 
 CONFUSION_MATRIX = f"""

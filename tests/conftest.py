@@ -3,10 +3,12 @@
 import os
 from contextlib import ExitStack
 
+import pyarrow.parquet as pq
 import pytest
 
 from alarmsieve.plans.inputs import saved_bundle
 from alarmsieve.runtime import local_table, session_builder
+from alarmsieve.schemas import TABLES
 from tests.odd_tables import write_odd_tables
 
 
@@ -41,6 +43,16 @@ def odd_dir(spark, small_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(small_dir, tmp_path_factory):
+    """A data folder with a saved model and no other rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        rows = pq.read_table(f"{small_dir}/{name}.parquet")
+        pq.write_table(rows if name == "saved_model" else rows[:0], folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def bundle(spark, small_dir):
     return saved_bundle(spark, small_dir)

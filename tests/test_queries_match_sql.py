@@ -72,3 +72,8 @@ def test_query_matches_its_sql(spark, request, query, data):
     expected = run_sql(data_dir, SQL[query])
     assert len(expected) > 0
     assert_same_rows(query(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("query", [each for each in SQL if each.__module__ == evaluation.__name__])
+def test_reports_keep_their_shape_without_rows(spark, empty_dir, query):
+    assert_same_rows(query(spark, empty_dir), run_sql(empty_dir, SQL[query]))
