@@ -19,6 +19,7 @@ from alarmsieve.functions.advisories import (
 )
 from alarmsieve.operators.findings import decided_verdicts, follow, keyed, open_findings
 from alarmsieve.operators.joins import look_up
+from alarmsieve.runtime import fits_broadcast, spread
 from alarmsieve.schemas import FEATURES, LABEL
 from alarmsieve.sources.tables import ScannerTables
 
@@ -76,7 +77,9 @@ def with_features(findings: DataFrame, tables: ScannerTables, as_of: date | None
     """
     packages = keyed(tables, "packages").join(first_license(tables), "package_id", "left")
     cves = cve_features(tables, as_of, "affects_version", "affects_range")
-    rows = follow(findings, tables, "dependencies", "scans")
+    # Where no join shuffles, a small file of findings would otherwise stay in one task to the end.
+    rows = spread(findings) if fits_broadcast(tables["dependencies"]) else findings
+    rows = follow(rows, tables, "dependencies", "scans")
     rows = look_up(rows, packages, "package_id", "inner")
     rows = look_up(rows, cves, "cve_id", "inner")
     match = version_match(F.col("version"), F.col("affects_version"), F.col("affects_range"))

@@ -18,7 +18,7 @@ from alarmsieve.functions.randomness import index_below, shuffle_key, uniform
 from alarmsieve.operators.encoding import class_sizes
 from alarmsieve.operators.neighbours import DEFAULT_K, nearest_neighbours
 from alarmsieve.operators.numbering import ShuffledOrder
-from alarmsieve.runtime import checkpoint
+from alarmsieve.runtime import broadcast_limit, checkpoint
 from alarmsieve.schemas import LABEL, ROW_ID
 from alarmsieve.settings import DEFAULT_SEED, require
 
@@ -31,6 +31,7 @@ PARENTAGE = ("base_id", "neighbour_id", "gap")
 MISSING_AS = -1
 
 _DRAWS_PER_TASK = 2_000_000
+_PAIR_KEY = [LABEL, "place", "rank"]
 
 
 class Oversampled(NamedTuple):
@@ -67,7 +68,7 @@ def oversample(
     Whole-number features, category codes too, are truncated toward zero.
     """
     filled = _filled(rows, features)
-    parents, sizes = _draw_parents(_as_points(filled, features), seed, slack)
+    parents, sizes = _draw_parents(_as_points(filled, features), len(features), seed, slack)
     require(len(sizes) > 1, "oversampling needs at least two classes")
     values = [
         _between(F.col("base")[place], F.col("neighbour")[place])
@@ -83,12 +84,15 @@ def oversample(
     return result
 
 
-def synthetic_vectors(points: DataFrame, seed: int = DEFAULT_SEED, slack: float = 0.0) -> DataFrame:
+def synthetic_vectors(
+    points: DataFrame, width: int, seed: int = DEFAULT_SEED, slack: float = 0.0
+) -> DataFrame:
     """Make the vectors that raise every class to the size of the largest.
 
-    ``points`` has ``id``, ``label`` and ``vector``. ``sample_no`` counts from 1 within a class.
+    ``points`` has ``id``, ``label`` and ``vector``; only its ``usable_vectors`` take part.
+    ``sample_no`` counts from 1 within a class.
     """
-    parents, _ = _draw_parents(points, seed, slack)
+    parents, _ = _draw_parents(usable_vectors(points, width), width, seed, slack)
     vector = F.zip_with("base", "neighbour", _between).alias("vector")
     return parents.select(LABEL, "sample_no", *PARENTAGE, vector)
 
@@ -122,7 +126,9 @@ def _as_points(filled: DataFrame, features: Sequence[str]) -> DataFrame:
     return filled.select(F.col(ROW_ID).alias("id"), LABEL, vector.alias("vector"))
 
 
-def _draw_parents(points: DataFrame, seed: int, slack: float) -> tuple[DataFrame, dict[int, int]]:
+def _draw_parents(
+    points: DataFrame, width: int, seed: int, slack: float
+) -> tuple[DataFrame, dict[int, int]]:
     """Give each new row its two parents' ids and vectors, and count the classes."""
     order = ShuffledOrder(points, F.col(LABEL), shuffle_key(seed, "place", "id"))
     require(None not in order.sizes, "rows without a label cannot be oversampled")
@@ -143,12 +149,19 @@ def _draw_parents(points: DataFrame, seed: int, slack: float) -> tuple[DataFrame
     bases = members.select("id", LABEL, "place", F.col("vector").alias("base"))
     others = members.select(F.col("id").alias("neighbour_id"), F.col("vector").alias("neighbour"))
     pairs = neighbours.join(bases, "id").join(others, "neighbour_id")
-
-    # A draw is narrow and the row that it becomes is wide, so the draws' number sets the tasks.
-    # Going by bytes, Spark would make all new rows in far too few.
-    pair_key = [LABEL, "place", "rank"]
-    dealt = draws.repartition(_tasks_for(spark, n_draws), *pair_key).hint("merge")
-    return dealt.join(pairs, pair_key).withColumnRenamed("id", "base_id"), sizes
+    if sum(short.values()) * DEFAULT_K * _pair_bytes(width) <= broadcast_limit(spark):
+        # With so few pairs, each would be a hot key of a shuffle.
+        pairs = F.broadcast(pairs)
+    else:
+        # A draw is narrow and the row that it becomes is wide. Going by bytes, Spark would make
+        # the new rows in far too few tasks.
+        draws = draws.repartition(_tasks_for(spark, n_draws), *_PAIR_KEY).hint("merge")
+    return draws.join(pairs, _PAIR_KEY).withColumnRenamed("id", "base_id"), sizes
+
+
+def _pair_bytes(width: int) -> int:
+    """Give the size of two vectors with their ids and the pair's key."""
+    return 8 * (2 * width + 2 + len(_PAIR_KEY))
 
 
 def _tasks_for(spark: SparkSession, n_draws: int) -> int:

@@ -119,7 +119,7 @@ def approximate_smote(spark: SparkSession, data_dir: str) -> DataFrame:
 def smote_many_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the embeddings that raise each of many classes to the size of the largest."""
     points = read_table(spark, data_dir, "embeddings").toDF("id", "vector", LABEL)
-    added = oversampling.synthetic_vectors(oversampling.usable_vectors(points, EMBEDDING_WIDTH))
+    added = oversampling.synthetic_vectors(points, EMBEDDING_WIDTH)
     return added.withColumnRenamed("vector", "embedding")
 
 

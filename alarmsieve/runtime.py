@@ -102,10 +102,14 @@ def bytes_per_core(rows: DataFrame) -> float:
     return min(known, yielded) / rows.sparkSession.sparkContext.defaultParallelism
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Give ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether a plan's inputs are known to be within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return sum(_input_sizes(rows)) <= limit
+    return sum(_input_sizes(rows)) <= broadcast_limit(rows.sparkSession)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -95,6 +95,16 @@ def test_the_rows_follow_the_seed_and_not_the_row_order(spark):
     assert tuples(oversampling.oversample(rows, features, seed=1).rows) != tuples(first.rows)
 
 
+def test_parents_are_broadcast_only_within_the_sessions_threshold(spark, configure):
+    rows, features = classes_of(spark, 300, 20), ["whole", "real"]
+    small = oversampling.oversample(rows, features).rows
+    assert "BroadcastHashJoin [label" in final_plan(small)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "5000"})
+    large = oversampling.oversample(rows, features).rows
+    assert "SortMergeJoin [label" in final_plan(large)
+    assert_same_rows(large, small)
+
+
 def test_equal_classes_add_nothing(spark):
     assert oversampling.oversample(classes_of(spark, 9, 9), ["whole", "real"]).rows.count() == 18
 
