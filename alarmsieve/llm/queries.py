@@ -4,18 +4,33 @@ They apply the operators with production settings to whole tables. Large results
 token ids, are reported by their sizes and SHA-256 digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmsieve.llm.documents import bytes_of
+from alarmsieve.llm.hamming_search import HammingIndex, sign_code
 from alarmsieve.llm.line_dedup import remove_repeated_lines
+from alarmsieve.llm.mixing import Tempered, fit_mixture
 from alarmsieve.llm.piece_encoding import decode_pieces, encode_pieces
+from alarmsieve.llm.quality_classifier import CompressionClassifier, fit_compression_classifier
+from alarmsieve.llm.quality_rules import apply_quality_rules
 from alarmsieve.llm.simhash import near_duplicate_groups
+from alarmsieve.llm.staging import staged
 from alarmsieve.llm.substring_dedup import remove_repeated_substrings
+from alarmsieve.llm.token_counts import length_histogram, with_token_count
+from alarmsieve.llm.topics import with_size_and_topic
 from alarmsieve.llm.vocabularies import vocabulary_path
 from alarmsieve.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+
+QUALITY_THRESHOLD = 0.7
+
+# Half of all tokens are kept, with each share drawn toward even by a square root.
+MIXTURE_TARGETS = {"topic": Tempered(0.5), "lang": Tempered(0.5), "source": Tempered(0.5)}
+MIXTURE_TOKEN_SHARE = 0.5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -23,6 +38,65 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_held_out() -> Column:
+    """Tell the quarter of all ids whose labels serve only to judge the quality classifier."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    return remainder.eqNullSafe(2)
+
+
+def fit_quality_model(docs: DataFrame, data_dir: str) -> CompressionClassifier:
+    """Fit the quality classifier to the labels of a data folder that are not held out."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_compression_classifier(docs, labels.where(~is_held_out()))
+
+
+def nearest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every 50th embedding the ten embeddings whose signs differ least from its own."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    bits = vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 1
+    codes = vectors.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding"), bits).alias("code"))
+    return HammingIndex(codes, bits).nearest(codes.where("id % 50 = 0"), k=10)
+
+
+def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count documents by encoded length, with totals, quantiles and the cost of each context limit."""
+    docs = read_corpus_table(spark, data_dir).select("text")
+    return length_histogram(with_token_count(docs, vocabulary_path(BYTE_RANKS)))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its statistics, what line cleaning costs it, and whether it is kept."""
+    return apply_quality_rules(read_corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "lost_share",
+        "failed_lines.navigation AS n_navigation_lines",
+        "failed_lines.boilerplate AS n_boilerplate_lines",
+        "failed_lines.punctuation AS n_punctuation_lines",
+        "sha2(clean_text, 256) AS clean_sha256",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by compression, and mark those whose label the model never saw."""
+    docs = read_corpus_table(spark, data_dir)
+    scored = fit_quality_model(docs, data_dir).score(docs, QUALITY_THRESHOLD)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its raked probability, and say whether it is in the mixed sample."""
+    profiled = with_size_and_topic(read_corpus_table(spark, data_dir))
+    profiles = staged(profiled.select("doc_id", "source", "lang", "topic", "n_tokens"), "profiles")
+    return fit_mixture(profiles, MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE).draw(profiles)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how much of each document lies in 400-byte strings that also occur elsewhere."""
     cleaned = remove_repeated_substrings(read_corpus_table(spark, data_dir), window=400)
