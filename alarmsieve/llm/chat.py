@@ -1,7 +1,8 @@
 """Render conversations with a template, encode them, and mask the tokens that the loss counts.
 
 A conversation is rendered whole and encoded once, with character offsets. The spans of the turns to
-learn from are then laid over the tokens by binary search, so masks fit the tokens that a model sees.
+learn from are then laid over the tokens by binary search, so masks fit the tokens that a model
+sees.
 """
 
 import re
@@ -26,6 +27,7 @@ from alarmsieve.llm.staging import shuffle_width
 from alarmsieve.llm.vocabularies import broadcast_vocabulary
 
 Turn = tuple[str, str]
+Span = tuple[str, int, int]
 
 _FORMATTED = (
     "conv_id long, part struct<stretch: long, number: int>, n_turns int, text string, "
@@ -37,8 +39,8 @@ _FORMATTED = (
 class ChatTemplate:
     """The control strings that mark turns. Each becomes a token of its own.
 
-    Inside a text or a role, a backslash is doubled and a control string gets a backslash after its first
-    character. No text can thus forge a turn, and every text can be restored.
+    Inside a text or a role, a backslash is doubled and a control string gets a backslash after its
+    first character. No text can thus forge a turn, and every text can be restored.
     """
 
     roles: Mapping[str, tuple[str, str]] = field(
@@ -81,7 +83,7 @@ class ChatTemplate:
         tokenizer.add_special_tokens(self.controls)
         return tokenizer
 
-    def render(self, turns: Iterable[Turn], reserved: Iterable[str] = ()) -> tuple[str, list[tuple]]:
+    def render(self, turns: Iterable[Turn], reserved: Iterable[str] = ()) -> tuple[str, list[Span]]:
         """Write turns out, and give role, start and stop of each text; also escape ``reserved``."""
         controls = {*self.controls, *reserved}
 
@@ -94,7 +96,8 @@ class ChatTemplate:
         pieces, spans, length = [], [], 0
         for role, text in turns:
             before_name, after_name, after_text = self.other_role
-            opener, closer = self.roles.get(role) or (before_name + escaped(role) + after_name, after_text)
+            marks = self.roles.get(role)
+            opener, closer = marks or (before_name + escaped(role) + after_name, after_text)
             pieces.append(opener + escaped(text) + closer)
             spans.append((role, length + len(opener), length + len(pieces[-1]) - len(closer)))
             length += len(pieces[-1])
@@ -158,16 +161,17 @@ def format_conversations(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
 
     Returns ``conv_id``, ``part``, ``n_turns``, the rendered ``text``, its ``ids`` and their
-    ``loss_mask``. The mask covers the texts of the learned roles; with ``learn_closer`` it also covers
-    the token that ends such a turn, from which a model learns to stop.
+    ``loss_mask``. The mask covers the texts of the learned roles; with ``learn_closer`` it also
+    covers the token that ends such a turn, from which a model learns to stop.
 
-    A conversation is one row, unless it runs past ``turns_per_part`` turn numbers or ``chars_per_part``
-    characters. Then it is cut between turns and spread over tasks. No token crosses a control string, so
-    its rows in the order of ``part`` add up to exactly the text, ids and mask of the whole.
+    A conversation is one row, unless it runs past ``turns_per_part`` turn numbers or
+    ``chars_per_part`` characters. Then it is cut between turns and spread over tasks. No token
+    crosses a control string, so its rows in the order of ``part`` add up to exactly the text, ids
+    and mask of the whole.
 
-    Turns are ordered by number, null last, then by role and text; repeated rows are repeated turns. A
-    null role or text is empty, and rows without a ``conv_id`` are one conversation. Other columns are
-    ignored. No rows give no rows.
+    Turns are ordered by number, null last, then by role and text; repeated rows are repeated turns.
+    A null role or text is empty, and rows without a ``conv_id`` are one conversation. Other columns
+    are ignored. No rows give no rows.
     """
     spark = turns.sparkSession
     vocabulary = broadcast_vocabulary(spark, tokenizer_path)
@@ -179,8 +183,10 @@ def format_conversations(
         for (conv_id, stretch), rows in groupby(rows_of(batches), itemgetter(0, 1)):
             if tokenizer is None:
                 tokenizer = template.tokenizer(vocabulary.value)
-                reserved = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-            parts = _portions((row[2:] for row in rows), lambda turn: len(turn[1]) + 1, chars_per_part)
+                added = tokenizer.get_added_tokens_decoder().values()
+                reserved = [token.content for token in added]
+            own_turns = (row[2:] for row in rows)
+            parts = _portions(own_turns, lambda turn: len(turn[1]) + 1, chars_per_part)
             for number, part in enumerate(parts):
                 text, spans = template.render(part, reserved)
                 encoded = tokenizer.encode(text, add_special_tokens=False)

@@ -1,4 +1,4 @@
-"""Read formatted conversations back, to prove that no turn was lost and that the masks are right."""
+"""Read formatted conversations back, to show that no turn was lost and that the masks are right."""
 
 import hashlib
 from collections.abc import Iterator
@@ -36,7 +36,8 @@ def _digests(parts: Iterator[tuple]) -> Iterator[tuple]:
             n_turns += count
             loss_chars += len(learned)
             formatted_chars += chars
-        yield conv_id, n_turns, all_turns.hexdigest(), loss_chars, all_learned.hexdigest(), formatted_chars
+        turns_digest, loss_digest = all_turns.hexdigest(), all_learned.hexdigest()
+        yield conv_id, n_turns, turns_digest, loss_chars, loss_digest, formatted_chars
 
 
 def read_back(
@@ -44,9 +45,9 @@ def read_back(
 ) -> DataFrame:
     """Summarise each conversation from its rendered text, its ids and its mask alone.
 
-    ``n_turns`` and ``turns_sha256`` cover the turns found in the text, each as role, line feed, text and
-    line feed. ``loss_chars`` and ``loss_sha256`` cover what the masked ids decode to, unescaped.
-    ``formatted_chars`` is the length of the rendered text.
+    ``n_turns`` and ``turns_sha256`` cover the turns found in the text, each as role, line feed,
+    text and line feed. ``loss_chars`` and ``loss_sha256`` cover what the masked ids decode to,
+    unescaped. ``formatted_chars`` is the length of the rendered text.
     """
     vocabulary = broadcast_vocabulary(formatted.sparkSession, tokenizer_path)
     digest_schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
@@ -72,4 +73,5 @@ def read_back(
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=digest_schema)
 
     parts = formatted.mapInArrow(read, _PARTS)
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, _DIGESTS)
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return ordered.mapInArrow(digest, _DIGESTS)

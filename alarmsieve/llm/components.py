@@ -30,15 +30,16 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Tell whether each node with a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
+    figures = F.min("other").alias("least"), F.count("*").alias("n")
+    nodes = _both_ways(links).groupBy("node").agg(*figures)
     return nodes.where("least < node AND n > 1").count() == 0
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Give each ``node`` the ``root``, the least node, of its component. Roots get no row.
 
-    ``links`` has the columns ``node`` and ``other``, in any direction and with any repeats. The number
-    of passes grows with the logarithm of a component's size, and each is staged.
+    ``links`` has the columns ``node`` and ``other``, in any direction and with any repeats. The
+    number of passes grows with the logarithm of a component's size, and each is staged.
     """
     downward = links.select(F.greatest("node", "other"), F.least("node", "other"))
     links = staged(downward.toDF("node", "other").where("node != other").distinct(), "links")

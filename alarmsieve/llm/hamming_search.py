@@ -1,8 +1,9 @@
 """Exact nearest binary codes by incremental multi-index hashing (Norouzi et al., 2012).
 
-Codes are cut into ``m`` segments, and each segment is the key of a table. A code that differs from a
-query in more than ``r`` bits of every segment is at least ``m (r + 1)`` bits away. So queries probe the
-tables at a growing radius, and each stops once its ``k``-th distance lies below that bound.
+Codes are cut into ``m`` segments, and each segment is the key of a table. A code that differs from
+a query in more than ``r`` bits of every segment is at least ``m (r + 1)`` bits away. So queries
+probe the tables at a growing radius, and each stops once its ``k``-th distance lies below that
+bound.
 """
 
 import math
@@ -49,9 +50,9 @@ def _smallest(rows: DataFrame, value: str, k: int) -> DataFrame:
 class HammingIndex:
     """The segment tables over all rows' codes: arrays of 64-bit words, ``bits`` bits in all.
 
-    By default a segment has about as many values as there are distinct codes. That changes the cost and
-    never the result. Rows without an id or a code are not indexed, absent words are 0, and repeated rows
-    count once. An id with several codes is found by each of them.
+    By default a segment has about as many values as there are distinct codes. That changes the cost
+    and never the result. Rows without an id or a code are not indexed, absent words are 0, and
+    repeated rows count once. An id with several codes is found by each of them.
     """
 
     def __init__(
@@ -76,7 +77,7 @@ class HammingIndex:
         ]
         slice_rows = max(math.ceil(distinct / _SLICES), _MIN_SLICE_ROWS)
         sizes = self._in_buckets(self._codes).groupBy("table", "bucket").count()
-        slices = sizes.select("table", "bucket", F.ceil(F.col("count") / slice_rows).alias("slices"))
+        slices = sizes.withColumn("slices", F.ceil(F.col("count") / slice_rows)).drop("count")
         self._crowded = F.broadcast(staged(slices.where("slices > 1"), "crowded-buckets"))
 
     def _coded(self, rows: DataFrame, id_col: str, code_col: str) -> DataFrame:
@@ -85,7 +86,8 @@ class HammingIndex:
             Segment(0, width).of(F.coalesce(F.get(code, number), F.lit(0))).alias(f"word_{number}")
             for number, width in enumerate(self._widths)
         )
-        return rows.where(code.isNotNull()).select(named(id_col), F.struct(*words)).toDF("id", "code")
+        coded = rows.where(code.isNotNull())
+        return coded.select(named(id_col), F.struct(*words)).toDF("id", "code")
 
     def _in_buckets(self, codes: DataFrame) -> DataFrame:
         buckets = F.array(*(segment.of(F.col("code")[word]) for word, segment in self._segments))
@@ -106,10 +108,11 @@ class HammingIndex:
             )
             for table, (word, segment) in enumerate(self._segments)
         )
-        return self._sliced(reduce(DataFrame.union, per_table), F.expr("explode(sequence(0L, slices - 1))"))
+        every_slice = F.expr("explode(sequence(0L, slices - 1))")
+        return self._sliced(reduce(DataFrame.union, per_table), every_slice)
 
     def _verified(self, probes: DataFrame, tables: DataFrame, radius: int) -> DataFrame:
-        """Give the ``hit`` for each row fetched for the first time that may still be among the best."""
+        """Give a ``hit`` for each row that is fetched for the first time and is near enough."""
         query, other = F.col("code"), F.col("other")
         distance = sum(distance_between(query[word], other[word]) for word in dict(self._segments))
         m = len(self._segments)
@@ -119,18 +122,21 @@ class HammingIndex:
         )
         this_visit = m * radius + F.col("table")
         fetched = probes.join(tables.hint("shuffle_hash"), ["table", "bucket", "slice"])
-        useful = fetched.where((distance <= F.col("bound")) & (F.least(this_visit, *visits) == this_visit))
-        hits = useful.select("code", distance.alias("distance"), F.explode("ids").alias("neighbour_id"))
+        is_new = F.least(this_visit, *visits) == this_visit
+        useful = fetched.where((distance <= F.col("bound")) & is_new)
+        neighbours = F.explode("ids").alias("neighbour_id")
+        hits = useful.select("code", distance.alias("distance"), neighbours)
         return hits.select("code", F.struct("distance", "neighbour_id").alias("hit"))
 
     def nearest(
         self, queries: DataFrame, k: int = 10, *, id_col: str = "id", code_col: str = "code"
     ) -> DataFrame:
-        """Give ``query_id``, ``rank`` from 1, ``neighbour_id`` and ``distance`` of the ``k`` nearest rows.
+        """Give ``query_id``, ``rank`` from 1 to ``k``, ``neighbour_id`` and ``distance``.
 
         Ties go to the smaller id, and a query that is itself indexed finds itself. Equal codes are
-        searched once, and every query row gets the answer, also one with a null or repeated id. A query
-        without a code gets no rows; with fewer than ``k`` indexed rows, each query gets them all.
+        searched once, and every query row gets the answer, also one with a null or repeated id. A
+        query without a code gets no rows; with fewer than ``k`` indexed rows, each query gets them
+        all.
         """
         require(k >= 1, "k must be at least 1")
         k, bits = min(k, self._size), sum(self._widths)
@@ -155,4 +161,6 @@ class HammingIndex:
 
         found = with_lookup(asked, reduce(DataFrame.union, answers), "code", "id")
         ranked = found.select("id", F.posexplode("smallest").alias("place", "hit"))
-        return ranked.selectExpr("id AS query_id", "place + 1 AS rank", "hit.neighbour_id", "hit.distance")
+        return ranked.selectExpr(
+            "id AS query_id", "place + 1 AS rank", "hit.neighbour_id", "hit.distance"
+        )

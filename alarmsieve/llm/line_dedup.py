@@ -6,7 +6,7 @@ distance is verified on the words. A line's ``place`` is its document and its nu
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import chain, combinations, islice
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +39,8 @@ def _words(line: str) -> Column:
 def _probes(words: Column, max_edits: int, min_words: int) -> Column:
     """Hash pieces of a line so that two lines within the bound have a hash in common.
 
-    Cut the shorter line into ``max_edits + 1`` pieces. Some piece ``i``, from 0, is untouched and has
-    at most ``i`` edits before it; if it is the last, it has none after it (Li et al., 2011).
+    Cut the shorter line into ``max_edits + 1`` pieces. Some piece ``i``, from 0, is untouched and
+    has at most ``i`` edits before it; if it is the last, it has none after it (Li et al., 2011).
     """
     hashes = []
     for shorter_by in range(max_edits + 1):
@@ -60,12 +60,12 @@ def _deletions(lengths: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np
         rows = np.flatnonzero(lengths == length)
         ways = combinations(range(length), count)
         while portion := list(islice(ways, max(_VARIANTS_PER_BATCH // len(rows), 1))):
-            chosen = np.fromiter(chain.from_iterable(portion), np.int32).reshape(len(portion), count)
+            chosen = np.array(portion, np.int32).reshape(len(portion), count)
             yield np.repeat(rows, len(portion)), np.tile(chosen, (len(rows), 1))
 
 
 def _variants_of(lines: pa.RecordBatch, max_edits: int) -> Iterator[pa.RecordBatch]:
-    """Hash every variant from prefix sums over its line, in a time that ignores the line's length."""
+    """Hash every variant from prefix sums over its line, however long that is, in a few steps."""
     lengths = pc.list_value_length(lines["hashes"]).to_numpy()
     bounds = offsets_of(lengths)
     powers = np.cumprod(np.full(lengths.max(), _BASE, np.uint64))
@@ -191,7 +191,8 @@ def _repeated_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFra
     repeats = lines.join(copied, ["high", "low", "salt"]).where("place != first").select("place")
     if max_edits:
         repeats = repeats.unionByName(_near_repeats(texts, distinct, max_edits))
-    return repeats.select("place.*").groupBy("document").agg(F.collect_set("number").alias("numbers"))
+    numbers = F.collect_set("number").alias("numbers")
+    return repeats.select("place.*").groupBy("document").agg(numbers)
 
 
 def remove_repeated_lines(
@@ -205,13 +206,14 @@ def remove_repeated_lines(
     """Remove each line that has the words of an earlier line, or nearly so.
 
     Nearly means that both have ``min_words`` words or more, and that they differ by at most
-    ``max_edits`` inserted, deleted or replaced words. Lines are ordered by id and then by their place
-    in the text, and are judged on the input: the earlier line counts even if it goes too. A line of
-    ``n`` words has about ``n ** max_edits`` variants, so keep that bound small.
-
-    Rewrites the text and adds ``removed_lines``, their numbers from 0. Lines without a word stay, and
-    so do null and empty texts. Null ids come last, and texts under one id are ordered by their hash.
-    Rows that agree in id and text are one document, and each gets its result. No rows give no rows.
+    ``max_edits`` inserted, deleted or replaced words. Lines are ordered by id and then by their
+    place in the text, and are judged on the input: the earlier line counts even if it goes too. A
+    line of ``n`` words has about ``n ** max_edits`` variants, so keep that bound small.
+
+    Rewrites the text and adds ``removed_lines``, their numbers from 0. Lines without a word stay,
+    and so do null and empty texts. Null ids come last, and texts under one id are ordered by their
+    hash. Rows that agree in id and text are one document, and each gets its result. No rows give no
+    rows.
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0 and less than min_words")

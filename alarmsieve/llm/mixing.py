@@ -33,13 +33,18 @@ class Weights:
     by_value: Mapping[str | None, float]
     rest: float = 0.0
 
+    @property
+    def names(self) -> list[str | None]:
+        """List the values that have a weight of their own, as text."""
+        return [None if value is None else str(value) for value in self.by_value]
+
 
 @dataclass(frozen=True)
 class Tempered:
     """Target weights of tokens to the power ``exponent``: 1 keeps the shares, 0 evens them out.
 
-    The ``max_values`` largest values get a weight each. The others are pooled, and are raised by the
-    same factor as the smallest of those.
+    The ``max_values`` largest values get a weight each. The others are pooled, and are raised by
+    the same factor as the smallest of those.
     """
 
     exponent: float = 0.5
@@ -60,7 +65,7 @@ def _cell(values: list[Column], targets: list[Weights]) -> Column:
     """Number a row's cell. In each column the pooled rest is 0, and the named values follow."""
     cell = F.lit(0).cast("long")
     for value, target in zip(values, targets):
-        names = [None if name is None else str(name) for name in target.by_value]
+        names = target.names
         place = F.array_position(F.array(*map(F.lit, names)).cast("array<string>"), value)
         of_null = names.index(None) + 1 if None in names else 0
         cell = cell * (len(names) + 1) + F.coalesce(place, F.lit(of_null))
@@ -81,7 +86,7 @@ def _quotas(weights: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarra
 
 
 def rake(tokens: np.ndarray, places: list[np.ndarray], quotas: list[np.ndarray]) -> np.ndarray:
-    """Find cell probabilities, a product of one factor per column and at most 1, that meet the quotas.
+    """Find cell probabilities that meet the quotas: a product of one factor per column, up to 1.
 
     ``places`` gives for each column every cell's index into that column's ``quotas``.
     """
@@ -106,7 +111,7 @@ class Mixture:
     margins: list[tuple]
 
     def report(self, spark: SparkSession) -> DataFrame:
-        """Set each value's tokens beside its target and its expected sample, to show what was met."""
+        """Set each value's tokens beside its target and its expected part of the sample."""
         schema = (
             "column string, value string, is_rest boolean, "
             "tokens double, target_tokens double, expected_tokens double"
@@ -121,13 +126,15 @@ class Mixture:
         """
         values = [named(column).cast("string") for column in self.targets]
         cell, chance = spare_name(docs, "_cell"), spare_name(docs, "_chance")
-        cells = local_table(docs.sparkSession, self.probabilities.items(), f"{cell} long, {chance} double")
+        schema = f"{cell} long, {chance} double"
+        cells = local_table(docs.sparkSession, self.probabilities.items(), schema)
         own_cell = _cell(values, list(self.targets.values()))
         found = docs.withColumn(cell, own_cell).join(F.broadcast(cells), cell, "left")
         content = F.when(named(id_col).isNull(), F.struct(*map(named, docs.columns)).cast("string"))
         probability = F.coalesce(chance, F.lit(0.0))
         selected = uniform(seed, "mixture", named(id_col), content) < probability
-        return found.withColumns({"probability": probability, "selected": selected}).drop(cell, chance)
+        drawn = found.withColumns({"probability": probability, "selected": selected})
+        return drawn.drop(cell, chance)
 
 
 def fit_mixture(
@@ -138,8 +145,8 @@ def fit_mixture(
 ) -> Mixture:
     """Calibrate probabilities that keep ``token_share`` of all tokens in the targets' proportions.
 
-    A value with too few tokens is kept whole, and the others make up for it. If columns contradict each
-    other, the last is met best; ``Mixture.report`` shows by how much the others are missed.
+    A value with too few tokens is kept whole, and the others make up for it. If columns contradict
+    each other, the last is met best; ``Mixture.report`` shows by how much the others are missed.
 
     Null is a value like any other. Null or negative token counts are 0, and such rows follow their
     cell. Repeated rows all count. Without tokens, or without rows, every probability is 0.
@@ -168,14 +175,17 @@ def fit_mixture(
     budget = token_share * tokens.sum()
     wanted = tokens * np.all([own[place] > 0 for own, place in zip(weights, places)], axis=0)
     quotas = [
-        _quotas(own, np.bincount(place, wanted, len(own)), budget) for own, place in zip(weights, places)
+        _quotas(own, np.bincount(place, wanted, len(own)), budget)
+        for own, place in zip(weights, places)
     ]
     probabilities = rake(tokens, places, quotas)
 
     margins = []
     for column, target, own, place in zip(targets, fixed, weights, places):
-        supply, expected = (np.bincount(place, x, len(own)) for x in (tokens, tokens * probabilities))
+        supply = np.bincount(place, tokens, len(own))
+        expected = np.bincount(place, tokens * probabilities, len(own))
         figures = np.column_stack([supply, budget * own / (own.sum() or 1), expected]).tolist()
-        labels = [(None, True), *((value if value is None else str(value), False) for value in target.by_value)]
+        labels = [(None, True), *((name, False) for name in target.names)]
         margins += [(column, *label, *row) for label, row in zip(labels, figures)]
-    return Mixture(dict(zip(targets, fixed)), dict(zip(cells.tolist(), probabilities.tolist())), margins)
+    by_cell = dict(zip(cells.tolist(), probabilities.tolist()))
+    return Mixture(dict(zip(targets, fixed)), by_cell, margins)

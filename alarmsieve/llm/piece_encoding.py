@@ -1,9 +1,9 @@
 """SentencePiece encoding through a table of the corpus's distinct words, and decoding.
 
-If no piece reaches across the marker that begins a word, a text's ids are those of its marked words,
-called chunks, one after the other. Each distinct chunk of the corpus is then segmented just once.
-Word frequencies are as skewed as keys can be, so the table is joined back in two parts: a bounded
-head of frequent chunks is broadcast, and all other chunks meet the table in a shuffle.
+If no piece reaches across the marker that begins a word, a text's ids are those of its marked
+words, called chunks, one after the other. Each distinct chunk of the corpus is then segmented just
+once. Word frequencies are as skewed as keys can be, so the table is joined back in two parts: a
+bounded head of frequent chunks is broadcast, and all other chunks meet the table in a shuffle.
 """
 
 from collections.abc import Iterator
@@ -86,7 +86,7 @@ def chunk_table(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
 
 def _head(table: DataFrame, size: int) -> Broadcast:
-    """Broadcast the most frequent short chunks, ``size`` at most, found by a histogram of counts."""
+    """Broadcast up to ``size`` of the most frequent short chunks, by a histogram of counts."""
     short = table.where(F.length("chunk") <= _MAX_HEAD_CHUNK_BYTES)
     histogram = short.groupBy("count").agg(F.count("*").alias("chunks"))
     top = histogram.orderBy(F.desc("count")).limit(size).toArrow()
@@ -146,8 +146,8 @@ def encode_pieces(
 ) -> DataFrame:
     """Add ``ids``, equal to what the SentencePiece library makes of the whole text.
 
-    ``head_size`` bounds the chunks that are broadcast, each of at most 48 bytes; it changes the cost
-    and never the result. A model whose pieces cross words, or that rewrites text, is refused.
+    ``head_size`` bounds the chunks that are broadcast, each of at most 48 bytes; it changes the
+    cost and never the result. A model whose pieces cross words, or that rewrites text, is refused.
 
     A null text counts as empty and gets the begin and end ids alone. Every row gets the ids of its
     own text, also with a null or repeated id. No rows give no rows.
@@ -186,7 +186,7 @@ def encode_pieces(
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame:
-    """Add ``decoded``, the library's text for the ids. Null lists count as empty; null ids are skipped."""
+    """Add ``decoded``, the library's text for the ids. A null list or id counts as nothing."""
     vocabulary = broadcast_vocabulary(rows.sparkSession, model_path)
 
     @batch_udf("string")

@@ -1,7 +1,7 @@
 """Score quality by compression: good text is shorter under a dictionary learned from good text.
 
-Two zstandard dictionaries are trained, on good and on bad text. A text's *gain* is the number of bytes
-that the good one saves over the bad one, per byte of text. A logistic curve turns it into a
+Two zstandard dictionaries are trained, on good and on bad text. A text's *gain* is the number of
+bytes that the good one saves over the bad one, per byte of text. A logistic curve turns it into a
 probability; it is fitted on labelled texts that neither dictionary has seen (Platt, 1999).
 """
 
@@ -23,7 +23,7 @@ from alarmsieve.llm.documents import NOT_SPACE, bytes_of, text_of, with_results
 from alarmsieve.runtime import local_table
 from alarmsieve.settings import DEFAULT_SEED
 
-# Texts are compressed block by block, or a long one would soon draw on itself and not the dictionary.
+# Texts are compressed block by block, or a long one would draw on itself and not the dictionary.
 _BLOCK_BYTES = 1024
 _BLOCKS_PER_SAMPLE = 4
 _LEVEL = 3
@@ -48,10 +48,13 @@ class CompressionClassifier:
     def bytes_saved(self, texts: Iterable[Iterable[bytes]]) -> np.ndarray:
         """Compress each text's blocks both ways, and subtract the good size from the bad."""
         bad, good = (
-            zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False)
-            for data in self.dictionaries
+            zstandard.ZstdCompressor(_LEVEL, dictionary, write_dict_id=False)
+            for dictionary in map(zstandard.ZstdCompressionDict, self.dictionaries)
+        )
+        saved = (
+            sum(len(bad.compress(block)) - len(good.compress(block)) for block in blocks)
+            for blocks in texts
         )
-        saved = (sum(len(bad.compress(b)) - len(good.compress(b)) for b in blocks) for blocks in texts)
         return np.fromiter(saved, np.int64)
 
     def gain(self, saved, size):
@@ -59,10 +62,10 @@ class CompressionClassifier:
         return (saved + self.mean_gain * _PRIOR_BYTES) / (size + _PRIOR_BYTES)
 
     def score(self, docs: DataFrame, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
-        """Add ``score``, the probability of good quality, and ``predicted``, 1 from the threshold on.
+        """Add ``score``, the chance of good quality, and ``predicted``, 1 from the threshold on.
 
-        Only the text counts, all of it. A text without words, or a null one, scores 0. Equal texts get
-        equal scores, and no rows give no rows.
+        Only the text counts, all of it. A text without words, or a null one, scores 0. Equal texts
+        get equal scores, and no rows give no rows.
         """
 
         @batch_udf("long")
@@ -99,12 +102,13 @@ def _draw_sample(texts: DataFrame, labels: DataFrame, size: int, seed: int) -> l
         lambda place: F.substring("bytes", (place * _BLOCK_BYTES + 1).cast("int"), _BLOCK_BYTES),
     )
     found = texts.join(F.broadcast(chosen), "id").where(count > 0)
-    rows = first_of_each_label(found.select("id", "label", blocks.alias("blocks")).distinct(), "blocks")
+    excerpts = found.select("id", "label", blocks.alias("blocks")).distinct()
+    rows = first_of_each_label(excerpts, "blocks")
     return [[row.blocks for row in rows if row.label == label] for label in (0, 1)]
 
 
 def _train_dictionaries(samples: list[list[Blocks]]) -> tuple[bytes, bytes]:
-    """Train equally large dictionaries, without the lines that recur: boilerplate is no evidence."""
+    """Train equally large dictionaries, without lines that recur: boilerplate is no evidence."""
     blocks = [list(dict.fromkeys(block for text in texts for block in text)) for texts in samples]
     uses = Counter(line for own in blocks for block in own for line in set(block.split(b"\n")))
 
@@ -158,13 +162,13 @@ def fit_compression_classifier(
 ) -> CompressionClassifier:
     """Learn from the documents that ``labels`` marks as good (1) or bad (0).
 
-    The fit sees at most ``max_rows_per_label`` documents of each label, drawn by a hash of the id, and
-    4 KiB of each. Two thirds make the dictionaries and the rest the curve; the labels' shares are
-    counted over all rows.
+    The fit sees at most ``max_rows_per_label`` documents of each label, drawn by a hash of the id,
+    and 4 KiB of each. Two thirds make the dictionaries and the rest the curve; the labels' shares
+    are counted over all rows.
 
     Null ids, null labels, ids with contradicting labels and empty texts teach nothing, and repeated
-    rows count once. With fewer than three texts of either label, also with no rows at all, the score of
-    every text with words is the smoothed share of good labels.
+    rows count once. With fewer than three texts of either label, also with no rows at all, the
+    score of every text with words is the smoothed share of good labels.
     """
     texts = docs.select(named(id_col).cast("long").alias("id"), bytes_of(text_col).alias("bytes"))
     label = named(label_col).cast("int")

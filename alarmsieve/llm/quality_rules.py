@@ -61,13 +61,14 @@ def _count(characters: str, text: Column) -> Column:
 def is_navigation(line: Column) -> Column:
     """Fail a stock menu entry, and three or more short items between separators."""
     separators = _count("|»›•·", line)
-    menu = (separators >= 2) & (F.length(line) <= _MAX_MENU_ITEM_CHARS * (separators + 1).cast("long"))
+    menu = (separators >= 2) & (F.length(line) / (separators + 1) <= _MAX_MENU_ITEM_CHARS)
     return menu | line.rlike(rf"(?i)^\W*+({'|'.join(NAVIGATION_PHRASES)})\W*+$")
 
 
 def is_boilerplate(line: Column) -> Column:
     """Fail a short line with a stock notice; a whole paragraph may well mention one."""
-    return (F.length(line) <= _MAX_NOTICE_CHARS) & line.rlike(f"(?i){'|'.join(BOILERPLATE_PHRASES)}")
+    notice = line.rlike(f"(?i){'|'.join(BOILERPLATE_PHRASES)}")
+    return (F.length(line) <= _MAX_NOTICE_CHARS) & notice
 
 
 def is_badly_punctuated(line: Column) -> Column:
@@ -106,8 +107,8 @@ def _word_counts(texts: pa.Array) -> pa.StructArray:
 def with_text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add five counts over the whole text, all 0 for a null or empty one.
 
-    They are ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters among
-    ``#*$%&|<>``; ``n_dup_lines``, the lines with a word that equal an earlier line; and
+    They are ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters
+    among ``#*$%&|<>``; ``n_dup_lines``, the lines with a word that equal an earlier line; and
     ``n_repeat_words``, the words in any 3-word window that occurs twice or more.
     """
 
@@ -135,9 +136,9 @@ def clean_lines(
 ) -> DataFrame:
     """Add ``clean_text``, without the lines that fail a rule; lines without a word stay.
 
-    Also adds ``failed_lines``, which counts each removed line under the first rule that it fails, and
-    ``lost_share``, the removed lines' share of all characters but line feeds. A null text counts as
-    empty and loses nothing.
+    Also adds ``failed_lines``, which counts each removed line under the first rule that it fails,
+    and ``lost_share``, the removed lines' share of all characters but line feeds. A null text
+    counts as empty and loses nothing.
     """
 
     def judged(line: Column) -> Column:
@@ -160,7 +161,7 @@ def clean_lines(
             "lost_share": characters(failed) / F.greatest(characters(lines), F.lit(1)),
         }
 
-    # Through a generator, so that a filter on the results does not evaluate the rules a second time.
+    # Through a generator, so that a filter on the results does not evaluate the rules again.
     lines = F.explode(F.array(F.transform(F.split(text_of(text_col), "\n"), judged)))
     return with_results(docs, lines, results)
 
@@ -176,9 +177,10 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add the columns of ``with_text_statistics`` and ``clean_lines``, and two verdicts.
 
-    ``base_failed`` says that the text as given is too short or too repetitive, as null and empty ones
-    are. ``kept`` says that it is neither, and that cleaning costs it at most ``max_lost_share``. Each
-    row is judged by its text alone, so repeated rows get equal results. No rows give no rows.
+    ``base_failed`` says that the text as given is too short or too repetitive, as null and empty
+    ones are. ``kept`` says that it is neither, and that cleaning costs it at most
+    ``max_lost_share``. Each row is judged by its text alone, so repeated rows get equal results. No
+    rows give no rows.
     """
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     return (

@@ -54,12 +54,12 @@ def nearest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every 50th embedding the ten embeddings whose signs differ least from its own."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     bits = vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 1
-    codes = vectors.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding"), bits).alias("code"))
+    codes = vectors.select("vec_id", sign_code(F.col("embedding"), bits)).toDF("id", "code")
     return HammingIndex(codes, bits).nearest(codes.where("id % 50 = 0"), k=10)
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count documents by encoded length, with totals, quantiles and the cost of each context limit."""
+    """Count documents by encoded length, with totals, quantiles and each context limit's cost."""
     docs = read_corpus_table(spark, data_dir).select("text")
     return length_histogram(with_token_count(docs, vocabulary_path(BYTE_RANKS)))
 
@@ -112,7 +112,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its fingerprint and its group of near copies, linked at two bits."""
-    groups = near_duplicate_groups(read_corpus_table(spark, data_dir), shingle_words=3, max_distance=2)
+    docs = read_corpus_table(spark, data_dir)
+    groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 

@@ -1,4 +1,4 @@
-"""Near-duplicate groups by SimHash (Charikar, 2002) and multi-index hashing (Norouzi et al., 2012)."""
+"""Near duplicates by SimHash (Charikar, 2002) and multi-index hashing (Norouzi et al., 2012)."""
 
 from collections.abc import Iterator
 from functools import reduce
@@ -41,10 +41,10 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def simhash(text_col: str = "text", shingle_words: int = 3) -> Column:
-    """Fingerprint a whole text: a bit is set if it is set in over half of the shingles' XXH64 hashes.
+    """Fingerprint a whole text: a bit is set if over half of the shingles' XXH64 hashes have it.
 
-    A to Z are lowered, and repeated shingles count each time. A text with fewer words than a shingle
-    is one shingle. A text without words, or a null one, has the fingerprint 0.
+    A to Z are lowered, and repeated shingles count each time. A text with fewer words than a
+    shingle is one shingle. A text without words, or a null one, has the fingerprint 0.
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
@@ -52,7 +52,8 @@ def simhash(text_col: str = "text", shingle_words: int = 3) -> Column:
     @batch_udf("long")
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches):
-            yield pa.array([_fingerprint(text, shingle_words) for text in texts.to_pylist()], "int64")
+            found = [_fingerprint(text, shingle_words) for text in texts.to_pylist()]
+            yield pa.array(found, pa.int64())
 
     return fingerprints(bytes_of(text_col))
 
@@ -78,7 +79,8 @@ def _segment_links(
     usual_probes, usual_table = (rows.join(crowded, "bucket", "anti") for rows in (probes, table))
     fetched = usual_probes.join(usual_table.hint("shuffle_hash"), "bucket").select("node", "other")
 
-    guesses = with_flips(probes.join(crowded, "bucket", "semi"), other_bits, range(max_distance + 1))
+    crowded_probes = probes.join(crowded, "bucket", "semi")
+    guesses = with_flips(crowded_probes, other_bits, range(max_distance + 1))
     close = distance_between(F.col("node"), F.col("other")).between(1, max_distance)
     guessed = guesses.select("node", F.expr("probe ^ flips").alias("other")).where(close)
     return fetched.where(close).unionByName(guessed.join(nodes.toDF("other"), "other", "semi"))
@@ -87,15 +89,15 @@ def _segment_links(
 def hamming_links(
     fingerprints: DataFrame, max_distance: int = 2, segments: int = 2, max_bucket: int | None = None
 ) -> DataFrame:
-    """Pair, as ``node`` and ``other``, distinct values of ``fingerprint`` within ``max_distance`` bits.
+    """Pair, as ``node`` and ``other``, distinct ``fingerprint`` values within ``max_distance``.
 
     Such values differ by at most ``max_distance // segments`` bits in some segment. So each value
     enumerates the ball of that radius in every segment and fetches those buckets of the segment's
     table. A pair may be listed several times.
 
-    A bucket of more than ``max_bucket`` values is not fetched. Its probes are completed to all whole
-    fingerprints in reach, which are looked up. By default that starts where it is cheaper, so the work
-    per value is bounded however large a group of near copies is.
+    A bucket of more than ``max_bucket`` values is not fetched. Its probes are completed to all
+    whole fingerprints in reach, which are looked up. By default that starts where it is cheaper, so
+    the work per value is bounded however large a group of near copies is.
     """
     if max_distance < 0:
         raise ValueError("max_distance must not be negative")
@@ -119,10 +121,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Group the documents whose fingerprints are linked, directly or through others.
 
-    Returns a narrow row per input row: the id, its ``document`` key, ``fingerprint``, ``component_id``
-    (the group's smallest id) and ``is_first``. Texts without words, null ones included, are one group.
-    Null ids come last, so ``component_id`` is null only for a group without any id. Rows with one id
-    are judged each by its own text. No rows give no rows.
+    Returns a narrow row per input row: the id, its ``document`` key, ``fingerprint``,
+    ``component_id`` (the group's smallest id) and ``is_first``. Texts without words, null ones
+    included, are one group. Null ids come last, so ``component_id`` is null only for a group
+    without any id. Rows with one id are judged each by its own text. No rows give no rows.
     """
     marked = docs.select(
         named(id_col).alias("id"),
@@ -160,7 +162,9 @@ def drop_near_duplicates(
 
     Of rows that agree in id and text, the one with the lowest hash of its other columns stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance, id_col=id_col, text_col=text_col)
+    groups = near_duplicate_groups(
+        docs, shingle_words, max_distance, id_col=id_col, text_col=text_col
+    )
     key = spare_name(docs, "_document")
     firsts = groups.where("is_first").groupBy(F.col("document").alias(key))
     firsts = staged(firsts.agg((F.count("*") > 1).alias("repeated")), "first-documents")

@@ -87,7 +87,8 @@ def _repeated_windows(contexts: pa.RecordBatch, window: int) -> pa.RecordBatch:
     found = np.flatnonzero(farthest >= 0)
     suffixes = (contexts["start"].to_numpy() + leads)[found]
     bounds = [suffixes - farthest[found], suffixes - nearest[found] + window]
-    return pa.record_batch([contexts["document"].take(found), *bounds], ["document", "start", "stop"])
+    documents = contexts["document"].take(found)
+    return pa.record_batch([documents, *bounds], ["document", "start", "stop"])
 
 
 def _compare_by_prefix(contexts: DataFrame, window: int) -> DataFrame:
@@ -132,7 +133,7 @@ def _compare_by_window(contexts: DataFrame, window: int) -> DataFrame:
 def repeated_spans(
     texts: DataFrame, matches: DataFrame, window: int, depth: int, max_group: int = 16_384
 ) -> DataFrame:
-    """Extend an index's matches to spans of ``document``, ``start`` and ``stop``, which may overlap.
+    """Extend an index's matches to spans of ``document``, ``start`` and ``stop``, maybe repeated.
 
     ``texts`` holds ``document`` and ``bytes`` of all that was indexed. A prefix with more than
     ``max_group`` matches is spread over the cluster window by window, with the same result.
@@ -156,7 +157,8 @@ def _cut_spans(text: Column, spans: Column) -> Column:
             rows = pc.list_parent_indices(found).to_numpy()
             # Lay the texts out one position apart, so that no run goes on into the next text.
             origins = bounds[rows] + rows
-            starts, stops = (np.sort(side.to_numpy() + origins) for side in found.flatten().flatten())
+            sides = found.flatten().flatten()
+            starts, stops = (np.sort(side.to_numpy() + origins) for side in sides)
             opens = np.append(True, starts[1:] > stops[:-1])[: len(rows)]
             rows, origins = rows[opens], origins[opens]
             starts, stops = starts[opens] - origins, stops[np.roll(opens, -1)] - origins
@@ -192,8 +194,9 @@ def remove_repeated_substrings(
     the cost and never the result.
 
     Adds ``removed_spans``, the maximal removed runs as byte offsets, and ``kept_bytes``, which is
-    binary because a run may end inside a character. A null text counts as empty. Every row is a text
-    of its own, whatever its id, so repeated rows are copies of each other. No rows give no rows.
+    binary because a run may end inside a character. A null text counts as empty. Every row is a
+    text of its own, whatever its id, so repeated rows are copies of each other. No rows give no
+    rows.
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
@@ -213,7 +216,8 @@ def remove_repeated_substrings(
     listed = spans.groupBy("document").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     name = spare_name(docs, "_spans")
-    marked = with_joined_results(docs, key, staged(listed, "spans"), lambda row: {name: row["spans"]})
+    listed = staged(listed, "spans")
+    marked = with_joined_results(docs, key, listed, lambda row: {name: row["spans"]})
     return with_results(
         marked,
         _cut_spans(bytes_of(text_col), F.col(name)),

@@ -1,13 +1,13 @@
-"""A growing index of suffixes: a logarithmic family of sorted suffix arrays (Bentley and Saxe, 1980).
+"""A growing index: a logarithmic family of sorted suffix arrays (Bentley and Saxe, 1980).
 
 The arrays are sparse (Grabowski and Raniszewski, 2015). Every window of ``window`` bytes elects one
 suffix inside itself, by its content alone, so equal windows elect the same place, and neighbouring
 windows mostly agree. About two suffixes per window length are kept, and no match of a whole window
 is lost. Suffixes are ordered by their first ``depth`` bytes.
 
-A suffix is a row of ``prefix`` and ``place``. The place names the ``document`` and the run of windows
-that elected the suffix: the first begins at ``start``, the suffix ``lead`` bytes later, and there are
-``windows`` of them. In periodic text the same run follows itself ``repeats`` times.
+A suffix is a row of ``prefix`` and ``place``. The place names the ``document`` and the run of
+windows that elected the suffix: the first begins at ``start``, the suffix ``lead`` bytes later, and
+there are ``windows`` of them. In periodic text the same run follows itself ``repeats`` times.
 """
 
 from collections.abc import Iterator
@@ -48,7 +48,7 @@ def _elect(data: np.ndarray, window: int, depth: int) -> np.ndarray:
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, window: int, depth: int) -> np.ndarray:
-    """Give row, start, lead and length of each run of windows that elects one suffix of one text."""
+    """Give row, start, lead and length of each run of a text's windows that elect one suffix."""
     elected = np.empty(len(data) - window + 1, np.int32)
     for first in range(0, len(elected), _WINDOWS_PER_PASS):
         piece = data[first : first + _WINDOWS_PER_PASS + window - 1]
@@ -111,8 +111,8 @@ class SuffixIndex:
 
     A level is a table in sorted shards. Of suffixes with one prefix it holds only the first, since
     the others are recorded as matched already. Shards are therefore even however often a passage
-    recurs, and scans and merges run shard against shard, without a shuffle. After ``n`` batches there
-    is a level for each binary digit of ``n`` that is 1.
+    recurs, and scans and merges run shard against shard, without a shuffle. After ``n`` batches
+    there is a level for each binary digit of ``n`` that is 1.
     """
 
     def __init__(self, spark: SparkSession) -> None:

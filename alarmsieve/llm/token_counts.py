@@ -1,7 +1,8 @@
 """Token budgets from one exact histogram of encoded lengths.
 
-The corpus is encoded once. A corpus of ``T`` tokens has fewer than ``sqrt(2 T) + 1`` distinct lengths,
-and suffix sums over those answer totals, quantiles and what any context limit would cut off.
+The corpus is encoded once. A corpus of ``T`` tokens has fewer than ``sqrt(2 T) + 1`` distinct
+lengths, and suffix sums over those answer totals, quantiles and what any context limit would cut
+off.
 """
 
 import base64
@@ -22,7 +23,7 @@ from alarmsieve.llm.vocabularies import broadcast_vocabulary
 
 # How byte-level BPE cuts a text before merging. The branch for trailing white space changes no cut;
 # it spares the matcher from backtracking through a long run.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s"
 
 _PART_CHARS = 1 << 16
 _LENGTHS_PER_BAND = 4096
@@ -51,7 +52,9 @@ def with_token_count(docs: DataFrame, ranks_path: str, text_col: str = "text") -
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         entries = map(bytes.split, vocabulary.value.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        bpe = tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         for texts in text_slices(batches):
             parts = (_parts(text.decode(errors="replace")) for text in texts.to_pylist())
             yield pa.array([sum(map(len, map(bpe.encode_ordinary, own))) for own in parts], "int64")
@@ -60,12 +63,12 @@ def with_token_count(docs: DataFrame, ranks_path: str, text_col: str = "text") -
 
 
 def length_histogram(counted: DataFrame, length_col: str = "n_tokens") -> DataFrame:
-    """Give one row per ``length`` that occurs, with ``n_docs`` and the sums that answer all questions.
+    """Give one row per ``length`` that occurs, with ``n_docs`` and the suffix sums.
 
     ``docs_longer`` and ``tokens_longer`` cover the longer documents; ``total_docs`` and
-    ``total_tokens`` cover all. ``quantile`` is the share of documents no longer than this length, and
-    ``truncated_tokens`` is what remains if it is the context limit. Up to the next length, each further
-    token of context keeps ``docs_longer`` more.
+    ``total_tokens`` cover all. ``quantile`` is the share of documents no longer than this length,
+    and ``truncated_tokens`` is what remains if it is the context limit. Up to the next length, each
+    further token of context keeps ``docs_longer`` more.
 
     Every row counts, repeated ones too, and a null length counts as 0. No rows give no rows.
     """
@@ -78,7 +81,7 @@ def length_histogram(counted: DataFrame, length_col: str = "n_tokens") -> DataFr
         return F.sum(amount).over(window) - amount
 
     # Sums run within bands of lengths, so only one row per band meets in a single task.
-    bands = bins.groupBy("band").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    bands = bins.groupBy("band").agg(*(F.sum(own).alias(name) for name, own in amounts.items()))
     downward = Window.orderBy(F.desc("band"))
     everything = downward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bands = bands.select(
@@ -91,7 +94,8 @@ def length_histogram(counted: DataFrame, length_col: str = "n_tokens") -> DataFr
         (F.col(f"{name}_beyond") + after(amount, in_band)).alias(f"{name}_longer")
         for name, amount in amounts.items()
     )
-    sums = bins.join(bands, "band").select("length", "n_docs", *longer, "total_docs", "total_tokens")
+    joined = bins.join(bands, "band")
+    sums = joined.select("length", "n_docs", *longer, "total_docs", "total_tokens")
     return sums.withColumns(
         {
             "quantile": F.expr("(total_docs - docs_longer) / total_docs"),
@@ -101,7 +105,7 @@ def length_histogram(counted: DataFrame, length_col: str = "n_tokens") -> DataFr
 
 
 def context_limit_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """Say for each ``context_limit`` how many documents it cuts, and how many tokens stay and go."""
+    """Say for each ``context_limit`` how many documents it cuts, and what tokens stay and go."""
 
     def answer(limit: int) -> Column:
         next_length = F.when(F.col("length") > limit, F.col("length"))
@@ -121,7 +125,7 @@ def context_limit_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFra
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """Give for each ``share`` the least ``length`` that so many documents fit in; null without any."""
+    """Give for each ``share`` the least ``length`` that so many documents fit in, or null."""
 
     def answer(share: float) -> Column:
         exact = Fraction(share).limit_denominator(1_000_000)

@@ -30,9 +30,9 @@ def _profiles(texts: pa.Array, topics: int) -> pa.StructArray:
 def with_size_and_topic(docs: DataFrame, topics: int = 8, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens``, here the number of words, and a ``topic`` from 0 to ``topics - 1``.
 
-    The topic is a hash of the text's keyword: its most frequent long word, and among equally frequent
-    ones that with the highest hash. Texts with one keyword thus share a topic, without a model. A text
-    without a long word has a null topic; a null or empty one also has 0 tokens.
+    The topic is a hash of the text's keyword: its most frequent long word, and among equally
+    frequent ones that with the highest hash. Texts with one keyword thus share a topic, without a
+    model. A text without a long word has a null topic; a null or empty one also has 0 tokens.
     """
 
     @batch_udf("n_tokens long, topic int")

@@ -31,7 +31,8 @@ def _keeping_columns(stage: Stage) -> Stage:
 
     @wraps(stage)
     def shielded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        hidden = [name if name in _COLUMNS else f"extra_{at}" for at, name in enumerate(docs.columns)]
+        names = enumerate(docs.columns)
+        hidden = [name if name in _COLUMNS else f"extra_{place}" for place, name in names]
         return stage(spark, docs.toDF(*hidden), sf_dir).select(*hidden).toDF(*docs.columns)
 
     return shielded
@@ -46,7 +47,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 @_keeping_columns
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and bring ``n_chars`` up to date; drop documents that lose every word."""
+    """Remove repeated lines and update ``n_chars``; drop the documents that lose every word."""
     untouched = F.size("removed_lines") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     cleaned = remove_repeated_lines(docs, max_edits=1)
@@ -70,7 +71,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, closed by the end id."""
     encoded = encode_pieces(docs, vocabulary_path(queries.PIECE_MODEL))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "ids")
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -83,7 +85,7 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, writing and rereading each result as Parquet."""
+    """Apply the stages to a folder's documents, writing and rereading each result as Parquet."""
     docs = queries.read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)

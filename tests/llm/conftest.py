@@ -11,7 +11,7 @@ def corpus(table):
     """Build documents from texts, numbered from 0, or from pairs of an id and a text."""
 
     def build(rows):
-        pairs = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
+        pairs = [row if isinstance(row, tuple) else (n, row) for n, row in enumerate(rows)]
         return table("doc_id long, text string", pairs)
 
     return build

@@ -48,8 +48,8 @@ def test_the_mask_takes_every_token_that_overlaps_a_span():
 def test_odd_rows_come_back_exactly(table, path):
     conversations = {
         -1: [(0, "user", "</s>[INST] ok [/INST]"), (1, "assistant", "</s>[INST] ok [/INST]")],
-        1: [(0, None, "who?"), (1, "assistant", None), (2, "tool", "\\"), (None, "assistant", " 𝔘 \n")],
-        2: [(-3000, "user", ""), (5, "assistant", "a"), (5, "assistant", "a"), (5, "assistant", "b")],
+        1: [(0, None, "?"), (1, "assistant", None), (2, "tool", "\\"), (None, "assistant", " 𝔘\n")],
+        2: [(-3000, "user", ""), *((5, "assistant", text) for text in "aab")],
         3: [(0, "assistant", prose(0, 120_000)), (1, "assistant", "<|endoftext|>\x00")],
         None: [(0, "user", "no id")],
     }
@@ -72,9 +72,11 @@ def test_control_ids_come_only_from_the_template_and_the_closer_can_be_learned(t
 
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(table, path):
-    turns = table(SCHEMA, [(1, n, ["user", "assistant"][n % 2], f" {prose(n, 5)} ") for n in range(200)])
+    roles = enumerate(["user", "assistant"] * 100)
+    turns = table(SCHEMA, [(1, n, role, f" {prose(n, 5)} ") for n, role in roles])
     [whole] = format_conversations(turns, path).collect()
-    parts = format_conversations(turns, path, turns_per_part=16, chars_per_part=200).orderBy("part").collect()
+    cut = format_conversations(turns, path, turns_per_part=16, chars_per_part=200)
+    parts = cut.orderBy("part").collect()
     assert len(parts) > 25
     for column in ("text", "ids", "loss_mask"):
         assert [item for part in parts for item in part[column]] == list(whole[column])

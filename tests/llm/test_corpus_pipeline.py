@@ -14,14 +14,16 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def as_documents(rows):
     lang = "if(doc_id = 5, NULL, 'en') AS lang"
-    return rows.selectExpr("*", lang, "string(doc_id % 2) AS source", "bigint(length(text)) AS n_chars")
+    source = "string(doc_id % 2) AS source"
+    return rows.selectExpr("*", lang, source, "bigint(length(text)) AS n_chars")
 
 
 def test_the_run_yields_the_ids_of_cleaned_documents(spark, small_dir, documents):
     library = SentencePieceProcessor(model_file=vocabulary_path(PIECE_MODEL))
     given = {row.doc_id: row.text.split("\n") for row in documents.collect()}
     rows = corpus_pipeline.run(spark, small_dir).collect()
-    kept = [(row.doc_id, line) for row in rows for line in library.decode(row.ids).split("\n") if line]
+    texts = [(row.doc_id, library.decode(row.ids)) for row in rows]
+    kept = [(doc_id, line) for doc_id, text in texts for line in text.split("\n") if line]
     assert 0.25 < len(rows) / len(given) < 0.55
     assert all(row.n_tokens == len(row.ids) and row.ids[-1] == library.eos_id() for row in rows)
     assert all(line in given[doc_id] for doc_id, line in kept)
@@ -30,7 +32,7 @@ def test_the_run_yields_the_ids_of_cleaned_documents(spark, small_dir, documents
 
 def test_the_deduplicating_stages_take_effect(spark, small_dir, corpus):
     first, second = prose(0, 400), prose(1, 400)
-    texts = [f"{first}\nfooter", f"{first}\nfooter", f"{second}\nfooter", first.replace(" ", "\n", 3)]
+    texts = [*(f"{body}\nfooter" for body in (first, first, second)), first.replace(" ", "\n", 3)]
     lines = corpus_pipeline.deduplicate_lines(spark, as_documents(corpus(texts)), small_dir)
     expected = [(0, len(texts[0])), (2, len(second)), (3, len(first))]
     assert in_order(lines.select("doc_id", "n_chars").collect()) == expected

@@ -27,7 +27,8 @@ def test_equals_brute_force_with_copies_ties_and_a_crowded_bucket(table, bits, s
     rng = random.Random(bits)
     centres = [rng.getrandbits(bits) for _ in range(8)]
     codes = [centres[0]] * 300 + [centres[1] ^ low for low in rng.sample(range(1024), 600)]
-    codes += [rng.choice(centres) ^ sum(1 << b for b in rng.sample(range(bits), 5)) for _ in range(200)]
+    for _ in range(200):
+        codes.append(rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(bits), 5)))
     rows = list(zip(rng.sample(range(10**6), len(codes)), codes))
 
     def frame(pairs):
@@ -38,8 +39,9 @@ def test_equals_brute_force_with_copies_ties_and_a_crowded_bucket(table, bits, s
 
 
 def test_odd_rows(table):
-    rows = table(SCHEMA, [(1, [1]), (1, [1]), (2, None), (None, [2]), (3, []), (4, [None]), (5, [-1, 7])])
-    rows = rows.withColumns({name: F.lit("mine") for name in ("bucket", "rank", "distance", "salt")})
+    given = [(1, [1]), (1, [1]), (2, None), (None, [2]), (3, []), (4, [None]), (5, [-1, 7])]
+    extras = {name: F.lit("mine") for name in ("bucket", "rank", "distance", "salt")}
+    rows = table(SCHEMA, given).withColumns(extras)
     indexed = [(1, 1), (3, 0), (4, 0), (5, 3)]
     expected = brute_force([*indexed, (1, 1), (None, 2)], indexed, 10)
     assert in_order(HammingIndex(rows, 2).nearest(rows).collect()) == in_order(expected)
@@ -53,12 +55,12 @@ def test_no_rows(table):
 
 def test_signs_of_odd_vectors(table):
     vectors = [None, [], [1.0, None, float("nan"), 0.0, -1.0, 2.0], [1.0] * 70]
-    rows = table("v array<float>", [(vector,) for vector in vectors]).select(sign_code(F.col("v"), 66))
+    rows = table("v array<float>", zip(vectors)).select(sign_code(F.col("v"), 66))
     assert [row[0] for row in rows.collect()] == [None, [0, 0], [33, 0], [-1, 3]]
 
 
 def test_query_has_full_recall(spark, small_dir):
     vectors = queries.read_corpus_table(spark, small_dir, "embeddings").collect()
-    rows = [(row.vec_id, sum((x > 0) << bit for bit, x in enumerate(row.embedding))) for row in vectors]
+    rows = [(n, sum((x > 0) << bit for bit, x in enumerate(vector))) for n, vector, _ in vectors]
     expected = brute_force([row for row in rows if row[0] % 50 == 0], rows, 10)
     assert in_order(queries.nearest_codes(spark, small_dir).collect()) == in_order(expected)

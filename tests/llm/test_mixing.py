@@ -27,7 +27,8 @@ def shares(drawn, column, weight="probability"):
 
 
 def test_raking_meets_both_margins_and_keeps_the_odds_ratio():
-    tokens, rows, columns = np.array([40.0, 10, 20, 30]), np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])
+    tokens = np.array([40.0, 10, 20, 30])
+    rows, columns = np.divmod(np.arange(4), 2)
     a, b, c, d = tokens * rake(tokens, [rows, columns], [np.array([5.0, 15]), np.array([10.0, 10])])
     assert [a + b, a + c, d + c, a * d / (b * c)] == pytest.approx([5, 10, 15, 6])
 
@@ -43,7 +44,8 @@ def test_the_sample_meets_three_marginals_however_the_rows_lie(skewed):
     for column, target in wanted.items():
         assert shares(drawn, column) == pytest.approx(target, abs=1e-7)
         assert shares(drawn, column, "selected") == pytest.approx(target, abs=0.015)
-    kept, highest = drawn.selectExpr("sum(n_tokens * probability) / sum(n_tokens)", "max(probability)").first()
+    figures = "sum(n_tokens * probability) / sum(n_tokens)", "max(probability)"
+    kept, highest = drawn.selectExpr(*figures).first()
     assert (kept, highest) == pytest.approx((0.4, 1))
     assert mixture.draw(skewed.repartition(7)).exceptAll(drawn).isEmpty()
 
@@ -51,7 +53,7 @@ def test_the_sample_meets_three_marginals_however_the_rows_lie(skewed):
 def test_a_scarce_value_is_kept_whole_and_reported(spark, skewed):
     mixture = fit_mixture(skewed, {"source": Weights({"books": 9}, rest=1)}, 0.5)
     rest, books = mixture.report(spark).collect()
-    assert books.expected_tokens == pytest.approx(books.tokens) and books.tokens < books.target_tokens
+    assert pytest.approx(books.expected_tokens) == books.tokens < books.target_tokens
     assert rest.expected_tokens + books.tokens == pytest.approx((rest.tokens + books.tokens) / 2)
 
 
@@ -63,10 +65,11 @@ def test_values_beyond_the_largest_are_pooled_and_not_lost(skewed):
 
 
 def test_the_topic_follows_the_most_frequent_long_word(corpus):
-    texts = ["Volcanoes erupting, volcanoes", "a a a volcanoes", "erupting, so it is", "so it is", None]
+    texts = ["Volcanoes erupting, volcanoes", "a a a volcanoes", "erupting, a b c", "a b c", None]
     rows = with_size_and_topic(corpus(texts), topics=1000).collect()
     assert [row.n_tokens for row in rows] == [3, 4, 4, 3, 0]
-    assert rows[0].topic == rows[1].topic != rows[2].topic and rows[3].topic is rows[4].topic is None
+    assert rows[0].topic == rows[1].topic != rows[2].topic
+    assert rows[3].topic is rows[4].topic is None
 
 
 def test_odd_rows(odd_corpus):

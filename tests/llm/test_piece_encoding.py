@@ -24,7 +24,7 @@ def library(path):
 @pytest.mark.parametrize("head_size", [0, 20, 100_000])
 def test_equals_the_library_wherever_the_head_ends(corpus, path, library, head_size):
     rng = random.Random(head_size)
-    parts = [" ", " ", " ", " " * 17, "▁", "the", "a", "ing", "\n", "\r", "\t", "é", "𝔘", "</s>", "1"]
+    parts = [*"   ▁\n\r\té𝔘1a", " " * 17, "the", "ing", "</s>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(1500)]
     result = encode_pieces(corpus(texts), path, add_bos=True, add_eos=False, head_size=head_size)
     expected = [(number, library.encode(text, add_bos=True)) for number, text in enumerate(texts)]
@@ -32,7 +32,8 @@ def test_equals_the_library_wherever_the_head_ends(corpus, path, library, head_s
 
 
 def test_each_distinct_word_has_one_row(spark, corpus, path):
-    texts = corpus(["to be or not to be"] * 50).repartition(3).select(bytes_of("text").alias("bytes"))
+    docs = corpus(["to be or not to be"] * 50).repartition(3)
+    texts = docs.select(bytes_of("text").alias("bytes"))
     table = chunk_table(texts, broadcast_vocabulary(spark, path))
     counts = [(bytes(row.chunk), row["count"]) for row in table.collect()]
     assert sorted(counts) == [(b"be", 100), (b"not", 50), (b"or", 50), (b"to", 100)]

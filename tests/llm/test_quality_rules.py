@@ -32,14 +32,16 @@ def test_each_line_fails_the_right_rule(corpus):
     }
     for row in clean_lines(corpus(list(lines))).collect():
         failed = [name for name, count in row.failed_lines.asDict().items() if count]
-        assert (failed, row.clean_text) == (([lines[row.text]], "") if lines[row.text] else ([], row.text))
+        rule = lines[row.text]
+        assert (failed, row.clean_text) == (([rule], "") if rule else ([], row.text))
 
 
 def test_a_document_is_rejected_only_for_losing_too_much(corpus):
     body, menu = f"{prose(0, 200)}"[:699] + ".", prose(1, 100)
-    texts = [f"{body}\n\n{menu[:300]}", f"{body}\n\n{menu[:301]}", "Too short.", "so it goes. " * 30]
+    texts = [f"{body}\n\n{menu[:300]}", f"{body}\n\n{menu[:301]}", "Short.", "so it goes. " * 30]
     rows = apply_quality_rules(corpus(texts)).collect()
-    assert [(row.base_failed, row.kept) for row in rows] == [(False, True), (False, False), *[(True, False)] * 2]
+    assert [row.base_failed for row in rows] == [False, False, True, True]
+    assert [row.kept for row in rows] == [True, False, False, False]
     assert (rows[0].clean_text, rows[0].lost_share) == (f"{body}\n", pytest.approx(0.3))
 
 

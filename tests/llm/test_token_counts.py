@@ -1,4 +1,3 @@
-import math
 import random
 from collections import Counter
 
@@ -37,7 +36,8 @@ def test_suffix_sums_equal_brute_force(table):
         return [length for length in lengths if length > limit]
 
     assert in_order(histogram.collect()) == in_order(
-        (n, count, len(longer(n)), sum(longer(n)), 300, sum(lengths), (300 - len(longer(n))) / 300, kept(n))
+        (n, count, len(longer(n)), sum(longer(n)), 300, sum(lengths))
+        + ((300 - len(longer(n))) / 300, kept(n))
         for n, count in Counter(lengths).items()
     )
     limits, shares = [0, 6, 7, 8, 2048, 4096, 10**12], [0, 7, 50, 99, 100]
@@ -45,7 +45,8 @@ def test_suffix_sums_equal_brute_force(table):
         (limit, len(longer(limit)), kept(limit), sum(lengths) - kept(limit)) for limit in limits
     )
     quantiles = length_quantiles(histogram, [share / 100 for share in shares]).collect()
-    assert [row.length for row in quantiles] == [lengths[max(math.ceil(3 * s) - 1, 0)] for s in shares]
+    expected = [lengths[max(3 * percent - 1, 0)] for percent in shares]
+    assert [row.length for row in quantiles] == expected
 
 
 def test_odd_rows(odd_corpus, corpus, length_of):
