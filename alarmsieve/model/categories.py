@@ -45,8 +45,11 @@ class CategoryMaps:
             {name: table for name, table in self.large.items() if name in features},
         )
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace the mapped columns by their codes; a category without one gets -1."""
+    def encode(self, rows: DataFrame, code_type: str = "int") -> DataFrame:
+        """Replace the mapped columns by their codes; a category without one gets -1.
+
+        The codes have ``code_type`` whatever the size of their map; one that does not fit fails.
+        """
         codes = {}
         for feature, known in self.small.items():
             entries = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
@@ -59,7 +62,8 @@ class CategoryMaps:
             rows = look_up(rows, table.toDF(text, code), text, "left")
             codes[feature] = F.col(code)
             helpers += [text, code]
-        filled = {feature: F.coalesce(code, F.lit(UNSEEN_CODE)) for feature, code in codes.items()}
+        unseen = F.lit(UNSEEN_CODE)
+        filled = {name: F.coalesce(code, unseen).cast(code_type) for name, code in codes.items()}
         return rows.withColumns(filled).drop(*helpers)
 
     def write(self, spark: SparkSession, folder: str) -> None:

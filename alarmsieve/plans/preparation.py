@@ -57,8 +57,8 @@ def encode_large_vocabulary(
     packages, columns = read_table(spark, data_dir, "packages"), ("purl", "ecosystem", "version")
     maps = encoding.fit_categories(packages, columns).maps
     maps.save(spark, output or scratch_folder(spark, "maps"))
-    codes = [F.col(name).cast("bigint").alias(f"{name}_code") for name in columns]
-    return maps.encode(packages).select(F.col("id").alias("package_id"), *codes)
+    codes = [F.col(name).alias(f"{name}_code") for name in columns]
+    return maps.encode(packages, "bigint").select(F.col("id").alias("package_id"), *codes)
 
 
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,3 +82,11 @@ def test_row_ids_are_unique_and_independent_of_row_order(spark):
     assert_same_rows(numbering.with_row_ids(rows.repartition(7), "row_id"), identified)
     heap = identified.where("a IS NULL").groupBy(F.shiftright("row_id", 43)).count()
     assert heap.agg(F.max("count")).first()[0] <= 23
+
+
+@pytest.mark.parametrize("size", [256, 257])
+def test_the_type_of_a_code_does_not_follow_the_size_of_its_map(spark, size):
+    rows = spark.range(size).selectExpr("string(id) AS tool", "0 AS label")
+    dataset = encoding.prepare_dataset(rows)
+    assert bool(dataset.categories.large) == (size > 256)
+    assert dataset.rows.dtypes == [("tool", "int"), ("label", "int")]
