@@ -19,13 +19,18 @@ from alarmsieve.functions.advisories import (
 )
 from alarmsieve.operators.findings import decided_verdicts, follow, keyed, open_findings
 from alarmsieve.operators.joins import look_up
-from alarmsieve.runtime import fits_broadcast, spread
+from alarmsieve.runtime import has_small_inputs, spread
 from alarmsieve.schemas import FEATURES, LABEL
 from alarmsieve.sources.tables import ScannerTables
 
+# The names under which scanner tables may bring the two rollups ready-made.
+SCORE_ROLLUP, LICENSE_ROLLUP = "cve_score_rollup", "first_license"
+
 
 def cve_score_rollup(tables: ScannerTables) -> DataFrame:
     """Condense the raters' opinions of each CVE to its top score, mean score and worst severity."""
+    if SCORE_ROLLUP in tables.given:
+        return tables[SCORE_ROLLUP]
     return (
         tables["cve_scores"]
         .groupBy("cve_id")
@@ -39,6 +44,8 @@ def cve_score_rollup(tables: ScannerTables) -> DataFrame:
 
 def first_license(tables: ScannerTables) -> DataFrame:
     """Give each package its smallest known license id, and count its links to known licenses."""
+    if LICENSE_ROLLUP in tables.given:
+        return tables[LICENSE_ROLLUP]
     return (
         follow(tables["package_license"], tables, "licenses")
         .groupBy("package_id")
@@ -78,7 +85,7 @@ def with_features(findings: DataFrame, tables: ScannerTables, as_of: date | None
     packages = keyed(tables, "packages").join(first_license(tables), "package_id", "left")
     cves = cve_features(tables, as_of, "affects_version", "affects_range")
     # Where no join shuffles, a small file of findings would otherwise stay in one task to the end.
-    rows = spread(findings) if fits_broadcast(tables["dependencies"]) else findings
+    rows = spread(findings) if has_small_inputs(tables["dependencies"]) else findings
     rows = follow(rows, tables, "dependencies", "scans")
     rows = look_up(rows, packages, "package_id", "inner")
     rows = look_up(rows, cves, "cve_id", "inner")

@@ -19,7 +19,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str, how: str) -> DataFrame:
     """Join rows to a lookup table that is no larger than the tables it was made from.
 
     Spark takes the size of a join to be the product of its sides, so it would shuffle all the rows
-    even for a small lookup. Here the lookup is broadcast if its inputs together are within the
-    session's broadcast threshold, and is otherwise joined by a shuffle.
+    even for a small lookup. Here the lookup is broadcast if its values are within the session's
+    broadcast threshold, and is otherwise joined by a shuffle.
     """
     return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else splittable(lookup), on, how)

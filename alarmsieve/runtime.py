@@ -9,8 +9,11 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
+
+from alarmsieve.functions.columns import named
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -29,9 +32,6 @@ SESSION_OPTIONS = {
 
 _BUSY_BYTES_PER_CORE = 32 << 20
 
-# Spark gives a stream or a database, whose size it does not know, one of several exabytes.
-_UNKNOWN_BYTES = 1 << 56
-
 
 def session_builder(name: str = "alarmsieve") -> SparkSession.Builder:
     """Start a session's set-up; master, memory and shuffle width are left to the cluster."""
@@ -86,20 +86,22 @@ def computed(rows: DataFrame, limit: int) -> DataFrame:
     return local_table(rows.sparkSession, collected, rows.schema).coalesce(1)
 
 
-def _input_sizes(rows: DataFrame) -> list[int]:
-    """Give Spark's size in bytes of each input of a plan; files count as they are on disk."""
+def _input_bytes(rows: DataFrame) -> int:
+    """Add up Spark's sizes of a plan's inputs.
+
+    Files count as they are on disk. A stream or a database, whose size is unknown, counts as huge.
+    """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return [int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size())]
+    return sum(int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
 
 
 def bytes_per_core(rows: DataFrame) -> float:
-    """Share a plan's inputs between the cluster's cores, leaving out those of unknown size.
+    """Share a plan's inputs between the cluster's cores.
 
     A plan that Spark knows to yield less than it reads, as after a limit, counts with that.
     """
-    known = sum(size for size in _input_sizes(rows) if size < _UNKNOWN_BYTES)
     yielded = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return min(known, yielded) / rows.sparkSession.sparkContext.defaultParallelism
+    return min(_input_bytes(rows), yielded) / rows.sparkSession.sparkContext.defaultParallelism
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -107,9 +109,23 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Tell whether a plan's inputs, as stored, are within the session's broadcast threshold."""
+    return _input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether a plan's inputs are known to be within the session's broadcast threshold."""
-    return sum(_input_sizes(rows)) <= broadcast_limit(rows.sparkSession)
+    """Tell whether the rows, as they lie in memory, are within the session's broadcast threshold.
+
+    A small file may hold long texts that compress well, so with small inputs the values are
+    measured.
+    """
+    if not has_small_inputs(rows):
+        return False
+    wide = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    lengths = [F.sum(F.octet_length(named(name).cast("string"))) for name in wide]
+    sizes = rows.coalesce(1).agg(F.count("*") * 8 * len(rows.columns), *lengths).first()
+    return sum(filter(None, sizes)) <= broadcast_limit(rows.sparkSession)
 
 
 def spread(rows: DataFrame) -> DataFrame:

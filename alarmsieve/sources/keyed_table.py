@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alarmsieve.runtime import checkpoint, fits_broadcast
+from alarmsieve.runtime import checkpoint, has_small_inputs
 from alarmsieve.sources.versions import Version, VersionedFolder
 
 CHANGE = "change"
@@ -96,7 +96,7 @@ class KeyedTable:
         self, new: DataFrame, stored: DataFrame, combine: Mapping[str, Combine]
     ) -> DataFrame:
         """Combine a batch with its stored rows; a small batch does not shuffle a large table."""
-        if not fits_broadcast(stored):
+        if not has_small_inputs(stored):
             new = checkpoint(new)
             stored = self._among(stored, new)
         matched = F.col(f"right.{_BATCH}").isNotNull()

@@ -27,6 +27,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at a path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a folder that was just written its final name, which must not be in use."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"cannot publish {draft} as {path}")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read a whole file; raise ``OSError`` if it is absent, damaged or too large."""
     system, location = _locate(spark, path)

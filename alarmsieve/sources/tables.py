@@ -1,6 +1,6 @@
 """Parquet tables, and the nine tables of a scanner database as one handle."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache, partial
 from typing import Self
 
@@ -40,8 +40,10 @@ def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
 class ScannerTables:
     """The scanner's tables by name. Each is opened on first use, so a job needs only its own."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, open_table: Callable[[str], DataFrame], given: Collection[str] = ()) -> None:
         self._open = cache(open_table)
+        self.given = frozenset(given)
+        """The names of the tables that were swapped or added."""
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
@@ -52,5 +54,9 @@ class ScannerTables:
         return self._open(name)
 
     def replace(self, **tables: DataFrame) -> Self:
-        """Swap some tables, for instance the verdicts for a stream of them."""
-        return type(self)(lambda name: tables[name] if name in tables else self[name])
+        """Swap or add some tables, for instance the verdicts for a batch of them."""
+
+        def open_table(name: str) -> DataFrame:
+            return tables[name] if name in tables else self[name]
+
+        return type(self)(open_table, self.given.union(tables))

@@ -1,15 +1,21 @@
 """Where a streaming job reads from, and where it keeps its table and its progress."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from alarmsieve.runtime import local_table
 from alarmsieve.schemas import TABLES, ddl
+from alarmsieve.sources import storage
 from alarmsieve.sources.keyed_table import CHANGE, Combine, KeyedTable
 from alarmsieve.sources.tables import read_parquet, table_path, write_table
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
@@ -39,7 +45,7 @@ class StreamJob:
 class StreamOutput:
     """A folder with a job's ``table`` and the ``progress`` from which it goes on after a stop.
 
-    All three ways to write bear a batch being run twice. Without an ``interval``, such as
+    All ways to write bear a batch being run twice. Without an ``interval``, such as
     ``"1 minute"``, the job handles what has arrived and ends.
     """
 
@@ -58,9 +64,29 @@ class StreamOutput:
         query = self._start(writer.partitionBy(*partition_by))
         return StreamJob(query, lambda: reader.parquet(self.table))
 
-    def replace(
-        self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> StreamJob:
+    def append_batches(self, rows: DataFrame, transform: Transform, schema: str) -> StreamJob:
+        """Append what ``transform`` makes of each batch, as the partition ``batch`` of the table.
+
+        A batch is written under a hidden name and appears in one step, so plain readers never see a
+        part of it. Like the stream's own progress, that takes a file system with atomic renames.
+        """
+
+        def store(batch: DataFrame, number: int) -> None:
+            spark, path = batch.sparkSession, f"{self.table}/batch={number}"
+            if not storage.exists(spark, path):
+                draft = f"{self.table}/_draft-{uuid.uuid4().hex}"
+                transform(batch).to(reader_schema).write.parquet(draft)
+                storage.publish(spark, draft, path)
+
+        def read() -> DataFrame:
+            if not storage.exists(rows.sparkSession, self.table):
+                return local_table(rows.sparkSession, [], reader_schema)
+            return rows.sparkSession.read.schema(reader_schema).parquet(self.table).drop("batch")
+
+        reader_schema = StructType.fromDDL(schema)
+        return StreamJob(self._start(rows.writeStream.foreachBatch(store)), read)
+
+    def replace(self, totals: DataFrame, finish: Transform = lambda rows: rows) -> StreamJob:
         """Store a small streaming aggregate whole after each batch, passed through ``finish``."""
 
         def store(rows: DataFrame, _batch: int) -> None:
@@ -70,9 +96,13 @@ class StreamOutput:
         return StreamJob(query, lambda: read_parquet(totals.sparkSession, self.table))
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], totals: Mapping[str, tuple[Column, Combine]]
+        self,
+        rows: DataFrame,
+        transform: Transform,
+        key: Sequence[str],
+        totals: Mapping[str, tuple[Column, Combine]],
     ) -> StreamJob:
-        """Aggregate each batch by key and combine it with the stored totals.
+        """Transform each batch, aggregate it by key and combine it with the stored totals.
 
         The keys live in the table only, so there may be any number and the stream has no state.
         """
@@ -80,7 +110,7 @@ class StreamOutput:
         combine = {name: function for name, (_, function) in totals.items()}
 
         def store(batch: DataFrame, number: int) -> None:
-            sums = batch.groupBy(*key).agg(*aggregates)
+            sums = transform(batch).groupBy(*key).agg(*aggregates)
             KeyedTable(batch.sparkSession, self.table, key).upsert(sums, str(number), combine)
 
         table = KeyedTable(rows.sparkSession, self.table, key)

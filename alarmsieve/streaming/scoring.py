@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from alarmsieve.jobs.score import OUTCOME, with_outcome
 from alarmsieve.model.bundle import Bundle
 from alarmsieve.operators import exports
+from alarmsieve.operators.batches import around_batch, with_stored_rollups
 from alarmsieve.operators.evaluation import CELLS
 from alarmsieve.operators.features import finding_features
 from alarmsieve.operators.scoring import PREDICTION, PROBABILITY, score
 from alarmsieve.runtime import local_table
-from alarmsieve.schemas import LABEL
+from alarmsieve.schemas import LABEL, ddl
 from alarmsieve.sources.tables import ScannerTables
 from alarmsieve.streaming.io import StreamJob, StreamOutput
 
@@ -30,8 +31,14 @@ def score_findings(
     as_of: date | None = None,
 ) -> StreamJob:
     """Append the scores of arriving findings; one without a full context gives no row."""
-    scored = score(finding_features(tables.replace(findings=findings), as_of), bundle)
-    return output.append(scored.select("finding_id", "cve_id", PROBABILITY, PREDICTION))
+    fixed = with_stored_rollups(tables)
+    columns = {"finding_id": "bigint", "cve_id": "bigint", PROBABILITY: "double", PREDICTION: "int"}
+
+    def scored(batch: DataFrame) -> DataFrame:
+        rows = finding_features(around_batch(fixed, "findings", batch), as_of)
+        return score(rows, bundle).select(*columns)
+
+    return output.append_batches(findings, scored, ddl(columns))
 
 
 def track_confusion_matrix(rows: DataFrame, bundle: Bundle, output: StreamOutput) -> StreamJob:

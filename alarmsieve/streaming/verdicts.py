@@ -9,8 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alarmsieve.operators.batches import around_batch, with_stored_rollups
 from alarmsieve.operators.features import training_rows
 from alarmsieve.operators.findings import confirmed_false_alarms
+from alarmsieve.schemas import EXPORT_TYPES, ddl
 from alarmsieve.sources.tables import ScannerTables
 from alarmsieve.streaming.io import StreamJob, StreamOutput
 
@@ -19,19 +21,27 @@ def grow_training_table(
     verdicts: DataFrame, tables: ScannerTables, output: StreamOutput, as_of: date | None = None
 ) -> StreamJob:
     """Append one labelled feature row for each decided verdict."""
-    return output.append(training_rows(tables.replace(fp_labels=verdicts), as_of))
+    fixed = with_stored_rollups(tables)
+
+    def labelled(batch: DataFrame) -> DataFrame:
+        return training_rows(around_batch(fixed, "fp_labels", batch), as_of)
+
+    return output.append_batches(verdicts, labelled, ddl(EXPORT_TYPES))
 
 
 def track_false_alarms(
     verdicts: DataFrame, tables: ScannerTables, output: StreamOutput
 ) -> StreamJob:
     """Upsert, per package address and CVE, how often and since when it was called a false alarm."""
-    alarms = confirmed_false_alarms(tables.replace(fp_labels=verdicts))
+
+    def traced(batch: DataFrame) -> DataFrame:
+        return confirmed_false_alarms(around_batch(tables, "fp_labels", batch))
+
     totals = {
         "n_verdicts": (F.count("*"), operator.add),
         "first_marked": (F.min("labeled_at").cast("date"), F.least),
     }
-    return output.upsert(alarms.select("purl", "cve_id", "labeled_at"), ("purl", "cve_id"), totals)
+    return output.upsert(verdicts.where("is_false_positive"), traced, ("purl", "cve_id"), totals)
 
 
 def track_class_counts(verdicts: DataFrame, output: StreamOutput) -> StreamJob:

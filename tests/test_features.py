@@ -1,5 +1,6 @@
 """Feature rules on hand-worked rows, and how the joins behave under skew."""
 
+import re
 from datetime import UTC, date, datetime
 from itertools import permutations
 
@@ -7,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from alarmsieve.functions.advisories import repeatable_mean, version_match
-from alarmsieve.operators import features, findings
+from alarmsieve.operators import batches, encoding, features, findings
 from alarmsieve.plans.inputs import AS_OF, scanner
 from alarmsieve.runtime import checkpoint, fits_broadcast
+from alarmsieve.sources.tables import write_and_read
 from tests.helpers import assert_same_rows, final_plan, tuples
 from tests.odd_tables import BIG
 
@@ -83,6 +85,27 @@ def test_a_lookup_is_broadcast_only_within_the_sessions_threshold(spark, small_d
     assert "Broadcast" not in final_plan(features.finding_features(tables, AS_OF))
 
 
+def test_long_texts_are_not_broadcast_however_well_they_compress(spark, small_dir, folder):
+    tables = scanner(spark, small_dir)
+    long_ranges = tables["cves"].withColumn("affects_range", F.repeat(F.lit("<1.2,"), 20_000))
+    tables = tables.replace(cves=write_and_read(long_ranges, folder))
+    assert fits_broadcast(features.cve_features(tables, AS_OF))
+    assert not fits_broadcast(features.cve_features(tables, AS_OF, "affects_range"))
+
+
+def test_ten_verdicts_shuffle_no_whole_table_and_redo_no_rollup(spark, medium_dir, configure):
+    tables = scanner(spark, medium_dir)
+    verdicts = checkpoint(tables["fp_labels"].dropna().limit(10))
+    expected = features.training_rows(tables.replace(fp_labels=verdicts), AS_OF).toArrow()
+    configure(LARGE_SCALE)
+    narrowed = batches.around_batch(batches.with_stored_rollups(tables), "fp_labels", verdicts)
+    result = features.training_rows(narrowed, AS_OF)
+    assert_same_rows(result, expected)
+    plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan)
+    assert shuffled and max(map(float, shuffled)) <= 10 and "Aggregate" not in plan
+
+
 @pytest.mark.parametrize(
     ("query", "name", "column"),
     [
@@ -108,3 +131,28 @@ def test_a_hot_key_is_split_over_tasks_and_loses_no_row(
     result = query(tables)
     assert f"SortMergeJoin(skew=true) [{column}" in final_plan(result)
     assert_same_rows(result, expected)
+
+
+def a_third_changed(rows, **values):
+    hot = F.xxhash64("id") % 3 == 0
+    changed = {name: F.when(hot, value).otherwise(F.col(name)) for name, value in values.items()}
+    return checkpoint(rows.withColumns(changed).repartition(8))
+
+
+def test_null_links_and_a_hot_pair_are_split_over_tasks(spark, medium_dir, configure):
+    tables = scanner(spark, medium_dir)
+    pair = findings.finding_context(tables).dropna().select("dependency_id", "cve_id").first()
+    configure(LARGE_SCALE)
+    broken = tables.replace(findings=a_third_changed(tables["findings"], dependency_id=None))
+    plan = final_plan(findings.dropped_findings(broken))
+    for link in ("dependency_id", "scan_id", "package_id"):
+        assert f"SortMergeJoin(skew=true) [{link}" in plan
+    repeated = tables.replace(findings=a_third_changed(tables["findings"], **pair.asDict()))
+    assert "SortMergeJoin(skew=true) [purl" in final_plan(findings.history_lookup(repeated))
+
+
+def test_the_unknown_category_of_a_large_vocabulary_is_split_over_tasks(spark, configure):
+    rows = a_third_changed(spark.range(60_000).selectExpr("id", "hex(id) AS word"), word=None)
+    maps = encoding.fit_categories(rows, ["word"]).maps
+    configure(LARGE_SCALE)
+    assert "SortMergeJoin(skew=true)" in final_plan(maps.encode(rows))

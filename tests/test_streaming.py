@@ -10,6 +10,7 @@ import pytest
 from alarmsieve.plans import (
     evaluation_sql,
     exports,
+    extraction,
     extraction_sql,
     scoring_sql,
     streams,
@@ -59,6 +60,20 @@ def test_nothing_is_lost_or_repeated(spark, odd_dir, tmp_path, query, name, sql)
     assert_same_rows(result, run_sql(odd_dir, sql))
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (streams.stream_false_alarm_history, extraction_sql.DATED_FALSE_ALARM_HISTORY),
+        (streams.stream_score_findings, scoring_sql.FINDING_SCORES),
+        (extraction.merge_new_verdicts, extraction_sql.MERGED_TRAINING_ROWS),
+    ],
+    ids=["history", "findings", "merge"],
+)
+def test_narrowing_large_tables_to_a_batch_changes_no_result(spark, odd_dir, configure, query, sql):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, sql))
+
+
 def test_arriving_exports_get_their_batch_scores(spark, medium_dir, tmp_path):
     scores = run_with_restarts(spark, streams.stream_score_files, medium_dir, "csv_files", tmp_path)
     assert_same_rows(scores, exports.score_csv_files(spark, medium_dir))
