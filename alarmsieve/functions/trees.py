@@ -1,4 +1,7 @@
-"""A forest as one Spark expression, which scores rows without leaving the JVM."""
+"""A forest as Spark expressions, which score rows without leaving the JVM."""
+
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,9 +9,15 @@ from pyspark.sql import functions as F
 from alarmsieve.functions.columns import quoted
 from alarmsieve.model.forest import Forest
 
+# The most trees, and about the most nodes, that go into one generated class.
+_GROUP_TREES, _GROUP_NODES = 128, 8192
+
+
+def margin_steps(forest: Forest, inputs: Sequence[str], total: str) -> Iterator[Column]:
+    """Add the trees to the column ``total``, one group of trees per step, as nested conditions.
 
-def margin_expression(forest: Forest) -> Column:
-    """Sum the trees as nested conditions over the feature columns: doubles, and never NaN."""
+    ``inputs`` names the columns that hold the forest's features: doubles, and never NaN.
+    """
 
     def number(value: float) -> str:
         return f"double('{value}')"
@@ -16,7 +25,7 @@ def margin_expression(forest: Forest) -> Column:
     def subtree(node: int) -> str:
         if forest.is_leaf[node]:
             return number(forest.value[node])
-        value = quoted(forest.features[forest.feature[node]])
+        value = quoted(inputs[forest.feature[node]])
         threshold = number(forest.threshold[node])
         left, right = subtree(forest.left[node]), subtree(forest.right[node])
         if forest.missing_left[node]:
@@ -26,5 +35,7 @@ def margin_expression(forest: Forest) -> Column:
     # Whole-stage code generation would put all trees into one method, too large for the JVM to
     # compile and about ten times slower. A higher-order function, which here adds 0, makes Spark
     # generate this one projection as many small methods instead.
-    zero = f"aggregate(array({quoted(forest.features[0])}), 0D, (total, value) -> total)"
-    return F.expr(" + ".join([zero, *map(subtree, forest.roots)]))
+    zero = f"aggregate(array({quoted(inputs[0])}), 0D, (sum, value) -> sum)"
+    trees = enumerate(forest.roots)
+    for _, group in groupby(trees, lambda tree: (tree[0] // _GROUP_TREES, tree[1] // _GROUP_NODES)):
+        yield F.expr(" + ".join([zero, quoted(total), *(subtree(root) for _, root in group)]))

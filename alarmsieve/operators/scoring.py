@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from alarmsieve.functions.columns import computed_once, named, number
 from alarmsieve.functions.metrics import decide, logistic
-from alarmsieve.functions.trees import margin_expression
+from alarmsieve.functions.trees import margin_steps
 from alarmsieve.model.bundle import Bundle
 from alarmsieve.model.forest import Forest, feature_matrix
 from alarmsieve.runtime import bytes_per_core
@@ -17,10 +17,11 @@ MARGIN, PROBABILITY, PREDICTION = "margin", "probability", "prediction"
 # The threshold of a model for which none has been chosen.
 EVEN_ODDS = 0.5
 
-# Outside these sizes, generating code for the trees in every task costs more than it saves.
-_MIN_COMPILED_BYTES_PER_CORE = 2 << 20
-_MAX_COMPILED_NODES = 10_000
-_MAX_COMPILED_TREES = 200
+# Generating code for the trees in every task pays from this much input per so many nodes.
+_MIN_COMPILED_BYTES_PER_CORE, _PER_NODES = 2 << 20, 10_000
+
+# A compiled forest is part of the plan, which every task receives.
+_MAX_COMPILED_NODES = 1 << 17
 
 
 def model_inputs(rows: DataFrame, bundle: Bundle) -> DataFrame:
@@ -40,25 +41,28 @@ def with_margin(encoded: DataFrame, forest: Forest, compiled: bool | None = None
 
     Trees that are compiled to a Spark expression score about twice as many rows per second as
     trees that walk Arrow batches, but take seconds to compile. So unless ``compiled`` says
-    otherwise, they are compiled for large inputs. Both ways give the same numbers.
+    otherwise, they are compiled for large inputs. Both ways give the same columns and numbers.
     """
     if compiled is None:
-        compact = len(forest.nodes) <= _MAX_COMPILED_NODES and len(forest) <= _MAX_COMPILED_TREES
-        compiled = compact and bytes_per_core(encoded) > _MIN_COMPILED_BYTES_PER_CORE
-    if compiled:
-        doubles = encoded.withColumns(dict(zip(forest.features, feature_values(forest))))
-        rows = doubles.withColumn("_sum", margin_expression(forest))
-    else:
-        rows = encoded.withColumn("_sum", _margin_over_arrow(forest))
-    return rows.drop(MARGIN).select("*", computed_once(margin=F.col("_sum"))).drop("_sum")
-
-
-def _margin_over_arrow(forest: Forest) -> Column:
+        nodes = len(forest.nodes)
+        worthwhile = _MIN_COMPILED_BYTES_PER_CORE * max(nodes / _PER_NODES, 1)
+        compiled = nodes <= _MAX_COMPILED_NODES and bytes_per_core(encoded) > worthwhile
+    inputs = {f"_input_{place}": value for place, value in enumerate(feature_values(forest))}
+    rows = encoded.withColumns(inputs).withColumn(MARGIN, F.lit(0.0))
+    names = list(inputs)
+    steps = margin_steps(forest, names, MARGIN) if compiled else [_margin_over_arrow(forest, names)]
+    for step in steps:
+        summed = rows.withColumn("_sum", step).drop(MARGIN)
+        rows = summed.select("*", computed_once(margin=F.col("_sum"))).drop("_sum")
+    return rows.drop(*names)
+
+
+def _margin_over_arrow(forest: Forest, inputs: list[str]) -> Column:
     @F.arrow_udf("double")
     def margins(*columns: pa.Array) -> pa.Array:
         return pa.array(forest.margins(feature_matrix(columns)))
 
-    return margins(*feature_values(forest))
+    return margins(*inputs)
 
 
 def with_scores(encoded: DataFrame, forest: Forest, threshold: float) -> DataFrame:

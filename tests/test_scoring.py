@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from alarmsieve.jobs.score import score_rows
 from alarmsieve.operators import scoring
 from alarmsieve.plans.inputs import training_data
+from alarmsieve.streaming.io import StreamOutput
 from tests import brute_force
 from tests.brute_force import forest_of, leaf, random_forest
 from tests.helpers import assert_same_rows, final_plan
@@ -39,6 +40,25 @@ def test_a_large_input_gets_the_same_scores_in_the_jvm(spark, odd_dir, bundle, m
     assert compiled.collect() == over_arrow.collect()
 
 
+@pytest.mark.parametrize("compiled", [False, True])
+def test_the_features_keep_their_types_and_all_their_bits(table, compiled):
+    rows = table("x bigint", [(2**53 + 1,)])
+    scored = scoring.with_margin(rows, forest_of([SPLIT, *LEAVES], ["x"]), compiled)
+    assert scored.dtypes == [("x", "bigint"), ("margin", "double")]
+    assert tuple(scored.first()) == (2**53 + 1, 1.0)
+
+
+def test_a_stream_is_scored_in_the_jvm_even_by_five_hundred_trees(spark, table, tmp_path):
+    forest = random_forest(np.random.default_rng(2), ["x"], n_trees=500, depth=2)
+    rows = table("x double", [(None,), (0.5,), (2.5,)])
+    rows.write.parquet(f"{tmp_path}/rows")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/rows")
+    job = StreamOutput(f"{tmp_path}/scores").append(scoring.with_margin(stream, forest))
+    assert_same_rows(job.result(), scoring.with_margin(rows, forest, compiled=False))
+    plan = job.query._jsq.explainInternal(False)
+    assert "Generate" in plan and "Python" not in plan
+
+
 def test_scoring_keeps_the_raw_columns_and_needs_no_shuffle(spark, odd_dir, bundle):
     rows = training_data(spark, odd_dir)
     scored = scoring.score(rows, bundle)
