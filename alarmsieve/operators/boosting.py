@@ -3,13 +3,20 @@
 MLlib has no missing values, so they are replaced by a number below all others. A feature that has
 any is offered a second time with them above all others. The trees thus learn, split by split, on
 which side missing values belong, and the export turns that choice into ``missing_left``.
+
+MLlib can only demand a gain per row of a split. The least total gain, ``gamma``, is therefore
+enforced by pruning the exported trees, and all losses and scores are those of the pruned trees.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -17,7 +24,8 @@ from pyspark.sql import functions as F
 
 from alarmsieve.functions.columns import finite_number, number
 from alarmsieve.model.forest import MAX_NODES, Forest
-from alarmsieve.operators.scoring import PROBABILITY
+from alarmsieve.operators.evaluation import staged_log_loss
+from alarmsieve.operators.scoring import EVEN_ODDS, PROBABILITY, with_scores
 from alarmsieve.runtime import checkpoint, scratch_folder
 from alarmsieve.schemas import LABEL, ROW_ID
 from alarmsieve.settings import DEFAULT_SEED, FixedFit, require
@@ -31,10 +39,12 @@ _MLLIB_SCALE = 2
 # The curvature of the log-loss at even odds, which is the weight of one row in ``TreeParams``.
 _ROW_WEIGHT = 0.25
 
-# Every tree level is a Spark job, so tasks are made large enough to be worth their overhead.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 40_000, 2_000_000
+# Every tree level is a Spark job, so tasks are made large enough to be worth their overhead: their
+# number and their size both grow with the square root of the rows, up to a largest size.
+_UNIT_TASK_ROWS, _MAX_TASK_ROWS = 8_000, 2_000_000
 _MIN_TASKS = 2
 
+_SPLIT_FIELDS = ("feature", "threshold", "left_child", "right_child", "missing_left")
 _VECTOR = "_vector"
 
 
@@ -66,7 +76,8 @@ class TrainingSet:
     ) -> Self:
         """Pack numeric rows with labels 0 and 1, and checkpoint them in the order of their key.
 
-        The fixed order makes a fit repeatable however the input was stored. With ``missing_as``,
+        MLlib samples partition by partition. So the layout follows from the rows alone, and a seed
+        gives the same trees on any cluster, however the input was stored. With ``missing_as``,
         missing values are that number, now and when the model scores; then a known ``n_rows``
         saves a pass over the rows.
         """
@@ -78,8 +89,8 @@ class TrainingSet:
         elif n_rows is None:
             n_rows = encoded.count()
         require(n_rows > 0, "there are no rows to train on")
-        cores = encoded.sparkSession.sparkContext.defaultParallelism
-        tasks = max(_MIN_TASKS, min(cores, n_rows // _MIN_TASK_ROWS), n_rows // _MAX_TASK_ROWS)
+        balanced = math.ceil(math.sqrt(n_rows / _UNIT_TASK_ROWS))
+        tasks = max(_MIN_TASKS, balanced, n_rows // _MAX_TASK_ROWS)
         packed = encoded.select(*key, LABEL, _pack(slots))
         ordered = packed.repartition(tasks, *key).sortWithinPartitions(*key)
         return cls(checkpoint(ordered), n_rows, tuple(slots), tuple(key))
@@ -97,6 +108,19 @@ class TrainingSet:
         """Pack other rows, such as held-out ones, for a model that was fitted on this set."""
         return encoded.select(ROW_ID, LABEL, _pack(self.slots))
 
+    def unpack(self, packed: DataFrame) -> DataFrame:
+        """Turn the vector of packed rows back into feature columns, with null for missing."""
+        values = vector_to_array(F.col(_VECTOR))
+        slots = enumerate(self.slots[: len(self.features)])
+        columns = {name: F.nullif(values[at], F.lit(stand_in)) for at, (name, stand_in) in slots}
+        return packed.withColumns(columns).drop(_VECTOR)
+
+
+def content_hash(packed: DataFrame) -> int:
+    """Hash the keys, labels and features of packed rows, in whatever order they lie."""
+    rows = packed.withColumn(_VECTOR, vector_to_array(F.col(_VECTOR)))
+    return rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]
+
 
 def _pack(slots: Sequence[Slot]) -> Column:
     return array_to_vector(F.array(*(finite_number(*slot) for slot in slots))).alias(_VECTOR)
@@ -108,19 +132,35 @@ class BoostedTrees:
 
     model: GBTClassificationModel
     data: TrainingSet
+    gamma: float
 
     def losses(self, packed: DataFrame) -> list[float]:
         """Give the rows' mean log-loss after each boosting round, in one pass."""
-        return [loss / _MLLIB_SCALE for loss in self.model.evaluateEachIteration(packed)]
+        if not self._is_pruned:
+            return [loss / _MLLIB_SCALE for loss in self.model.evaluateEachIteration(packed)]
+        by_round = staged_log_loss(self.data.unpack(packed), self.to_forest()).collect()
+        return [row.log_loss for row in sorted(by_round)]
 
     def with_probability(self, packed: DataFrame) -> DataFrame:
         """Replace the packed features by the ``probability`` of label 1."""
         kept = [name for name in packed.columns if name != _VECTOR]
+        if self._is_pruned:
+            scored = with_scores(self.data.unpack(packed), self.to_forest(), EVEN_ODDS)
+            return scored.select(*kept, PROBABILITY)
         probability = vector_to_array(F.col(PROBABILITY))[1].alias(PROBABILITY)
         return self.model.transform(packed).select(*kept, probability)
 
     def to_forest(self) -> Forest:
         """Export the trees, with leaves in log-odds and a node's training rows as its cover."""
+        return Forest(self.nodes, self.data.features)
+
+    @property
+    def _is_pruned(self) -> bool:
+        return self.gamma > 0 and len(self.nodes) < self.model.totalNumNodes
+
+    @cached_property
+    def nodes(self) -> pa.Table:
+        """List the nodes that pruning leaves, each split with its total ``gain``."""
         require(self.model.totalNumNodes <= MAX_NODES, f"the model has over {MAX_NODES:,} nodes")
         spark, slots = self.data.rows.sparkSession, self.data.slots
         folder = scratch_folder(spark, "trees")
@@ -144,10 +184,26 @@ class BoostedTrees:
             of_split(F.col("leftChild")).alias("left_child"),
             of_split(F.col("rightChild")).alias("right_child"),
             of_split(missing_left).alias("missing_left"),
-            F.when(F.col("leftChild") < 0, scale * F.col("prediction")).alias("value"),
+            (scale * F.col("prediction")).alias("value"),
             F.get("impurityStats", 0).alias("cover"),
+            of_split(F.col("gain") * F.get("impurityStats", 0) * _ROW_WEIGHT).alias("gain"),
         )
-        return Forest(nodes.toArrow(), self.data.features)
+        return _pruned(nodes.toArrow(), self.gamma)
+
+
+def _pruned(nodes: pa.Table, gamma: float) -> pa.Table:
+    """From the bottom up, make a leaf of each split over two leaves that gains under ``gamma``."""
+    nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
+    roots = np.arange(len(nodes)) - nodes["node"].to_numpy()
+    left, right = (roots + nodes[f"{side}_child"].fill_null(0) for side in ("left", "right"))
+    is_leaf, weak = nodes["gain"].is_null().to_numpy().copy(), nodes["gain"].to_numpy() < gamma
+    stays = np.ones(len(nodes), bool)
+    while (cut := weak & ~is_leaf & is_leaf[left] & is_leaf[right]).any():
+        is_leaf |= cut
+        stays[left[cut]] = stays[right[cut]] = False
+    columns = dict(zip(nodes.column_names, nodes.columns))
+    columns |= {name: pc.if_else(is_leaf, None, nodes[name]) for name in (*_SPLIT_FIELDS, "gain")}
+    return pa.table(columns | {"value": pc.if_else(is_leaf, nodes["value"], None)}).filter(stays)
 
 
 def fit_trees(data: TrainingSet, fit: FixedFit, seed: int = DEFAULT_SEED) -> BoostedTrees:
@@ -164,8 +220,8 @@ def fit_trees(data: TrainingSet, fit: FixedFit, seed: int = DEFAULT_SEED) -> Boo
         maxDepth=params.max_depth,
         subsamplingRate=params.subsample,
         featureSubsetStrategy=f"{params.colsample_bytree:.6f}",
-        # MLlib measures a split's gain per row, and a leaf's weight in rows.
+        # A gain per row below this cannot add up to gamma in any node.
         minInfoGain=params.gamma / (_ROW_WEIGHT * data.n_rows),
         minInstancesPerNode=max(1, math.ceil(params.min_child_weight / _ROW_WEIGHT)),
     )
-    return BoostedTrees(classifier.fit(data.rows), data)
+    return BoostedTrees(classifier.fit(data.rows), data, params.gamma)

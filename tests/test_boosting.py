@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from alarmsieve.model.bundle import Bundle
 from alarmsieve.operators.boosting import TrainingSet, fit_trees
 from alarmsieve.operators.scoring import with_scores
 from alarmsieve.plans import preparation, training
+from alarmsieve.plans.inputs import encoded_training_data
 from alarmsieve.settings import FixedFit, TreeParams
 from tests import brute_force
 from tests.helpers import assert_same_rows, log_loss, prior_loss
@@ -26,10 +28,10 @@ def rows(spark):
     )
 
 
-@pytest.mark.parametrize("missing_as", [None, -1])
-def test_the_exported_forest_scores_as_the_model_does(rows, missing_as):
+@pytest.mark.parametrize(("missing_as", "gamma"), [(None, 0.0), (-1, 0.0), (None, 5.0)])
+def test_the_exported_forest_scores_as_the_model_does(rows, missing_as, gamma):
     data = TrainingSet.of(rows, FEATURES, missing_as=missing_as)
-    trees = fit_trees(data, FixedFit(3, TreeParams(max_depth=3, subsample=0.8)))
+    trees = fit_trees(data, FixedFit(3, TreeParams(max_depth=3, subsample=0.8, gamma=gamma)))
     assert_same_rows(
         with_scores(rows, trees.to_forest(), 0.5).select("row_id", "label", "probability"),
         scores := trees.with_probability(data.rows),
@@ -54,6 +56,33 @@ def test_a_fit_does_not_depend_on_how_the_rows_were_stored(rows):
     assert_same_rows(first, second)
 
 
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    many = spark.range(130_000).selectExpr(
+        "id AS row_id", "id % 97 AS x", "id % 89 AS y", "int(hash(id) % 97 > id % 97) AS label"
+    )
+
+    def trees_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fit = FixedFit(1, TreeParams(max_depth=2, subsample=0.5))
+        return fit_trees(TrainingSet.of(many, FEATURES), fit).to_forest().nodes
+
+    assert_same_rows(trees_on(2), trees_on(64))
+
+
+def test_no_bottom_split_gains_less_than_gamma(spark, medium_dir):
+    dataset = encoded_training_data(spark, medium_dir)
+    data = TrainingSet.of(dataset.rows, dataset.features)
+    trees = fit_trees(data, FixedFit(1, TreeParams(max_depth=8, gamma=5.0)))
+    forest = trees.to_forest()
+    bottom = ~forest.is_leaf & forest.is_leaf[forest.left] & forest.is_leaf[forest.right]
+    left, right = forest.left[bottom], forest.right[bottom]
+    # The fall in squared error, at a quarter per row; leaves hold twice the fitted values.
+    rows = forest.cover[left] * forest.cover[right] / forest.cover[bottom]
+    gains = rows * ((forest.value[left] - forest.value[right]) / 2) ** 2 / 4
+    assert gains.min() >= 5 and forest.depths[0] > 3
+    assert len(forest.nodes) < trees.model.totalNumNodes / 2
+
+
 @pytest.mark.parametrize("params", [TreeParams(gamma=1000.0), TreeParams(min_child_weight=100)])
 def test_the_least_gain_and_the_least_weight_can_each_forbid_all_splits(rows, params):
     assert fit_trees(TrainingSet.of(rows, FEATURES), FixedFit(1, params)).model.totalNumNodes == 1
