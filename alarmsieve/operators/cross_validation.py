@@ -1,23 +1,27 @@
 """Cross-validate boosted trees. The folds are fitted side by side, each as distributed jobs."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
+from operator import itemgetter
 from statistics import fmean, pstdev
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from alarmsieve.operators.boosting import TrainingSet, fit_trees
+from alarmsieve.operators.boosting import TrainingSet, content_hash, fit_trees
 from alarmsieve.operators.oversampling import MISSING_AS, SYNTHETIC, Oversampled, oversample
 from alarmsieve.operators.splitting import FOLD, assign_folds, fold_sizes
 from alarmsieve.runtime import local_table, run_concurrently
 from alarmsieve.schemas import LABEL, ROW_ID
 from alarmsieve.settings import DEFAULT_SEED, FixedFit, Search, TreeParams, require
 
-# The fewest boosting rounds that are fitted before the held-out curve is first looked at.
-_FIRST_HORIZON = 32
+# Boosting tends to stall before the learning rates of its rounds add up to this.
+USUAL_REACH = 10.0
+_HORIZON_GROWTH = 4
 
 
 class Fold(NamedTuple):
@@ -39,6 +43,36 @@ class EarlyStop(NamedTuple):
     loss: float
 
 
+class History(NamedTuple):
+    """Log-losses by boosting round and then by fold, on the fitted and on the held-out rows."""
+
+    train: list[list[float]]
+    test: list[list[float]]
+
+    def first(self, rounds: int) -> "History":
+        """Keep the first boosting rounds."""
+        return History(self.train[:rounds], self.test[:rounds])
+
+    def records(self) -> list[dict]:
+        """Give each boosting round its losses, with their mean and spread over the folds."""
+        return [
+            {"round": number, "train_losses": train, "test_losses": test}
+            | {"train_mean": fmean(train), "train_std": pstdev(train)}
+            | {"test_mean": fmean(test), "test_std": pstdev(test)}
+            for number, (train, test) in enumerate(zip(*self), start=1)
+        ]
+
+
+def history_table(spark: SparkSession, records: Sequence[dict], *constants: Column) -> DataFrame:
+    """Turn the records of a history into a table, with constant columns after ``round``."""
+    schema = StructType.fromDDL(
+        "round int, train_losses array<double>, test_losses array<double>, "
+        "train_mean double, train_std double, test_mean double, test_std double"
+    )
+    rows = local_table(spark, map(itemgetter(*schema.names), records), schema)
+    return rows.select("round", *constants, *schema.names[1:])
+
+
 def balanced_set(oversampled: Oversampled, features: Sequence[str]) -> TrainingSet:
     """Pack oversampled rows; the model will treat missing values as oversampling did."""
     return TrainingSet.of(
@@ -92,6 +126,11 @@ def row_count(folds: Sequence[Fold]) -> int:
     return sum(fold.held_out_rows for fold in folds)
 
 
+def rows_hash(folds: Sequence[Fold]) -> int:
+    """Hash the rows that were dealt into the folds."""
+    return content_hash(reduce(DataFrame.union, (fold.held_out for fold in folds)))
+
+
 def session_of(folds: Sequence[Fold]) -> SparkSession:
     """Return the session that the folds belong to."""
     return folds[0].held_out.sparkSession
@@ -106,25 +145,21 @@ def out_of_fold_scores(folds: Sequence[Fold], fit: FixedFit, seed: int = DEFAULT
     return reduce(DataFrame.union, run_concurrently(session_of(folds), score_fold, folds))
 
 
-def loss_curves(folds: Sequence[Fold], fit: FixedFit, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Give per boosting round each fold's train and held-out log-loss, with mean and spread."""
+def cross_validate(folds: Sequence[Fold], fit: FixedFit, seed: int = DEFAULT_SEED) -> History:
+    """Fit every fold, and follow its train and held-out log-loss."""
 
     def measure(fold: Fold) -> tuple[list[float], list[float]]:
         trees = fit_trees(fold.train, fit, seed)
         return trees.losses(fold.train.rows), trees.losses(fold.held_out)
 
-    train_curves, test_curves = zip(*run_concurrently(session_of(folds), measure, folds))
-    by_round = zip(zip(*train_curves), zip(*test_curves))
-    rows = [
-        (number, row_count(folds), train, test)
-        + (fmean(train), pstdev(train), fmean(test), pstdev(test))
-        for number, (train, test) in enumerate(by_round, start=1)
-    ]
-    schema = (
-        "round int, n_rows bigint, train_losses array<double>, test_losses array<double>, "
-        "train_mean double, train_std double, test_mean double, test_std double"
-    )
-    return local_table(session_of(folds), rows, schema)
+    both_sides = zip(*run_concurrently(session_of(folds), measure, folds))
+    return History(*(list(map(list, zip(*curves))) for curves in both_sides))
+
+
+def loss_curves(folds: Sequence[Fold], fit: FixedFit, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Give per boosting round each fold's train and held-out log-loss, with mean and spread."""
+    n_rows = F.lit(row_count(folds)).cast("bigint").alias("n_rows")
+    return history_table(session_of(folds), cross_validate(folds, fit, seed).records(), n_rows)
 
 
 def fold_report(folds: Sequence[Fold], fit: FixedFit, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -157,24 +192,25 @@ def stop_early(curve: Sequence[float], patience: int) -> EarlyStop:
 
 
 def boost_until_stalled(
-    folds: Sequence[Fold], params: TreeParams, search: Search, seed: int = DEFAULT_SEED
-) -> EarlyStop:
+    folds: Sequence[Fold],
+    params: TreeParams,
+    search: Search,
+    seed: int = DEFAULT_SEED,
+    reach: float = USUAL_REACH,
+) -> tuple[EarlyStop, History]:
     """Boost all folds until their mean held-out loss stops improving; none stops on its own.
 
-    MLlib cannot continue a fit. So the folds are fitted to a horizon, which doubles while the curve
-    is still improving; a longer fit repeats the same first trees.
+    MLlib cannot continue a fit. So the folds are fitted to a horizon: the round by which the
+    learning rates add up to ``reach``, plus the patience. If the curve is still improving there, a
+    much longer fit repeats the same first trees. The horizon changes the cost and never the result,
+    and all fits together stay below five thirds of ``max_rounds``.
     """
-    horizon = min(search.max_rounds, max(_FIRST_HORIZON, 4 * search.patience))
+    horizon = math.ceil(reach / params.learning_rate) + search.patience
     while True:
-        curve = _mean_held_out_curve(folds, FixedFit(horizon, params), seed)
-        result = stop_early(curve, search.patience)
+        if 2 * horizon >= search.max_rounds:
+            horizon = search.max_rounds
+        history = cross_validate(folds, FixedFit(horizon, params), seed)
+        result = stop_early(list(map(fmean, history.test)), search.patience)
         if result.stopped or horizon == search.max_rounds:
-            return result
-        horizon = min(search.max_rounds, 2 * horizon)
-
-
-def _mean_held_out_curve(folds: Sequence[Fold], fit: FixedFit, seed: int) -> list[float]:
-    def measure(fold: Fold) -> list[float]:
-        return fit_trees(fold.train, fit, seed).losses(fold.held_out)
-
-    return [fmean(losses) for losses in zip(*run_concurrently(session_of(folds), measure, folds))]
+            return result, history.first(len(result.curve))
+        horizon *= _HORIZON_GROWTH

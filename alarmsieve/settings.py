@@ -63,15 +63,21 @@ class Search:
     """Trials drawn at random before later ones are steered toward low losses."""
     parallel_trials: int = 4
     """Trials that run at the same time, each with all its folds."""
+    stall_trials: int = 0
+    """The search stops after this many steered trials in a row without a gain; with 0, never."""
+    min_gain: float = 0.01
+    """The share by which the best loss must fall to count as a gain."""
 
     def __post_init__(self) -> None:
         for name in ("trials", "max_rounds", "patience", "random_trials", "parallel_trials"):
             require(getattr(self, name) >= 1, f"{name} must be at least 1")
         require(self.folds >= 2, "folds must be at least 2")
+        require(self.stall_trials >= 0, "stall_trials must not be negative")
+        require(0 <= self.min_gain < 1, "min_gain must be from 0 to below 1")
 
     @property
     def first_steered_trial(self) -> int:
-        """Number the first trial that is not random; the first wave has nothing to learn from."""
+        """Number the first trial that is not random; the first to run have nothing to go by."""
         return max(self.random_trials, self.parallel_trials)
 
 

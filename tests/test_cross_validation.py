@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from alarmsieve.jobs.tune import folds_of
 from alarmsieve.operators import cross_validation
 from alarmsieve.operators.boosting import TrainingSet
 from alarmsieve.operators.splitting import assign_folds
 from alarmsieve.plans import preparation, tuning
-from alarmsieve.plans.inputs import encoded_training_data
+from alarmsieve.plans.inputs import encoded_training_data, training_data
 from alarmsieve.settings import FixedFit, Search, TreeParams
 from tests.helpers import area_under_roc, assert_same_rows, log_loss, prior_loss
 
@@ -74,9 +75,26 @@ def test_patience_runs_out_without_a_strict_improvement(curve, expected):
     assert (len(kept), *rest) == expected
 
 
-def test_a_growing_horizon_gives_the_curve_of_one_long_fit(spark, small_dir, monkeypatch):
+def test_a_growing_horizon_gives_the_curve_of_one_long_fit(spark, small_dir):
+    folds = folds_of(training_data(spark, small_dir), 2)
     settings = TreeParams(max_depth=1, subsample=0.7), Search(folds=2, max_rounds=6, patience=1)
-    at_once = tuning.early_stopping_rounds(spark, small_dir, *settings).first()
-    monkeypatch.setattr(cross_validation, "_FIRST_HORIZON", 1)
-    assert len(at_once.curve) > 4
-    assert tuning.early_stopping_rounds(spark, small_dir, *settings).first() == at_once
+    at_once = cross_validation.boost_until_stalled(folds, *settings)
+    assert len(at_once[0].curve) > 4
+    assert cross_validation.boost_until_stalled(folds, *settings, reach=0.1) == at_once
+
+
+@pytest.mark.parametrize(
+    ("learning_rate", "best_round", "fitted"),
+    [(0.3, 25, [54]), (0.02, 1000, [1000]), (0.1, 300, [120, 480]), (0.3, 1000, [54, 216, 1000])],
+)
+def test_few_rounds_are_fitted_twice(monkeypatch, learning_rate, best_round, fitted):
+    horizons = []
+
+    def cross_validate(_folds, fit, _seed):
+        horizons.append(fit.rounds)
+        losses = [[abs(number - best_round)] for number in range(1, fit.rounds + 1)]
+        return cross_validation.History(losses, losses)
+
+    monkeypatch.setattr(cross_validation, "cross_validate", cross_validate)
+    outcome, _ = cross_validation.boost_until_stalled([], TreeParams(learning_rate), Search())
+    assert (horizons, outcome.rounds) == (fitted, best_round)

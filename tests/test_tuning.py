@@ -3,12 +3,13 @@
 from dataclasses import asdict, replace
 from pathlib import Path
 from statistics import fmean
+from threading import Event
 
 import pytest
 
 from alarmsieve.operators import tuning
 from alarmsieve.operators.boosting import TrainingSet
-from alarmsieve.operators.cross_validation import make_folds, stop_early
+from alarmsieve.operators.cross_validation import History, make_folds, stop_early
 from alarmsieve.operators.search_space import BOUNDS, random_params, steered_params
 from alarmsieve.plans import tuning as plans
 from alarmsieve.settings import Search, TrainingSettings, TreeParams
@@ -33,9 +34,9 @@ def fitted(monkeypatch):
     """Score trials by ``bowl`` in place of boosting, and list the parameters that were tried."""
     tried = []
 
-    def boost(_folds, params, search, _seed):
+    def boost(_folds, params, search, _seed, _reach):
         tried.append(params)
-        return stop_early([bowl(params)], search.patience)
+        return stop_early([bowl(params)], search.patience), History([], [])
 
     monkeypatch.setattr(tuning, "boost_until_stalled", boost)
     return tried
@@ -93,6 +94,40 @@ def test_trials_of_other_settings_are_not_mixed_in(folds, folder):
         tuning.tune(folds, Search(trials=2), seed=7, folder=folder)
 
 
+@pytest.mark.usefixtures("fitted")
+def test_trials_of_other_labels_are_not_mixed_in(spark, folds, folder):
+    tuning.tune(folds, Search(trials=1), folder=folder)
+    relabelled = spark.range(20).selectExpr("id AS row_id", "int(id < 10) AS label", "id AS x")
+    with pytest.raises(ValueError, match="other rows or settings"):
+        other_folds = make_folds(TrainingSet.of(relabelled, ["x"]), 2)
+        tuning.tune(other_folds, Search(trials=1), folder=folder)
+
+
+def test_a_search_stops_when_it_stalls_and_stays_stopped(folds, fitted, folder):
+    search = Search(random_trials=5, stall_trials=6)
+    trials = tuning.tune(folds, search, folder=folder)
+    decisive = len(trials) - search.parallel_trials + 1
+    losses = [trial.loss for trial in trials[:decisive]]
+    assert decisive >= 11 and min(losses[-6:]) >= 0.99 * min(losses[:-6])
+    assert not tuning.has_stalled(trials[: decisive - 1], search)
+    assert tuning.stop_reason(len(trials), search) == "stalled"
+    assert tuning.tune(folds, search, folder=folder) == trials and len(fitted) == len(trials)
+
+
+@pytest.mark.usefixtures("fitted")
+def test_a_slow_trial_does_not_hold_up_the_next_ones(folds, monkeypatch):
+    boost, later_trial_ran = tuning.boost_until_stalled, Event()
+
+    def slow_fourth(folds, params, *rest):
+        if params == random_params(42, 6):
+            later_trial_ran.set()
+        assert params != random_params(42, 3) or later_trial_ran.wait(60)
+        return boost(folds, params, *rest)
+
+    monkeypatch.setattr(tuning, "boost_until_stalled", slow_fourth)
+    assert len(tuning.tune(folds, Search(trials=8, parallel_trials=4))) == 8
+
+
 def test_the_earliest_of_equal_losses_wins():
     curves = [[0.5, 0.4], [0.3, 0.32], [0.6, 0.3]]
     trials = [tuning.Trial(n, 1, TreeParams(), curve, 2, {}) for n, curve in enumerate(curves)]
@@ -111,4 +146,11 @@ def test_later_trials_of_an_adaptive_search_are_steered(spark, small_dir):
     search = replace(TINY_SEARCH, max_rounds=1, random_trials=1, parallel_trials=1)
     first, second = plans.adaptive_tuning(spark, small_dir, search).orderBy("trial").collect()
     assert not first.steered and first.gamma == random_params(42, 0).gamma
+    assert second.stop_reason == "budget spent"
     assert second.steered and second.gamma != random_params(42, 1).gamma
+
+
+def test_the_adaptive_query_may_go_far_but_ends_by_itself(spark, small_dir, fitted):
+    trials = plans.adaptive_tuning(spark, small_dir).toPandas()
+    assert set(trials.stop_reason) == {"stalled"} and 16 < len(trials) == len(fitted) < 100
+    assert trials.loss[trials.steered].mean() < trials.loss[~trials.steered].mean()
