@@ -1,14 +1,14 @@
 """The nearest rows of the same class, by Euclidean distance, without comparing all pairs.
 
-1. A k-d tree on a bounded sample cuts each class into cells of similar size. A heap of equal rows
-   is dealt to as many cells as it needs.
+1. Pivots and k-d trees on a bounded sample cut each class into similar cells. A heap of equal
+   rows is dealt to as many cells as it needs, and so is a box that the sample cannot resolve.
 2. Each row finds ``k`` neighbours in its own cell. The last of them bounds its search radius.
 3. A row visits only those other cells that its radius reaches; most rows visit none.
 4. The ``k`` nearest of what a row found are kept.
 
 With ``slack`` above 0 the radius is divided by ``1 + slack`` in step 3. Fewer rows travel, and no
 neighbour is more than that factor farther than the true one of its rank (Arya et al., 1998).
-Vectors that are spread over many dimensions reach most cells, which is where slack pays.
+Wide vectors visit only the cells of their own cluster; without clusters they reach nearly all.
 """
 
 import math
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from alarmsieve.functions.columns import HUGE
 from alarmsieve.functions.randomness import uniform
-from alarmsieve.operators.space_tree import LocalIndex, Points, SpaceTree
+from alarmsieve.operators.space_tree import LocalIndex, PivotCells, Points
 from alarmsieve.schemas import LABEL
 from alarmsieve.settings import DEFAULT_SEED, require
 
@@ -36,7 +36,7 @@ _WANTED_CELLS = 32
 _SAMPLE_ROWS_PER_CELL = 32
 _MAX_SAMPLE_VALUES = 32_000_000
 
-# A cell's number holds its class above these bits and its node of the class's tree below them.
+# A cell's number holds its class above these bits and its number within the class below them.
 _NODE_BITS = 32
 
 _LOCATED = "cell bigint, id bigint, vector array<double>, asks boolean, visitor boolean"
@@ -89,22 +89,24 @@ def nearest_neighbours(
 
 def _cut_into_cells(
     members: DataFrame, sizes: Mapping[int, int], k: int, seed: int
-) -> dict[int, SpaceTree]:
-    """Build each class's tree. Every cell holds over ``k`` sampled rows, so over ``k`` rows."""
+) -> dict[int, PivotCells]:
+    """Lay out each class's cells. A sample that is cut to its bound gets that many more shards."""
     n_rows = max(sum(sizes.values()), 1)
     cell_rows = min(max(n_rows // _WANTED_CELLS, _MIN_CELL_ROWS), _MAX_CELL_ROWS)
     per_cell = max(_SAMPLE_ROWS_PER_CELL, 4 * k)
     affordable = _MAX_SAMPLE_VALUES / n_rows / F.size("vector")
     drawn = uniform(seed, "cells", "id") < F.least(F.lit(per_cell / cell_rows), affordable)
     sample = members.where(drawn).select(LABEL, "id", "vector").toArrow().sort_by("id")
+    wanted_values = n_rows * per_cell / cell_rows * _points(sample[:1]).vectors.shape[1]
+    shards = max(math.ceil(wanted_values / _MAX_SAMPLE_VALUES), 1)
     labels = sample[LABEL].to_numpy()
     return {
-        label: SpaceTree(_points(sample.filter(labels == label)), least=k + 1, most=per_cell)
+        label: PivotCells(_points(sample.filter(labels == label)), k + 1, per_cell, shards)
         for label in sizes
     }
 
 
-def _locate(trees: Mapping[int, SpaceTree], batches: Batches) -> Batches:
+def _locate(trees: Mapping[int, PivotCells], batches: Batches) -> Batches:
     """Give each row the number of its home cell."""
     for batch in batches:
         labels, points = batch[LABEL].to_numpy(), _points(batch)
@@ -117,7 +119,7 @@ def _locate(trees: Mapping[int, SpaceTree], batches: Batches) -> Batches:
 
 
 def _search_at_home(
-    trees: Mapping[int, SpaceTree], k: int, slack: float, batches: Batches
+    trees: Mapping[int, PivotCells], k: int, slack: float, batches: Batches
 ) -> Batches:
     """Pass on each row with what it found at home, and a copy to each cell that it has to visit."""
     for (cell, _), run in _runs(batches):
@@ -145,12 +147,14 @@ def _serve_visitors(k: int, batches: Batches) -> Batches:
 
     A cell's residents come first and are held; its visitors, however many, pass batch by batch.
     """
-    for (_, visitor), run in _runs(batches):
+    inhabited = None
+    for (cell, visitor), run in _runs(batches):
         if not visitor:
-            residents = pa.Table.from_batches(run)
+            inhabited, residents = cell, pa.Table.from_batches(run)
             found, distances = _matrix(residents, "found"), _matrix(residents, "distances")
-            wanted = np.broadcast_to(residents["asks"].to_numpy()[:, None], found.shape)
+            wanted = residents["asks"].to_numpy()[:, None] & np.isfinite(distances)
             yield _pairs(residents["id"].to_numpy(), found, distances, wanted)
+        if not visitor or cell != inhabited:
             continue
         index = LocalIndex(_points(residents), k)
         for batch in run:

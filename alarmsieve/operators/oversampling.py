@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, LongType
 
 from alarmsieve.functions.columns import finite_number, named
 from alarmsieve.functions.randomness import index_below, shuffle_key, uniform
@@ -53,7 +53,7 @@ def rare_class_neighbours(
     sizes = class_sizes(rows)
     require(len(sizes) > 1, "a rare class needs another class to be rarer than")
     rare = min(reversed(sizes), key=sizes.get)
-    points = _as_points(_filled(rows, features), features)
+    points = _as_points(filled(rows, features), features)
     found = nearest_neighbours(points, {rare: sizes[rare]}, slack=slack, seed=seed)
     return found.withColumnRenamed("id", ROW_ID)
 
@@ -67,18 +67,23 @@ def oversample(
     the features. New rows are numbered from 1, so the key is ``synthetic`` with ``row_id``.
     Whole-number features, category codes too, are truncated toward zero.
     """
-    filled = _filled(rows, features)
-    parents, sizes = _draw_parents(_as_points(filled, features), len(features), seed, slack)
+    complete = filled(rows, features)
+    parents, sizes = _draw_parents(_as_points(complete, features), len(features), seed, slack)
     require(len(sizes) > 1, "oversampling needs at least two classes")
-    values = [
-        _between(F.col("base")[place], F.col("neighbour")[place])
-        .cast(filled.schema[name].dataType)
-        .alias(name)
-        for place, name in enumerate(features)
-    ]
+    longs = _long_features(complete, features)
+
+    def value(place: int, name: str) -> Column:
+        real = _between(F.col("base")[place], F.col("neighbour")[place])
+        typed = real.cast(complete.schema[name].dataType)
+        if name not in longs:
+            return typed
+        exact = (F.col(parent)[longs.index(name)] for parent in ("base_longs", "neighbour_longs"))
+        return F.coalesce(_whole_between(*exact), typed)
+
+    values = [value(place, name).alias(name) for place, name in enumerate(features)]
     lineage = [F.col("serial").alias(ROW_ID), LABEL, *PARENTAGE]
     added = parents.select(F.lit(True).alias(SYNTHETIC), *lineage, *values)
-    originals = filled.withColumn(SYNTHETIC, F.lit(False))
+    originals = complete.withColumn(SYNTHETIC, F.lit(False))
     result = Oversampled(added.unionByName(originals, allowMissingColumns=True), sizes)
     log.info("Rows per class: %s before oversampling, %s after", sizes, result.sizes_after)
     return result
@@ -92,7 +97,8 @@ def synthetic_vectors(
     ``points`` has ``id``, ``label`` and ``vector``; only its ``usable_vectors`` take part.
     ``sample_no`` counts from 1 within a class.
     """
-    parents, _ = _draw_parents(usable_vectors(points, width), width, seed, slack)
+    usable = usable_vectors(points, width).withColumn("longs", F.array().cast("array<bigint>"))
+    parents, _ = _draw_parents(usable, width, seed, slack)
     vector = F.zip_with("base", "neighbour", _between).alias("vector")
     return parents.select(LABEL, "sample_no", *PARENTAGE, vector)
 
@@ -109,7 +115,14 @@ def _between(base: Column, neighbour: Column) -> Column:
     return base + F.col("gap") * (neighbour - base)
 
 
-def _filled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def _whole_between(base: Column, neighbour: Column) -> Column:
+    """Interpolate 64-bit integers, which doubles would round; null if the difference overflows."""
+    step = F.col("gap") * F.try_subtract(neighbour, base)
+    below = base + F.floor(step)
+    return below + ((below < 0) & (step != F.floor(step))).cast("int")
+
+
+def filled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fill in missing numbers. Whole numbers keep their type, and all others become doubles."""
 
     def fill(name: str) -> Column:
@@ -121,9 +134,15 @@ def _filled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.select(ROW_ID, LABEL, *map(fill, features))
 
 
-def _as_points(filled: DataFrame, features: Sequence[str]) -> DataFrame:
+def _long_features(rows: DataFrame, features: Sequence[str]) -> list[str]:
+    return [name for name in features if isinstance(rows.schema[name].dataType, LongType)]
+
+
+def _as_points(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Pack the features as a ``vector`` of doubles, and the 64-bit ones also as exact ``longs``."""
     vector = F.array(*map(named, features)).cast("array<double>")
-    return filled.select(F.col(ROW_ID).alias("id"), LABEL, vector.alias("vector"))
+    longs = F.array(*map(named, _long_features(rows, features))).cast("array<bigint>")
+    return rows.select(ROW_ID, LABEL, vector, longs).toDF("id", LABEL, "vector", "longs")
 
 
 def _draw_parents(
@@ -146,8 +165,10 @@ def _draw_parents(
         candidates, asks = members.join(drawn, [LABEL, "place"], "left"), F.col("drawn").isNotNull()
     neighbours = nearest_neighbours(candidates, short, slack=slack, seed=seed, asks=asks)
 
-    bases = members.select("id", LABEL, "place", F.col("vector").alias("base"))
-    others = members.select(F.col("id").alias("neighbour_id"), F.col("vector").alias("neighbour"))
+    bases = members.selectExpr("id", LABEL, "place", "vector AS base", "longs AS base_longs")
+    others = members.selectExpr(
+        "id AS neighbour_id", "vector AS neighbour", "longs AS neighbour_longs"
+    )
     pairs = neighbours.join(bases, "id").join(others, "neighbour_id")
     if sum(short.values()) * DEFAULT_K * _pair_bytes(width) <= broadcast_limit(spark):
         # With so few pairs, each would be a hot key of a shuffle.
@@ -160,8 +181,8 @@ def _draw_parents(
 
 
 def _pair_bytes(width: int) -> int:
-    """Give the size of two vectors with their ids and the pair's key."""
-    return 8 * (2 * width + 2 + len(_PAIR_KEY))
+    """Bound the size of two parents, each with its vector, longs and id, and the pair's key."""
+    return 8 * (4 * width + 2 + len(_PAIR_KEY))
 
 
 def _tasks_for(spark: SparkSession, n_draws: int) -> int:

@@ -1,7 +1,7 @@
 """A k-d tree over a batch of vectors, and exact nearest neighbours within such a batch.
 
-The distributed search uses the tree twice: built on a sample it cuts the table into cells, and
-built on one cell it spares a task most comparisons.
+The distributed search uses the tree twice: built on a sample it cuts the regions around pivots into
+cells, and built on one cell it spares a task most comparisons.
 """
 
 from collections import deque
@@ -12,6 +12,7 @@ import numpy as np
 
 _LEAF_POINTS = 256
 _QUERY_BLOCK = 512
+_MAX_PIVOTS = 64
 
 # A generous bound on the relative rounding error of a squared distance.
 _ROUNDING = 1e-12
@@ -94,6 +95,73 @@ class SpaceTree:
                 pending.append((left + 1, rows, np.where(value <= cut, across, squared)))
 
 
+class PivotCells:
+    """Cuts space into the regions nearest to a few pivots, and each region by its own tree.
+
+    In many dimensions no single axis keeps clusters apart, but the plane midway between two pivots
+    does. Each of the trees' boxes is dealt by id to ``shards`` cells.
+    """
+
+    def __init__(self, points: Points, least: int, most: int, shards: int = 1) -> None:
+        self._shards = shards
+        self._pivots = _far_apart(points.vectors, min(len(points.ids) // most, _MAX_PIVOTS))
+        if len(self._pivots):
+            members = np.bincount(self._regions(points.vectors)[0], minlength=len(self._pivots))
+            self._pivots = self._pivots[members >= least]
+        regions, _ = self._regions(points.vectors)
+        count = max(len(self._pivots), 1)
+        self._trees = [SpaceTree(points.pick(regions == n), least, most) for n in range(count)]
+
+    def _regions(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give each vector its nearest pivot and the squared distance to it."""
+        regions, least = np.zeros(len(vectors), np.int64), np.full(len(vectors), np.inf)
+        for region, pivot in enumerate(self._pivots):
+            squared = _squared_distances(vectors, pivot)
+            regions[squared < least] = region
+            least = np.minimum(least, squared)
+        return regions, least
+
+    def _first_cell(self, region: int, node: np.ndarray | int) -> np.ndarray | int:
+        return (node * _MAX_PIVOTS + region) * self._shards
+
+    def homes(self, points: Points) -> np.ndarray:
+        """Give each point the number of the cell that it lies in."""
+        scattered = (points.ids.astype(np.uint64) * _SCATTER) >> np.uint64(24)
+        cells = scattered.astype(np.int64) % self._shards
+        for region, rows in _rows_by_cell(self._regions(points.vectors)[0]).items():
+            cells[rows] += self._first_cell(region, self._trees[region].homes(points.pick(rows)))
+        return cells
+
+    def within(self, vectors: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Yield each cell with the rows to which it may be nearer than their radius."""
+        own, to_own = self._regions(vectors)
+        for region, tree in enumerate(self._trees):
+            near = np.arange(len(vectors))
+            if len(self._trees) > 1:
+                pivot = self._pivots[region]
+                to_other = _squared_distances(vectors, pivot)
+                apart = np.sqrt(_squared_distances(self._pivots, pivot))[own]
+                error = _ROUNDING * (to_other + to_own + radii**2)
+                crosses = (to_other - to_own - error) / np.where(apart > 0, 2 * apart, 1) < radii
+                near = near[crosses]
+            for node, rows in tree.within(vectors[near], radii[near]):
+                first = self._first_cell(region, node)
+                yield from ((cell, near[rows]) for cell in range(first, first + self._shards))
+
+
+def _squared_distances(vectors: np.ndarray, point: np.ndarray) -> np.ndarray:
+    return ((vectors - point) ** 2).sum(axis=1)
+
+
+def _far_apart(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Choose up to ``count`` distinct vectors, each the farthest from those before it."""
+    chosen, nearest = [], np.full(len(vectors), np.inf)
+    while len(chosen) < count and nearest.max() > 0:
+        chosen.append(nearest.argmax())
+        nearest = np.minimum(nearest, _squared_distances(vectors, vectors[chosen[-1]]))
+    return vectors[chosen]
+
+
 def _rows_by_cell(cells: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(cells, kind="stable")
     distinct, starts = np.unique(cells[order], return_index=True)
@@ -115,7 +183,10 @@ def _dividing_plane(salted: np.ndarray, least: int) -> tuple[int, float] | None:
 
 
 class LocalIndex:
-    """Finds the ``k`` nearest of a batch of more than ``k`` points; a point never finds itself."""
+    """Finds the ``k`` nearest of a batch of points.
+
+    A point never finds itself, and where there are too few others, the rest lie infinitely far.
+    """
 
     def __init__(self, points: Points, k: int) -> None:
         points = points.pick(np.argsort(points.ids))
@@ -163,7 +234,9 @@ def _improve(
     rough[queries.ids[:, None] == leaf.ids] = np.inf
     error = _ROUNDING * (asking_norm + offered_norm.max())
     bar = squared[:, -1:]
-    if np.isinf(bar).any():
+    if len(leaf.ids) <= k:
+        bar = np.minimum(bar, np.finfo(float).max / 2)
+    elif np.isinf(bar).any():
         bar = np.partition(rough, k - 1, axis=1)[:, k - 1 : k] + error
     row, column = np.divmod(np.flatnonzero(rough <= bar + error), len(leaf.ids))
     exact = ((queries.vectors[row] - leaf.vectors[column]) ** 2).sum(axis=1)
