@@ -4,8 +4,11 @@ Each write goes to a new subfolder and counts once an empty marker of the same n
 ``_versions``. Readers take the newest marked subfolder. So a rerun replaces what readers see, a
 run that stops halfway changes nothing, and a mistyped output path costs nobody their data.
 A folder has one writer at a time.
+
+For other tools, the text file ``_current`` holds the name of the newest subfolder.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -17,7 +20,9 @@ from pyspark.sql import SparkSession
 from alarmsieve.settings import require
 from alarmsieve.sources import storage
 
-_MARKERS = "_versions"
+log = logging.getLogger(__name__)
+
+_MARKERS, _POINTER = "_versions", "_current"
 _NAME = re.compile(r"v(?P<number>\d+)-[0-9a-f]{8}(?:-(?P<tag>[\w.-]+))?")
 
 
@@ -59,6 +64,8 @@ class VersionedFolder:
         require(bool(_NAME.fullmatch(name)), f"{tag!r} may hold only letters, digits and _.-")
         yield f"{self.path}/{name}"
         storage.write_bytes(self.spark, f"{self.path}/{_MARKERS}/{name}", b"")
+        storage.write_bytes(self.spark, f"{self.path}/{_POINTER}", name.encode())
+        log.info("Wrote %s/%s", self.path, name)
 
 
 def resolve(spark: SparkSession, path: str) -> str:
