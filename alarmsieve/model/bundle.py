@@ -13,12 +13,14 @@ from typing import Any, Self
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from alarmsieve.model.categories import CategoryMaps
-from alarmsieve.model.forest import Forest
+from alarmsieve.model.forest import MAX_NODES, Forest
 from alarmsieve.runtime import local_table
 from alarmsieve.schemas import LABEL
 from alarmsieve.settings import require
@@ -27,6 +29,7 @@ from alarmsieve.sources.versions import VersionedFolder, resolve
 
 DEFAULT_MODEL_NAME = "model"
 _TREES = ".trees.parquet"
+_DOCUMENTS = ("config", "category_maps", "threshold", "feature_meta")
 
 
 class BundleError(ValueError):
@@ -37,7 +40,7 @@ class BundleError(ValueError):
 def _reading(part: str) -> Iterator[None]:
     try:
         yield
-    except (OSError, KeyError, TypeError, ValueError) as error:
+    except (OSError, KeyError, TypeError, ValueError, PySparkException, Py4JJavaError) as error:
         raise BundleError(f"cannot load the bundle's {part}: {error}") from error
 
 
@@ -121,8 +124,7 @@ class Bundle:
             features = _feature_list(storage.read_json(spark, f"{folder}/feature_meta.json"))
         with _reading("trees"):
             name = _model_name(spark, folder)
-            trees = pa.BufferReader(storage.read_bytes(spark, f"{folder}/{name}{_TREES}"))
-            forest = Forest(pq.ParquetFile(trees).read(), features)
+            forest = Forest(read_trees(spark, folder).limit(MAX_NODES + 1).toArrow(), features)
         with _reading("category maps"):
             categories = CategoryMaps.load(spark, folder)
         with _reading("threshold"):
@@ -154,6 +156,53 @@ class Bundle:
         return cls(forest, categories.only(features), threshold, config, name)
 
 
+def read_trees(spark: SparkSession, path: str) -> DataFrame:
+    """Read the nodes of a bundle folder as a table."""
+    folder = resolve(spark, path)
+    return spark.read.parquet(f"{folder}/{_model_name(spark, folder)}{_TREES}")
+
+
+def save_stored(table: DataFrame, folder: str, name: str = DEFAULT_MODEL_NAME) -> None:
+    """Unfold a one-row bundle table into a folder, which counts only if it loads back."""
+    check_model_name(name)
+    spark = table.sparkSession
+    with VersionedFolder(spark, folder).new_version() as path:
+        table.select(F.inline("nodes")).write.parquet(f"{path}/{name}{_TREES}")
+        with _reading("table"):
+            [texts] = table.select(*(f"{part}_json" for part in _DOCUMENTS)).head(2)
+        for part, text in zip(_DOCUMENTS, texts):
+            storage.write_bytes(spark, f"{path}/{part}.json", (text or "").encode())
+        Bundle.load(spark, path)
+
+
+def describe_stored(table: DataFrame) -> DataFrame:
+    """Give ``describe`` for a one-row bundle table; a misshapen document fails the query."""
+
+    def checked(value: Column, valid: Column, part: str) -> Column:
+        complaint = f"cannot load the bundle's {part}: it is absent or has the wrong shape"
+        return F.when(valid, value).otherwise(F.raise_error(complaint))
+
+    def complete(values: Column) -> Column:
+        return F.size(F.array_compact(values)) == F.array_size(values)
+
+    names = F.from_json("feature_meta_json", "feature_cols array<string>")["feature_cols"]
+    maps = F.from_json("category_maps_json", "map<string, map<string, int>>")
+    threshold = F.from_json("threshold_json", "threshold double")["threshold"]
+    listed = complete(names) & (F.size(F.array_distinct(names)) == F.size(names))
+    coded = F.forall(F.map_values(maps), lambda codes: complete(F.map_values(codes)))
+    n_trees = checked(F.size(F.array_distinct("nodes.tree")), F.size("nodes") > 0, "trees")
+    configured = F.json_object_keys("config_json").isNotNull()
+    parts = table.select(
+        checked(names, listed & (F.size(names) > 0), "feature list").alias("features"),
+        checked(maps, coded, "category maps").alias("maps"),
+        checked(threshold, threshold.isNotNull(), "threshold").alias("threshold"),
+        checked(n_trees, configured, "configuration").alias("n_trees"),
+    )
+    features = parts.select("*", F.posexplode("features").alias("position", "feature"))
+    codes = F.explode_outer(F.try_element_at("maps", F.col("feature"))).alias("category", "code")
+    return features.select("feature", codes, "position", "threshold", "n_trees")
+
+
 def describe(spark: SparkSession, bundle: Bundle) -> DataFrame:
     """List what a bundle expects: one row per known category, or per numeric feature."""
     maps = bundle.categories

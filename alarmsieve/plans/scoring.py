@@ -1,22 +1,21 @@
 """Queries that load the saved model and score rows with it."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from alarmsieve.jobs import score as jobs
-from alarmsieve.model.bundle import DEFAULT_MODEL_NAME, Bundle, describe
+from alarmsieve.model.bundle import DEFAULT_MODEL_NAME, describe_stored, read_trees, save_stored
 from alarmsieve.operators.scoring import MARGIN, PREDICTION, PROBABILITY, score
 from alarmsieve.operators.splitting import first_rows, sample_rows
 from alarmsieve.plans.inputs import AS_OF, saved_bundle, scanner, training_data
 from alarmsieve.runtime import scratch_folder
 from alarmsieve.schemas import LABEL, ROW_ID
 from alarmsieve.settings import DEFAULT_SEED
+from alarmsieve.sources.tables import read_table
 
 
 def load_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the saved model's ordered features, their category codes and its threshold."""
-    return describe(spark, saved_bundle(spark, data_dir))
+    return describe_stored(read_table(spark, data_dir, "saved_model"))
 
 
 def save_bundle(
@@ -27,8 +26,8 @@ def save_bundle(
 ) -> DataFrame:
     """Save the bundle to a folder, and return its nodes as they load from that folder alone."""
     output = output or scratch_folder(spark, "bundle")
-    replace(saved_bundle(spark, data_dir), name=model_name).save(spark, output)
-    return spark.createDataFrame(Bundle.load(spark, output).forest.nodes)
+    save_stored(read_table(spark, data_dir, "saved_model"), output, model_name)
+    return read_trees(spark, output)
 
 
 def score_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

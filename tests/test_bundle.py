@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from alarmsieve.model.bundle import Bundle, BundleError, describe
+from alarmsieve.model.bundle import Bundle, BundleError, describe, describe_stored, save_stored
 from alarmsieve.model.categories import CategoryMaps
 from alarmsieve.sources.tables import read_table, table_path
 from alarmsieve.sources.versions import resolve
@@ -73,10 +73,23 @@ def test_an_absent_or_damaged_file_is_named(spark, bundle, tmp_path, name, damag
         ("category_maps_json", '{"tool": ["a"]}', "category maps"),
     ],
 )
-def test_a_document_of_the_wrong_shape_is_named(spark, small_dir, column, text, part):
+def test_a_document_of_the_wrong_shape_is_named(spark, small_dir, folder, column, text, part):
     stored = read_table(spark, small_dir, "saved_model")
+    damaged = stored.withColumn(column, F.lit(text).cast("string"))
     with pytest.raises(BundleError, match=f"bundle's {part}"):
-        Bundle.from_table(stored.withColumn(column, F.lit(text).cast("string")))
+        Bundle.from_table(damaged)
+    with pytest.raises(Exception, match=f"bundle's {part}"):
+        describe_stored(damaged).collect()
+    with pytest.raises(BundleError, match=f"bundle's {part}"):
+        save_stored(damaged, folder)
+    assert resolve(spark, folder) == folder
+
+
+def test_a_stored_bundle_unfolds_to_a_folder_without_loss(spark, small_dir, bundle, folder):
+    stored = read_table(spark, small_dir, "saved_model")
+    save_stored(stored, folder, bundle.name)
+    assert contents(Bundle.load(spark, folder)) == contents(bundle)
+    assert_same_rows(describe_stored(stored), describe(spark, bundle))
 
 
 def test_a_model_name_cannot_be_a_path(spark, bundle, folder):
