@@ -1,21 +1,22 @@
 """Training: encode, split, oversample, tune, fit, choose a threshold, save and report."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alarmsieve.functions.columns import named
 from alarmsieve.jobs.evaluate import quality_report, write_confusion_totals, write_importance
+from alarmsieve.jobs.explain import write_beeswarm
 from alarmsieve.model.bundle import DEFAULT_MODEL_NAME, Bundle, check_model_name
 from alarmsieve.operators import evaluation
 from alarmsieve.operators.boosting import BoostedTrees, TrainingSet, fit_trees
 from alarmsieve.operators.cross_validation import balanced_set, make_folds, make_oversampled_folds
 from alarmsieve.operators.encoding import Dataset, feature_columns, prepare_dataset
 from alarmsieve.operators.numbering import require_unique_ids, with_row_ids
-from alarmsieve.operators.oversampling import PARENTAGE, SYNTHETIC, oversample
+from alarmsieve.operators.oversampling import MISSING_AS, PARENTAGE, SYNTHETIC, filled, oversample
 from alarmsieve.operators.scoring import (
     EVEN_ODDS,
     MARGIN,
@@ -25,7 +26,7 @@ from alarmsieve.operators.scoring import (
     with_scores,
 )
 from alarmsieve.operators.splitting import FOLD, SPLIT, TEST, TRAIN, stratified_split
-from alarmsieve.operators.tuning import best_trial, tune
+from alarmsieve.operators.tuning import Trial, best_trial, tune
 from alarmsieve.runtime import local_table, scratch_folder
 from alarmsieve.schemas import LABEL, ROW_ID
 from alarmsieve.settings import FixedFit, TrainingSettings, require
@@ -63,6 +64,22 @@ class FittedModel:
     fit: FixedFit
     class_sizes: dict[str, dict]
     """Rows per class in the whole table and, if oversampled, in the train rows before and after."""
+    trials: list[Trial]
+    """The search that chose the fit; empty if the fit was given."""
+
+    def search_report(self) -> dict[str, Any] | None:
+        """Say why the fit was chosen: every trial's loss, and the winner's whole history."""
+        if not self.trials:
+            return None
+        winner = best_trial(self.trials)
+        return {
+            "trial": winner.number,
+            "n_rows": winner.conditions["n_rows"],
+            **asdict(winner.params),
+            "rounds": winner.rounds,
+            "trial_losses": [trial.loss for trial in self.trials],
+            "history": winner.history.first(winner.rounds).records(),
+        }
 
     def learning_curve(self) -> DataFrame:
         """Give the log-loss after each boosting round on the fitted rows and on the test rows."""
@@ -136,23 +153,25 @@ def fit_model(
         train_set = balanced_set(oversampled, features)
     else:
         train_set = TrainingSet.of(train_rows, features)
-    fit = _choose_fit(train_rows, train_set, settings, trials)
+    tried = _search(train_rows, train_set, settings, trials)
+    fit = best_trial(tried).final_fit if tried else settings.fit
     log.info("Fitting %s", fit.as_config())
-    return FittedModel(data, settings, fit_trees(train_set, fit, settings.seed), fit, class_sizes)
+    trees = fit_trees(train_set, fit, settings.seed)
+    return FittedModel(data, settings, trees, fit, class_sizes, tried)
 
 
-def _choose_fit(
+def _search(
     train_rows: DataFrame, train_set: TrainingSet, settings: TrainingSettings, trials: str | None
-) -> FixedFit:
+) -> list[Trial]:
     if isinstance(settings.fit, FixedFit):
-        return settings.fit
+        return []
     search, seed = settings.fit, settings.seed
     if settings.oversample and settings.oversample_within_folds:
         slack = settings.neighbour_slack
         folds = make_oversampled_folds(train_rows, train_set.features, search.folds, seed, slack)
     else:
         folds = make_folds(train_set, search.folds, seed)
-    return best_trial(tune(folds, search, seed, trials)).final_fit
+    return tune(folds, search, seed, trials)
 
 
 def make_bundle(model: FittedModel, name: str = DEFAULT_MODEL_NAME) -> Bundle:
@@ -175,11 +194,12 @@ def train(
     trials: str | None = None,
     confusion_output: str | None = None,
     importance_output: str | None = None,
+    beeswarm_output: str | None = None,
 ) -> TrainingRun:
     """Train a classifier and replace the bundle in ``output``.
 
     Beside the bundle's files lie ``scores``, a table of all input rows, and ``report.json``, with
-    the class sizes, the fit, its learning curve and its quality on the test rows.
+    the class sizes, the search, the fit, its learning curve and its quality on the test rows.
     """
     check_model_name(model_name)
     spark = rows.sparkSession
@@ -194,6 +214,7 @@ def train(
         tallied = evaluation.computed_tally(test_scores)
         report = {
             "class_sizes": model.class_sizes,
+            "search": model.search_report(),
             "fit": model.fit.as_config(),
             "learning_curve": [row.asDict() for row in model.learning_curve().collect()],
             **quality_report(tallied, bundle),
@@ -203,6 +224,8 @@ def train(
         write_confusion_totals(tallied, confusion_output)
     if importance_output:
         write_importance(model.data.encoded(TEST), bundle.forest, importance_output)
+    if beeswarm_output:
+        write_beeswarm(model.data.encoded(TEST), bundle.forest, beeswarm_output)
     return TrainingRun(model, bundle, scores, report)
 
 
@@ -211,29 +234,47 @@ def write_balanced_sets(
 ) -> DataFrame:
     """Write an oversampled ``train`` table, a ``test`` table and their maps, for any learner.
 
+    Both tables have ``row_id``, ``label`` and the features, with missing numbers filled in as
+    ``missing_values.json`` says. Their ids are hashes, which give nothing away. Which rows are
+    synthetic, and from which parents, is kept apart in ``lineage``.
+
     Returns the original and the synthetic rows per split and label, counted in the written tables.
     """
     spark, data = rows.sparkSession, split_and_encode(rows, settings)
     features = data.dataset.features
     balanced = oversample(data.encoded(TRAIN), features, settings.seed, settings.neighbour_slack)
-    untouched = data.encoded(TEST).drop(SPLIT).withColumn(SYNTHETIC, F.lit(False))
+    untouched = filled(data.encoded(TEST), features).withColumn(ROW_ID, _hashed_id(ROW_ID))
+    ids = {name: _hashed_id(name) for name in ("base_id", "neighbour_id")}
+    ids[ROW_ID] = _hashed_id(ROW_ID, F.col(SYNTHETIC))
+    made = write_and_read(balanced.rows.withColumns(ids), scratch_folder(spark, "balanced"))
     with VersionedFolder(spark, output).new_version() as path:
         data.dataset.categories.write(spark, path)
-        train_set = write_and_read(balanced.rows, f"{path}/{TRAIN}")
+        storage.write_json(spark, f"{path}/missing_values.json", {"filled_with": MISSING_AS})
+        train_set = write_and_read(made.select(*map(named, untouched.columns)), f"{path}/{TRAIN}")
         test_set = write_and_read(untouched, f"{path}/{TEST}")
-    return _row_counts(train_set, TRAIN).union(_row_counts(test_set, TEST))
+        parentage = made.where(SYNTHETIC).select(ROW_ID, LABEL, *PARENTAGE)
+        lineage = write_and_read(parentage, f"{path}/lineage")
+    test_counts = _row_counts(test_set, lineage.limit(0), TEST)
+    return _row_counts(train_set, lineage, TRAIN).union(test_counts)
+
 
+def _hashed_id(name: str, synthetic: Column | bool = False) -> Column:
+    return F.xxhash64(F.lit(synthetic), F.col(name).cast("bigint"))
 
-def _row_counts(rows: DataFrame, split: str) -> DataFrame:
+
+def _row_counts(rows: DataFrame, lineage: DataFrame, split: str) -> DataFrame:
     """Count the rows of both labels, even if one of them has none."""
-    per_label = [
-        F.struct(
+
+    def of_label(label: int) -> Column:
+        total = F.count_if((F.col(LABEL) == label) & ~F.col("listed"))
+        added = F.count_if((F.col(LABEL) == label) & F.col("listed"))
+        return F.struct(
             F.lit(label).alias(LABEL),
-            F.count_if((F.col(LABEL) == label) & ~F.col(SYNTHETIC)).alias("original_rows"),
-            F.count_if((F.col(LABEL) == label) & F.col(SYNTHETIC)).alias("synthetic_rows"),
-            F.count_if(F.col(LABEL) == label).alias("n_rows"),
+            (total - added).alias("original_rows"),
+            added.alias("synthetic_rows"),
+            total.alias("n_rows"),
         )
-        for label in (0, 1)
-    ]
-    counted = rows.agg(F.array(*per_label).alias("counts"))
+
+    both = rows.selectExpr(LABEL, "false AS listed").union(lineage.selectExpr(LABEL, "true"))
+    counted = both.agg(F.array(of_label(0), of_label(1)).alias("counts"))
     return counted.select(F.lit(split).alias(SPLIT), F.inline("counts"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmsieve.jobs import extract
-from alarmsieve.operators import features, findings
-from alarmsieve.plans.inputs import AS_OF, scanner
+from alarmsieve.operators import drift, features, findings
+from alarmsieve.plans.inputs import AS_OF, scanner, training_data
 from alarmsieve.runtime import scratch_folder
 from alarmsieve.schemas import FEATURES
 
@@ -39,6 +39,12 @@ def finding_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("finding_id", *FEATURES)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each feature of the current findings has moved from the training export."""
+    current = finding_features(spark, data_dir)
+    return drift.feature_drift(training_data(spark, data_dir), current, FEATURES)
+
+
 def cve_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the ten features that depend on the advisory alone, for every CVE."""
     return features.cve_features(scanner(spark, data_dir), AS_OF)

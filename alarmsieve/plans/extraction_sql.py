@@ -123,3 +123,32 @@ SELECT tool, ecosystem, count(*) AS n_rows, count(DISTINCT finding_id) AS n_find
        sum(label)::BIGINT AS false_alarms, avg(label) AS false_alarm_share
 FROM ({TRAINING_ROWS}) GROUP BY tool, ecosystem
 """
+
+FEATURE_DRIFT = f"""
+WITH both_sides AS (
+    SELECT 1 AS old, * EXCLUDE (row_id, label) FROM training_data
+    UNION ALL BY NAME SELECT 0 AS old, * EXCLUDE (finding_id) FROM ({FINDING_FEATURES})
+), cells AS (
+    SELECT old, feature, feature IN ('tool', 'ecosystem') AS is_text,
+           if(is_text, value, NULL) AS text,
+           if(is_text, NULL, try_cast(value AS DECIMAL(38, 9))) AS number
+    FROM (SELECT old, COLUMNS(* EXCLUDE (old))::VARCHAR FROM both_sides)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (old))))
+), totals AS (
+    SELECT feature, sum(old)::BIGINT AS train_rows, sum(1 - old)::BIGINT AS current_rows,
+           count(*) FILTER (old = 1 AND text IS NULL AND number IS NULL) AS train_missing,
+           count(*) FILTER (old = 0 AND text IS NULL AND number IS NULL) AS current_missing
+    FROM cells GROUP BY feature
+), steps AS (
+    SELECT feature, is_text, number,
+           sum(old) / any_value(nullif(train_rows - train_missing, 0))
+               - sum(1 - old) / any_value(nullif(current_rows - current_missing, 0)) AS step
+    FROM cells JOIN totals USING (feature) WHERE text IS NOT NULL OR number IS NOT NULL
+    GROUP BY feature, is_text, text, number
+), distances AS (
+    SELECT feature, if(is_text, sum(abs(step)) / 2, max(abs(gap))) AS distance
+    FROM (SELECT *, sum(step) OVER (PARTITION BY feature ORDER BY number) AS gap FROM steps)
+    GROUP BY feature, is_text
+)
+SELECT * FROM totals LEFT JOIN distances USING (feature)
+"""

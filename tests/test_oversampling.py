@@ -1,5 +1,9 @@
 """Synthetic rows balance the classes and lie between true neighbours."""
 
+import json
+from fractions import Fraction
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -105,6 +109,17 @@ def test_parents_are_broadcast_only_within_the_sessions_threshold(spark, configu
     assert_same_rows(large, small)
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_whole_numbers_beyond_the_reach_of_doubles_stay_exact(spark, sign):
+    huge = f"{sign} * ({2**53 + 1} + whole) AS x"
+    rows = classes_of(spark, 60, 8).selectExpr("row_id", "label", huge)
+    result = oversampling.oversample(rows, ["x"]).rows.collect()
+    given = {row.row_id: row.x for row in result if not row.synthetic}
+    for row in (row for row in result if row.synthetic):
+        base, neighbour = given[row.base_id], given[row.neighbour_id]
+        assert row.x == int(base + Fraction(row.gap) * (neighbour - base))
+
+
 def test_equal_classes_add_nothing(spark):
     assert oversampling.oversample(classes_of(spark, 9, 9), ["whole", "real"]).rows.count() == 18
 
@@ -118,8 +133,12 @@ def test_too_few_classes_or_rows_are_an_error(spark, sizes, message):
 def test_no_written_test_row_is_a_parent(spark, odd_dir, folder):
     preparation.balanced_training_set(spark, odd_dir, folder)
     path = resolve(spark, folder)
-    train, test = spark.read.parquet(f"{path}/train"), spark.read.parquet(f"{path}/test")
-    parents = set().union(*train.where("synthetic").select("base_id", "neighbour_id").collect())
-    assert parents and parents.isdisjoint(row.row_id for row in test.collect())
-    assert set(FEATURES) <= set(train.columns) & set(test.columns)
+    names = ("train", "test", "lineage")
+    train, test, lineage = (spark.read.parquet(f"{path}/{name}").toPandas() for name in names)
+    parents = {*lineage.base_id, *lineage.neighbour_id}
+    assert parents and parents <= set(train.row_id) - set(lineage.row_id) - set(test.row_id)
+    assert list(train) == list(test) == ["row_id", "label", *FEATURES]
+    assert train.dtypes.equals(test.dtypes) and train.row_id.is_unique
+    filler = json.loads(Path(path, "missing_values.json").read_text())["filled_with"]
+    assert test.notna().all(axis=None) and (test.license_id == filler).any()
     assert CategoryMaps.load(spark, folder).features == ["tool", "ecosystem"]

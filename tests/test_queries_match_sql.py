@@ -22,6 +22,7 @@ SQL = {
     extraction.extract_training_table: extraction_sql.TRAINING_ROWS,
     extraction.merge_new_verdicts: extraction_sql.MERGED_TRAINING_ROWS,
     extraction.finding_features: extraction_sql.FINDING_FEATURES,
+    extraction.feature_drift: extraction_sql.FEATURE_DRIFT,
     extraction.cve_features: extraction_sql.CVE_FEATURES,
     extraction.cve_score_rollup: extraction_sql.CVE_SCORE_ROLLUP,
     extraction.first_license: extraction_sql.FIRST_LICENSE,
