@@ -36,6 +36,14 @@ def document_key(id_col: str, text_col: str) -> Column:
     )
 
 
+def compact_document_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """Identify documents as ``document_key`` does, but spare the hash where ids are unique."""
+    key = document_key(id_col, text_col)
+    ids = key["id"].alias("id")
+    unique = docs.groupBy(ids).count().where("count > 1").count() == 0
+    return F.struct(ids, F.lit(0).cast("long").alias("version")) if unique else key
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """Lengthen a name until no column has it, in any case."""
     taken = {column.lower() for column in rows.columns}

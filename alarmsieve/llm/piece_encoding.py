@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -23,62 +23,79 @@ from alarmsieve.llm.arrays import (
     joined_bytes,
     lists_of,
     offsets_of,
+    struct_of,
     text_slices,
 )
-from alarmsieve.llm.documents import bytes_of, document_key, spare_name, with_joined_results
+from alarmsieve.llm.documents import (
+    bytes_of,
+    compact_document_key,
+    spare_name,
+    with_joined_results,
+    with_results,
+)
 from alarmsieve.llm.staging import staged
 from alarmsieve.llm.vocabularies import broadcast_vocabulary
 
 _MARKER = "▁"
 _MAX_HEAD_CHUNK_BYTES = 48
-_LOOKUP_BYTES = 6 << 20
+_LOOKUP_BYTES = 4 << 20
 _ITEMS_PER_SLICE = 1 << 17
 
 
 def _check_model(model: SentencePieceProcessor) -> None:
     """Refuse a model under which a text's ids might differ from those of its chunks."""
     pieces = model.id_to_piece(list(range(model.get_piece_size())))
-    if any(_MARKER in piece.lstrip(_MARKER) for piece in pieces):
+    if any(_MARKER in piece.lstrip(_MARKER) or "\n" in piece != "\n" for piece in pieces):
         raise ValueError("the model has pieces that reach across words")
     probe = " a  \t\nﬁ "
     if model.normalize(probe) != f" {probe}".replace(" ", _MARKER):
         raise ValueError("the model must mark the first word and leave the text as it is")
+    if model.unk_id() in model.encode("\n"):
+        raise ValueError("the model must know the line feed")
+
+
+def _id_type(model: SentencePieceProcessor) -> np.dtype:
+    """Choose the narrowest integer in which the ids can travel."""
+    return np.min_scalar_type(model.get_piece_size() - 1).newbyteorder("<")
 
 
 def _chunks(texts: pa.Array) -> pa.ListArray:
-    """Cut texts at the first space of each gap. That space goes, as the model marks every chunk.
+    """Put the model's opening space before each text, and cut before every gap and line feed.
 
-    A text's last byte is no cut, nor is a space that follows a marker written out in the text.
+    A space that follows another, or a marker written out in the text, is inside a gap.
     """
     data, bounds = joined_bytes(texts)
-    cuts = np.flatnonzero((data[1:-1] == 32) & (data[:-2] != 32)) + 1
-    allowed = np.ones(len(data) + 3, bool)
-    allowed[bounds] = allowed[bounds - 1] = False
+    filled = np.diff(bounds) > 0
+    data, bounds = np.insert(data, bounds[:-1][filled], 32), bounds + offsets_of(filled)
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:-1] = (data[1:] == 32) & (data[:-1] != 32)
     first, second, third = _MARKER.encode()
     marks = np.flatnonzero(data[:-2] == first)
-    allowed[marks[(data[marks + 1] == second) & (data[marks + 2] == third)] + 3] = False
-    cuts = cuts[allowed[cuts]]
+    opens[marks[(data[marks + 1] == second) & (data[marks + 2] == third)] + 3] = False
+    opens[np.flatnonzero(data == 10)] = opens[bounds] = True
 
-    cuts_before = np.searchsorted(cuts, bounds)
-    offsets = np.insert(cuts - np.arange(len(cuts)), cuts_before, bounds - cuts_before)
-    buffers = [None, pa.py_buffer(np.int32(offsets)), pa.py_buffer(np.delete(data, cuts))]
+    offsets = np.flatnonzero(opens).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     chunks = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-    return lists_of(chunks, cuts_before + np.arange(len(bounds)))
+    return lists_of(chunks, np.searchsorted(offsets, bounds))
 
 
 def chunk_table(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """Give each distinct ``chunk`` of the column ``bytes`` its ``count`` and its ``ids``."""
+    """Give each distinct ``chunk`` of the column ``bytes`` its ``count`` and its packed ``ids``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices((batch["bytes"] for batch in batches), _LOOKUP_BYTES):
             counts = pc.value_counts(_chunks(part).values)
             yield pa.record_batch(counts.flatten(), ["chunk", "count"])
 
-    @batch_udf("array<int>")
+    @batch_udf("binary")
     def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = SentencePieceProcessor(model_proto=vocabulary.value)
+        # After a line feed, the model takes a chunk as it stands and adds no marker to it.
+        skip, kind = len(model.encode("\n")), _id_type(model)
         for chunks in text_slices(batches):
-            yield pa.array(model.encode(chunks.to_pylist(), num_threads=1), pa.list_(pa.int32()))
+            found = model.encode([b"\n" + chunk for chunk in chunks.to_pylist()], num_threads=1)
+            yield pa.array([np.array(ids[skip:], kind).tobytes() for ids in found], pa.binary())
 
     counts = texts.select("bytes").mapInArrow(count, "chunk binary, count long")
     totals = counts.groupBy("chunk").agg(F.sum("count").alias("count"))
@@ -119,19 +136,33 @@ def _rare_ids(texts: DataFrame, table: DataFrame, head: Broadcast) -> DataFrame:
 
     document = texts.schema["document"].dataType.simpleString()
     wanted = texts.mapInArrow(rare_chunks, f"document {document}, position int, chunk binary")
-    found = wanted.join(table.hint("shuffle_hash"), "chunk")
+    found = wanted.select("document.*", "position", "chunk").join(table.hint("merge"), "chunk")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    return found.repartition("document").groupBy("document").agg(in_order.alias("ids"))
+    listed = found.repartition("id", "version").groupBy("id", "version").agg(in_order.alias("ids"))
+    return listed.select(F.struct("id", "version").alias("document"), "ids")
 
 
-def _assemble(slots: pa.ListArray, rare: pa.ListArray, head_ids: pa.ListArray) -> pa.ListArray:
+def _assemble(slots: pa.Array, rare: pa.Array, head_ids: pa.Array, kind: np.dtype) -> pa.ListArray:
     """Replace each slot by its chunk's ids; the rare chunks' ids come in order."""
     rows = slots.flatten().to_numpy().copy()
     rare_ids = rare.flatten().cast(head_ids.type)
     rows[rows < 0] = len(head_ids) + np.arange(len(rare_ids))
-    ids = pa.concat_arrays([head_ids, rare_ids]).take(rows)
+    packed, bounds = joined_bytes(pa.concat_arrays([head_ids, rare_ids]).take(rows))
     first_chunks = offsets_of(pc.list_value_length(slots).to_numpy())
-    return lists_of(ids.values, ids.offsets.to_numpy()[first_chunks])
+    return lists_of(packed.view(kind).astype(np.int32), bounds[first_chunks] // kind.itemsize)
+
+
+def _framed(ids: pa.ListArray, begin: list[int], end: list[int]) -> pa.ListArray:
+    """Put ids before and after those of each row."""
+    bounds, added = ids.offsets.to_numpy(), np.array(begin + end, np.int32)
+    places = np.repeat(np.column_stack([bounds[:-1], bounds[1:]]), [len(begin), len(end)], axis=1)
+    values = np.insert(ids.values.to_numpy(), places.ravel(), np.tile(added, len(ids)))
+    return lists_of(values, bounds + len(added) * np.arange(len(bounds)))
+
+
+def _decoded(model: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
+    rows = (row.values.drop_null().to_numpy() for row in ids)
+    return pa.array([model.decode(row.tolist()) if len(row) else "" for row in rows], pa.string())
 
 
 def encode_pieces(
@@ -140,12 +171,15 @@ def encode_pieces(
     *,
     add_bos: bool = False,
     add_eos: bool = True,
+    decode: bool = False,
     head_size: int = 1 << 19,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Add ``ids``, equal to what the SentencePiece library makes of the whole text.
 
+    With ``decode``, also add what ``decode_pieces`` would, in the same pass.
+
     ``head_size`` bounds the chunks that are broadcast, each of at most 48 bytes; it changes the
     cost and never the result. A model whose pieces cross words, or that rewrites text, is refused.
 
@@ -155,7 +189,7 @@ def encode_pieces(
     vocabulary = broadcast_vocabulary(docs.sparkSession, model_path)
     model = SentencePieceProcessor(model_proto=vocabulary.value)
     _check_model(model)
-    key = document_key(id_col, text_col)
+    key = compact_document_key(docs, id_col, text_col)
     texts = docs.select(key.alias("document"), bytes_of(text_col).alias("bytes"))
     table = staged(chunk_table(texts, vocabulary), "chunks")
     head = _head(table, head_size)
@@ -166,23 +200,26 @@ def encode_pieces(
         for chunks in map(_chunks, text_slices(batches, _LOOKUP_BYTES)):
             yield pa.ListArray.from_arrays(chunks.offsets, _slots(chunks, head))
 
-    @batch_udf("array<int>")
+    begin, end = [model.bos_id()] * add_bos, [model.eos_id()] * add_eos
+    results = ["ids", "decoded"] if decode else ["ids"]
+
+    @batch_udf("ids array<int>, decoded string")
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        model = SentencePieceProcessor(model_proto=vocabulary.value)
         for slots, rare_ids in batches:
             for rows in even_slices(pc.list_value_length(slots).to_numpy(), _ITEMS_PER_SLICE):
-                yield _assemble(slots[rows], rare_ids[rows], head.value[1])
-
-    name = spare_name(docs, "_slots")
-
-    def results(row: Column) -> dict[str, Column]:
-        begin = [F.array(F.lit(model.bos_id()))] * add_bos
-        end = [F.array(F.lit(model.eos_id()))] * add_eos
-        return {"ids": F.concat(*begin, assemble(name, row["ids"]), *end)}
+                bare = _assemble(slots[rows], rare_ids[rows], head.value[1], _id_type(model))
+                ids = _framed(bare, begin, end)
+                texts = _decoded(model, ids) if decode else pa.nulls(len(ids), pa.string())
+                yield struct_of(ids=ids, decoded=texts)
 
     # Key and slots are taken first, so that the texts themselves need not cross the shuffle.
-    key_name = spare_name(docs, "_document")
-    slotted = docs.withColumns({key_name: key, name: find_slots(bytes_of(text_col))})
-    return with_joined_results(slotted, F.col(key_name), rare, results).drop(name, key_name)
+    own_key, slots, rare_ids = (spare_name(docs, name) for name in ("_document", "_slots", "_rare"))
+    slotted = docs.withColumns({own_key: key, slots: find_slots(bytes_of(text_col))})
+    joined = with_joined_results(slotted, F.col(own_key), rare, lambda row: {rare_ids: row["ids"]})
+    return with_results(
+        joined, assemble(slots, rare_ids), lambda found: {name: found[name] for name in results}
+    ).drop(own_key, slots, rare_ids)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame:
@@ -195,8 +232,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "ids") -> Dat
         for lists in batches:
             lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
             for part in even_slices(lengths, 8 * _ITEMS_PER_SLICE):
-                ids = (row.values.drop_null().to_numpy() for row in lists[part])
-                yield pa.array([model.decode(row.tolist()) if len(row) else "" for row in ids])
+                yield _decoded(model, lists[part])
 
     ids = F.coalesce(named(ids_col).cast("array<int>"), F.array().cast("array<int>"))
     return rows.withColumn("decoded", decode(ids))

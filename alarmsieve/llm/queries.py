@@ -11,7 +11,7 @@ from alarmsieve.llm.documents import bytes_of
 from alarmsieve.llm.hamming_search import HammingIndex, sign_code
 from alarmsieve.llm.line_dedup import remove_repeated_lines
 from alarmsieve.llm.mixing import Tempered, fit_mixture
-from alarmsieve.llm.piece_encoding import decode_pieces, encode_pieces
+from alarmsieve.llm.piece_encoding import encode_pieces
 from alarmsieve.llm.quality_classifier import CompressionClassifier, fit_compression_classifier
 from alarmsieve.llm.quality_rules import apply_quality_rules
 from alarmsieve.llm.simhash import near_duplicate_groups
@@ -128,10 +128,12 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with an end id, and decode it again."""
     model = vocabulary_path(PIECE_MODEL)
-    encoded = encode_pieces(read_corpus_table(spark, data_dir), model).select("doc_id", "ids")
-    return decode_pieces(encoded, model).select(
+    # Writing JSON makes no object per id, as joining an array of strings would.
+    listed = F.substring_index(F.substring_index(F.to_json("ids"), "[", -1), "]", 1)
+    decimal_ids = F.replace(listed, F.lit(","), F.lit(" "))
+    return encode_pieces(read_corpus_table(spark, data_dir), model, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

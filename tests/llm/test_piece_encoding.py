@@ -36,7 +36,7 @@ def test_each_distinct_word_has_one_row(spark, corpus, path):
     texts = docs.select(bytes_of("text").alias("bytes"))
     table = chunk_table(texts, broadcast_vocabulary(spark, path))
     counts = [(bytes(row.chunk), row["count"]) for row in table.collect()]
-    assert sorted(counts) == [(b"be", 100), (b"not", 50), (b"or", 50), (b"to", 100)]
+    assert sorted(counts) == [(b" be", 100), (b" not", 50), (b" or", 50), (b" to", 100)]
 
 
 def test_odd_rows(odd_corpus, path, library):
