@@ -52,6 +52,11 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def only_once(value: Column) -> Column:
+    """Yield a value through a generator, or a filter on a result would repeat it for every use."""
+    return F.explode(F.array(value))
+
+
 def with_results(rows: DataFrame, value: Column, results: Results) -> DataFrame:
     """Compute a costly value once per row, and add the columns that ``results`` makes of it."""
     name = spare_name(rows, "_value")

@@ -20,6 +20,7 @@ from alarmsieve.llm.documents import (
     NOT_SPACE,
     SPACE,
     document_key,
+    only_once,
     spare_name,
     text_of,
     with_joined_results,
@@ -234,4 +235,4 @@ def remove_repeated_lines(
 
     marked = with_joined_results(docs, key, removals, lambda row: {name: row["numbers"]})
     lines = F.when(removed.isNotNull(), F.split(text_of(text_col), "\n"))
-    return with_results(marked, lines, rewritten).drop(name)
+    return with_results(marked, only_once(lines), rewritten).drop(name)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alarmsieve.llm.arrays import batch_udf, struct_of, text_slices, words_of
-from alarmsieve.llm.documents import NOT_SPACE, text_of, with_results
+from alarmsieve.llm.documents import NOT_SPACE, only_once, text_of, with_results
 
 LineRule = Callable[[Column], Column]
 
@@ -161,9 +161,8 @@ def clean_lines(
             "lost_share": characters(failed) / F.greatest(characters(lines), F.lit(1)),
         }
 
-    # Through a generator, so that a filter on the results does not evaluate the rules again.
-    lines = F.explode(F.array(F.transform(F.split(text_of(text_col), "\n"), judged)))
-    return with_results(docs, lines, results)
+    lines = F.transform(F.split(text_of(text_col), "\n"), judged)
+    return with_results(docs, only_once(lines), results)
 
 
 def apply_quality_rules(

@@ -32,9 +32,10 @@ def test_the_run_yields_the_ids_of_cleaned_documents(spark, small_dir, documents
 
 def test_the_deduplicating_stages_take_effect(spark, small_dir, corpus):
     first, second = prose(0, 400), prose(1, 400)
-    texts = [*(f"{body}\nfooter" for body in (first, first, second)), first.replace(" ", "\n", 3)]
+    rewrapped = f"{first} footer".replace(" ", "\n", 3)
+    texts = [*(f"{body}\nfooter" for body in (first, first, second)), rewrapped]
     lines = corpus_pipeline.deduplicate_lines(spark, as_documents(corpus(texts)), small_dir)
-    expected = [(0, len(texts[0])), (2, len(second)), (3, len(first))]
+    expected = [(0, len(texts[0])), (2, len(second)), (3, len(rewrapped))]
     assert in_order(lines.select("doc_id", "n_chars").collect()) == expected
     unique = corpus_pipeline.deduplicate_documents(spark, lines, small_dir)
     assert in_order(unique.select("doc_id", "n_chars").collect()) == expected[:2]
