@@ -77,7 +77,7 @@ def _segment_links(
         .where(F.col("bucket") <= segment.of(F.col("node")))
     )
     usual_probes, usual_table = (rows.join(crowded, "bucket", "anti") for rows in (probes, table))
-    fetched = usual_probes.join(usual_table.hint("shuffle_hash"), "bucket").select("node", "other")
+    fetched = usual_probes.join(usual_table.hint("merge"), "bucket").select("node", "other")
 
     crowded_probes = probes.join(crowded, "bucket", "semi")
     guesses = with_flips(crowded_probes, other_bits, range(max_distance + 1))
