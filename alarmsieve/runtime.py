@@ -26,6 +26,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs come back to more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than many queries take to run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
