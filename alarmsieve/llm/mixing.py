@@ -2,7 +2,7 @@
 
 Tokens are summed per cell, a combination of values. Iterative proportional fitting (Deming and
 Stephan, 1940) rakes the cells to every column's targets, under the bound that no document is drawn
-twice. Only cells reach the driver program, and the targets bound their number, not the corpus.
+twice. Only the cells are collected, and their number follows from the targets, not the corpus.
 """
 
 import math
