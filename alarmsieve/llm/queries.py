@@ -127,6 +127,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with an end id, and decode it again."""
+    # A worker holds the head of the word table besides its batch, so the batches are kept small.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     model = vocabulary_path(PIECE_MODEL)
     # Writing JSON makes no object per id, as joining an array of strings would.
     listed = F.substring_index(F.substring_index(F.to_json("ids"), "[", -1), "]", 1)
