@@ -41,7 +41,7 @@ _ROW_WEIGHT = 0.25
 
 # Every tree level is a Spark job, so tasks are made large enough to be worth their overhead: their
 # number and their size both grow with the square root of the rows, up to a largest size.
-_UNIT_TASK_ROWS, _MAX_TASK_ROWS = 8_000, 2_000_000
+_UNIT_TASK_ROWS, _MAX_TASK_ROWS = 16_000, 2_000_000
 _MIN_TASKS = 2
 
 _SPLIT_FIELDS = ("feature", "threshold", "left_child", "right_child", "missing_left")
