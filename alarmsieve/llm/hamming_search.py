@@ -7,7 +7,7 @@ bound.
 """
 
 import math
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,7 +76,7 @@ class HammingIndex:
             for segment in cut_into_segments(width, max(int(width / min(segment_bits, 32)), 1))
         ]
         slice_rows = max(math.ceil(distinct / _SLICES), _MIN_SLICE_ROWS)
-        sizes = self._in_buckets(self._codes).groupBy("table", "bucket").count()
+        sizes = self._codes.select(self._buckets).groupBy("table", "bucket").count()
         slices = sizes.withColumn("slices", F.ceil(F.col("count") / slice_rows)).drop("count")
         self._crowded = F.broadcast(staged(slices.where("slices > 1"), "crowded-buckets"))
 
@@ -89,9 +89,20 @@ class HammingIndex:
         coded = rows.where(code.isNotNull())
         return coded.select(named(id_col), F.struct(*words)).toDF("id", "code")
 
-    def _in_buckets(self, codes: DataFrame) -> DataFrame:
-        buckets = F.array(*(segment.of(F.col("code")[word]) for word, segment in self._segments))
-        return codes.select("*", F.posexplode(buckets).alias("table", "bucket"))
+    @cached_property
+    def _buckets(self) -> Column:
+        values = F.array(*(segment.of(F.col("code")[word]) for word, segment in self._segments))
+        return F.posexplode(values).alias("table", "bucket")
+
+    @cached_property
+    def _first_visit(self) -> Column:
+        """Say when ``code`` first fetches ``other``, counting tables within each radius."""
+        m, query, other = len(self._segments), F.col("code"), F.col("other")
+        visits = [
+            m * distance_between(segment.of(query[word]), segment.of(other[word])) + table
+            for table, (word, segment) in enumerate(self._segments)
+        ]
+        return reduce(F.least, visits)
 
     def _sliced(self, rows: DataFrame, choice: Column) -> DataFrame:
         sized = rows.join(self._crowded, ["table", "bucket"], "left").fillna({"slices": 1})
@@ -100,29 +111,23 @@ class HammingIndex:
     def _probes(self, queries: DataFrame, radius: int) -> DataFrame:
         """Name the buckets at exactly this distance from each query's segments, with all slices."""
         spread = queries.repartition(shuffle_width(queries.sparkSession), "code")
-        per_table = (
-            with_flips(spread, segment.bits, range(radius, radius + 1)).select(
-                *queries.columns,
-                F.lit(table).alias("table"),
-                segment.of(F.col("code")[word]).bitwiseXOR(F.col("flips")).alias("bucket"),
-            )
-            for table, (word, segment) in enumerate(self._segments)
+        lows, widths = zip(*((segment.low, segment.width) for _, segment in self._segments))
+        buckets = spread.select("*", self._buckets)
+        probes = (
+            with_flips(buckets, range(max(widths)), range(radius, radius + 1))
+            .withColumn("low", F.get(F.lit(list(lows)), "table"))
+            .withColumn("width", F.get(F.lit(list(widths)), "table"))
+            .where("shiftright(flips, width) = 0")
+            .selectExpr(*queries.columns, "table", "bucket ^ shiftleft(flips, low) AS bucket")
         )
-        every_slice = F.expr("explode(sequence(0L, slices - 1))")
-        return self._sliced(reduce(DataFrame.union, per_table), every_slice)
+        return self._sliced(probes, F.expr("explode(sequence(0L, slices - 1))"))
 
     def _verified(self, probes: DataFrame, tables: DataFrame, radius: int) -> DataFrame:
         """Give a ``hit`` for each row that is fetched for the first time and is near enough."""
         query, other = F.col("code"), F.col("other")
         distance = sum(distance_between(query[word], other[word]) for word in dict(self._segments))
-        m = len(self._segments)
-        visits = (
-            m * distance_between(segment.of(query[word]), segment.of(other[word])) + table
-            for table, (word, segment) in enumerate(self._segments)
-        )
-        this_visit = m * radius + F.col("table")
         fetched = probes.join(tables.hint("shuffle_hash"), ["table", "bucket", "slice"])
-        is_new = F.least(this_visit, *visits) == this_visit
+        is_new = self._first_visit == len(self._segments) * radius + F.col("table")
         useful = fetched.where((distance <= F.col("bound")) & is_new)
         neighbours = F.explode("ids").alias("neighbour_id")
         hits = useful.select("code", distance.alias("distance"), neighbours)
@@ -141,7 +146,7 @@ class HammingIndex:
         require(k >= 1, "k must be at least 1")
         k, bits = min(k, self._size), sum(self._widths)
         asked = self._coded(queries, id_col, code_col)
-        entries = self._in_buckets(staged(_smallest(self._rows, "id", k), "index-entries"))
+        entries = staged(_smallest(self._rows, "id", k), "index-entries").select("*", self._buckets)
         tables = self._sliced(entries, F.pmod(F.xxhash64("code"), "slices"))
         tables = tables.withColumnsRenamed({"code": "other", "smallest": "ids"})
 
