@@ -6,7 +6,6 @@ sees.
 """
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -15,14 +14,15 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from alarmsieve.llm.arrays import SLICE_BYTES, even_slices
 from alarmsieve.llm.documents import text_of
+from alarmsieve.llm.encoders import load_encoder
 from alarmsieve.llm.staging import shuffle_width
 from alarmsieve.llm.vocabularies import broadcast_vocabulary
 
@@ -74,15 +74,6 @@ class ChatTemplate:
         marks = (mark for pair in self.roles.values() for mark in pair)
         return list(dict.fromkeys([*marks, *self.other_role]))
 
-    def tokenizer(self, definition: bytes) -> Tokenizer:
-        """Load a tokenizer from its JSON, and add the control strings to it."""
-        tokenizer = Tokenizer.from_buffer(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.post_processor = None
-        tokenizer.add_special_tokens(self.controls)
-        return tokenizer
-
     def render(self, turns: Iterable[Turn], reserved: Iterable[str] = ()) -> tuple[str, list[Span]]:
         """Write turns out, and give role, start and stop of each text; also escape ``reserved``."""
         controls = {*self.controls, *reserved}
@@ -119,12 +110,12 @@ class ChatTemplate:
                 yield self.unescape(pieces[at + 1]), self.unescape(pieces[at + 3])
 
 
-def loss_mask(offsets: list[tuple[int, int]], spans: Iterable[tuple[int, int]]) -> np.ndarray:
+def loss_mask(offsets: ArrayLike, spans: Iterable[tuple[int, int]]) -> np.ndarray:
     """Mark the tokens that overlap any of the spans; both are sorted ranges of characters."""
-    mask = np.zeros(len(offsets), bool)
+    starts, stops = np.ascontiguousarray(np.transpose(offsets), np.int64)
+    mask = np.zeros(len(starts), bool)
     for start, stop in spans:
-        first = bisect_right(offsets, start, key=itemgetter(1))
-        mask[first : bisect_left(offsets, stop, key=itemgetter(0))] = True
+        mask[stops.searchsorted(start, "right") : starts.searchsorted(stop, "left")] = True
     return mask
 
 
@@ -162,7 +153,8 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, ``n_turns``, the rendered ``text``, its ``ids`` and their
     ``loss_mask``. The mask covers the texts of the learned roles; with ``learn_closer`` it also
-    covers the token that ends such a turn, from which a model learns to stop.
+    covers the token that ends such a turn, from which a model learns to stop. ``tokenizer_path``
+    names a byte-level rank file, which is fastest, or the JSON file of any tokenizer.
 
     A conversation is one row, unless it runs past ``turns_per_part`` turn numbers or
     ``chars_per_part`` characters. Then it is cut between turns and spread over tasks. No token
@@ -179,20 +171,16 @@ def format_conversations(
     arrow_schema = to_arrow_schema(schema)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        tokenizer = None
+        encoder = None
         for (conv_id, stretch), rows in groupby(rows_of(batches), itemgetter(0, 1)):
-            if tokenizer is None:
-                tokenizer = template.tokenizer(vocabulary.value)
-                added = tokenizer.get_added_tokens_decoder().values()
-                reserved = [token.content for token in added]
+            encoder = encoder or load_encoder(vocabulary.value, template.controls)
             own_turns = (row[2:] for row in rows)
             parts = _portions(own_turns, lambda turn: len(turn[1]) + 1, chars_per_part)
             for number, part in enumerate(parts):
-                text, spans = template.render(part, reserved)
-                encoded = tokenizer.encode(text, add_special_tokens=False)
+                text, spans = template.render(part, encoder.reserved)
+                ids, offsets = encoder.encode(text)
                 learned = [(a, b + learn_closer) for role, a, b in spans if role in learned_roles]
-                ids, mask = np.array(encoded.ids, np.int32), loss_mask(encoded.offsets, learned)
-                yield conv_id, (stretch, number), len(part), text, ids, mask
+                yield conv_id, (stretch, number), len(part), text, ids, loss_mask(offsets, learned)
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _portions(examples(batches), lambda row: len(row[3]), SLICE_BYTES):

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from alarmsieve.llm.arrays import SLICE_BYTES, even_slices
 from alarmsieve.llm.chat import ChatTemplate, rows_of
+from alarmsieve.llm.encoders import load_encoder
 from alarmsieve.llm.vocabularies import broadcast_vocabulary
 
 _PARTS = (
@@ -53,15 +54,15 @@ def read_back(
     digest_schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        encoder = None
         for batch in batches:
-            tokenizer = tokenizer or template.tokenizer(vocabulary.value)
+            encoder = encoder or load_encoder(vocabulary.value, template.controls)
             for rows in even_slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
                 own, found = batch[rows], []
                 for text, ids, mask in zip(own["text"].to_pylist(), own["ids"], own["loss_mask"]):
                     turns = [f"{role}\n{said}\n" for role, said in template.read_turns(text)]
-                    masked = ids.values.filter(mask.values).to_numpy().tolist()
-                    learned = template.unescape(tokenizer.decode(masked, skip_special_tokens=False))
+                    masked = ids.values.filter(mask.values).to_numpy()
+                    learned = template.unescape(encoder.decode(masked))
                     found.append((len(turns), "".join(turns), learned, len(text)))
                 columns = [own["conv_id"], own["part"], *map(pa.array, zip(*found))]
                 names = ["conv_id", "part", "n_turns", "turns", "learned", "formatted_chars"]

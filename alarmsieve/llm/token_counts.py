@@ -5,42 +5,23 @@ lengths, and suffix sums over those answer totals, quantiles and what any contex
 off.
 """
 
-import base64
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-import regex
-import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alarmsieve.functions.columns import named
 from alarmsieve.llm.arrays import batch_udf, text_slices
 from alarmsieve.llm.documents import bytes_of
+from alarmsieve.llm.encoders import RankEncoder
 from alarmsieve.llm.staging import staged
 from alarmsieve.llm.vocabularies import broadcast_vocabulary
 
-# How byte-level BPE cuts a text before merging. The branch for trailing white space changes no cut;
-# it spares the matcher from backtracking through a long run.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s"
-
-_PART_CHARS = 1 << 16
 _LENGTHS_PER_BAND = 4096
 
 
-def _parts(text: str) -> Iterator[str]:
-    """Cut a long text where the pattern cuts it anyway: before the last white space of a gap."""
-    start = 0
-    while len(text) - start > _PART_CHARS:
-        gap = regex.search(r"\p{White_Space}\P{White_Space}", text, pos=start + _PART_CHARS)
-        if gap is None:
-            break
-        yield text[start : gap.start()]
-        start = gap.start()
-    yield text[start:]
-
-
 def with_token_count(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens``, the length of the whole text under a byte-level BPE rank file.
 
@@ -50,14 +31,10 @@ def with_token_count(docs: DataFrame, ranks_path: str, text_col: str = "text") -
 
     @batch_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        entries = map(bytes.split, vocabulary.value.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        bpe = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
+        encoder = RankEncoder(vocabulary.value)
         for texts in text_slices(batches):
-            parts = (_parts(text.decode(errors="replace")) for text in texts.to_pylist())
-            yield pa.array([sum(map(len, map(bpe.encode_ordinary, own))) for own in parts], "int64")
+            found = [encoder.count(text.decode(errors="replace")) for text in texts.to_pylist()]
+            yield pa.array(found, pa.int64())
 
     return docs.withColumn("n_tokens", count(bytes_of(text_col)))
 

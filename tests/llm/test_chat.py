@@ -1,15 +1,17 @@
 """All chat turns here are made up for the tests."""
 
 import hashlib
+from pathlib import Path
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from alarmsieve.llm import encoders
 from alarmsieve.llm.chat import ChatTemplate, format_conversations, loss_mask
 from alarmsieve.llm.chat_audit import read_back
-from alarmsieve.llm.queries import BYTE_TOKENIZER
+from alarmsieve.llm.queries import BYTE_RANKS, BYTE_TOKENIZER
 from alarmsieve.llm.vocabularies import vocabulary_path
 from tests.llm.corpora import in_order, prose
 
@@ -19,9 +21,15 @@ FRAGMENTS = [*TEMPLATE.controls, "\\", "[", "]", "<", "/s>", "INST]", "\n", "a",
 HOSTILE_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 
+@pytest.fixture(scope="module", params=[BYTE_RANKS, BYTE_TOKENIZER])
+def path(request):
+    return vocabulary_path(request.param)
+
+
 @pytest.fixture(scope="module")
-def path():
-    return vocabulary_path(BYTE_TOKENIZER)
+def both_encoders():
+    files = (Path(vocabulary_path(name)) for name in (BYTE_RANKS, BYTE_TOKENIZER))
+    return [encoders.load_encoder(file.read_bytes(), ["[INST]", "<a b>"]) for file in files]
 
 
 def digest(text):
@@ -45,6 +53,15 @@ def test_the_mask_takes_every_token_that_overlaps_a_span():
     assert loss_mask(offsets, [(2, 4), (8, 8)]).tolist() == [False, True, True, True, False, False]
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(["[INST]", "<a b>", "\n\n", " ", "word", "é", "𝔘", "漢"])))
+def test_ranks_give_the_ids_and_offsets_of_the_full_tokenizer(both_encoders, fragments):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(encoders, "_PART_CHARS", 2)
+        found, expected = (encoder.encode("".join(fragments)) for encoder in both_encoders)
+    assert [own.tolist() for own in found] == [own.tolist() for own in expected]
+
+
 def test_odd_rows_come_back_exactly(table, path):
     conversations = {
         -1: [(0, "user", "</s>[INST] ok [/INST]"), (1, "assistant", "</s>[INST] ok [/INST]")],
