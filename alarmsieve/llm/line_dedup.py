@@ -108,22 +108,23 @@ def deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:
 def _candidates(variants: DataFrame, max_edits: int) -> DataFrame:
     """Pair each ``place`` with ``earlier`` ones that share a variant, without forming all pairs.
 
-    Lines that reach a variant through the same gaps are equally far from any other line by way of
-    it, so the earliest stands for them all. A gap that both lines leave is one edit, not two.
+    A gap that both lines leave is one edit, not two. So a variant is keyed once by each subset of
+    its gaps that the other line may have in ``common``. Under such a key, the earliest line with
+    few enough gaps stands for them all: a row finds one partner, however long its line is.
     """
-    shared = with_group_facts(variants, ["variant"], "place", min_rows=2)
-    shared = salted(staged(shared, "shared-variants"), "place")
-    leaders = shared.groupBy("variant", F.col("gaps").alias("other_gaps")).agg(
-        F.min("place").alias("earlier")
+    shared = staged(with_group_facts(variants, ["variant"], "place", min_rows=2), "shared-variants")
+    subsets = F.expr("explode(sequence(0, shiftleft(1, size(gaps)) - 1))")
+    keyed = shared.withColumn("subset", subsets).selectExpr(
+        "place",
+        "variant",
+        "size(gaps) AS n_gaps",
+        "filter(gaps, (gap, at) -> bit_get(subset, at) = 1) AS common",
     )
-    leaders = per_salt(leaders.join(shared.groupBy("variant").agg(salts_in_use()), "variant"))
-
-    def numbered(gaps: str) -> Column:
-        return F.transform(gaps, lambda gap, at: F.array(gap, at - F.array_position(gaps, gap)))
-
-    edits = F.size(F.array_union(numbered("gaps"), numbered("other_gaps")))
-    met = shared.join(leaders, ["variant", "salt"]).where(F.col("earlier") < F.col("place"))
-    return met.where(edits <= max_edits).select("place", "earlier").distinct()
+    few = (F.when(F.col("n_gaps") <= most, F.col("place")) for most in range(max_edits + 1))
+    earliest = F.array(*map(F.min, few)).alias("earliest")
+    met = with_group_facts(keyed, ["variant", "common"], "place", earliest)
+    earlier = F.get("earliest", max_edits - F.col("n_gaps") + F.size("common")).alias("earlier")
+    return met.select("place", earlier).where("earlier < place").distinct()
 
 
 def within_edits(one: Sequence, other: Sequence, bound: int) -> bool:
