@@ -8,7 +8,7 @@ sees.
 import re
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -30,8 +30,8 @@ Turn = tuple[str, str]
 Span = tuple[str, int, int]
 
 _FORMATTED = (
-    "conv_id long, part struct<stretch: long, number: int>, n_turns int, text string, "
-    "ids array<int>, loss_mask array<boolean>"
+    "conv_id long, part struct<stretch: long, number: int>, is_whole boolean, n_turns int, "
+    "text string, ids array<int>, loss_mask array<boolean>"
 )
 
 
@@ -139,6 +139,36 @@ def _portions(items: Iterable, size_of, limit: int) -> Iterator[list]:
         yield portion
 
 
+def _by_stretch(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Bring together, in order, the turns of each ``stretch`` of a conversation's turn numbers.
+
+    A stretch that is its conversation's only one opens with a mark, a row without a role.
+    """
+    number = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
+    valid = (F.make_valid_utf8(text_of(name)).alias(name) for name in ("role", "text"))
+    rows = turns.select(F.col("conv_id").cast("long"), number.alias("turn"), *valid)
+    rows = rows.withColumn("stretch", F.expr(f"turn div {int(turns_per_part)}"))
+    ends = F.min("stretch").alias("stretch"), F.max("stretch").alias("last")
+    alone = rows.groupBy("conv_id").agg(*ends).where("stretch = last")
+    marks = alone.selectExpr("conv_id", "stretch", "'' AS text")
+    return (
+        rows.unionByName(marks, allowMissingColumns=True)
+        .repartition(shuffle_width(turns.sparkSession), "conv_id", "stretch")
+        .sortWithinPartitions("conv_id", "stretch", "turn", "role", "text")
+        .select("conv_id", "stretch", "role", "text")
+    )
+
+
+def _parts(stretch: Iterator[Turn], chars_per_part: int) -> Iterator[tuple[int, bool, list[Turn]]]:
+    """Cut a stretch into numbered parts, and tell of each whether it is the whole conversation."""
+    first = next(stretch)
+    alone = first[0] is None
+    turns = stretch if alone else chain([first], stretch)
+    parts = _portions(turns, lambda turn: len(turn[1]) + 1, chars_per_part)
+    for number, (part, following) in enumerate(pairwise(chain(parts, [None]))):
+        yield number, alone and number == 0 and following is None, part
+
+
 def format_conversations(
     turns: DataFrame,
     tokenizer_path: str,
@@ -156,17 +186,16 @@ def format_conversations(
     covers the token that ends such a turn, from which a model learns to stop. ``tokenizer_path``
     names a byte-level rank file, which is fastest, or the JSON file of any tokenizer.
 
-    A conversation is one row, unless it runs past ``turns_per_part`` turn numbers or
-    ``chars_per_part`` characters. Then it is cut between turns and spread over tasks. No token
-    crosses a control string, so its rows in the order of ``part`` add up to exactly the text, ids
-    and mask of the whole.
+    A conversation is one row, marked ``is_whole``, unless it runs past ``turns_per_part`` turn
+    numbers or ``chars_per_part`` characters. Then it is cut between turns and spread over tasks. No
+    token crosses a control string, so its rows in the order of ``part`` add up to exactly the text,
+    ids and mask of the whole.
 
     Turns are ordered by number, null last, then by role and text; repeated rows are repeated turns.
     A null role or text is empty, and rows without a ``conv_id`` are one conversation. Other columns
     are ignored. No rows give no rows.
     """
-    spark = turns.sparkSession
-    vocabulary = broadcast_vocabulary(spark, tokenizer_path)
+    vocabulary = broadcast_vocabulary(turns.sparkSession, tokenizer_path)
     schema = StructType.fromDDL(_FORMATTED)
     arrow_schema = to_arrow_schema(schema)
 
@@ -174,22 +203,15 @@ def format_conversations(
         encoder = None
         for (conv_id, stretch), rows in groupby(rows_of(batches), itemgetter(0, 1)):
             encoder = encoder or load_encoder(vocabulary.value, template.controls)
-            own_turns = (row[2:] for row in rows)
-            parts = _portions(own_turns, lambda turn: len(turn[1]) + 1, chars_per_part)
-            for number, part in enumerate(parts):
+            for number, is_whole, part in _parts((row[2:] for row in rows), chars_per_part):
                 text, spans = template.render(part, encoder.reserved)
                 ids, offsets = encoder.encode(text)
                 learned = [(a, b + learn_closer) for role, a, b in spans if role in learned_roles]
-                yield conv_id, (stretch, number), len(part), text, ids, loss_mask(offsets, learned)
+                mask = loss_mask(offsets, learned)
+                yield conv_id, (stretch, number), is_whole, len(part), text, ids, mask
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _portions(examples(batches), lambda row: len(row[3]), SLICE_BYTES):
+        for rows in _portions(examples(batches), lambda row: len(row[4]), SLICE_BYTES):
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
 
-    number = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
-    valid = (F.make_valid_utf8(text_of(name)).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.col("conv_id").cast("long"), number.alias("turn"), *valid)
-    rows = rows.withColumn("stretch", F.expr(f"turn div {int(turns_per_part)}"))
-    spread = rows.repartition(shuffle_width(spark), "conv_id", "stretch")
-    ordered = spread.sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.select("conv_id", "stretch", "role", "text").mapInArrow(formatted, schema)
+    return _by_stretch(turns, turns_per_part).mapInArrow(formatted, schema)

@@ -17,8 +17,8 @@ from alarmsieve.llm.encoders import load_encoder
 from alarmsieve.llm.vocabularies import broadcast_vocabulary
 
 _PARTS = (
-    "conv_id long, part struct<stretch: long, number: int>, n_turns long, turns string, "
-    "learned string, formatted_chars long"
+    "conv_id long, part struct<stretch: long, number: int>, is_whole boolean, n_turns long, "
+    "turns string, learned string, formatted_chars long"
 )
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
@@ -27,18 +27,22 @@ _DIGESTS = (
 
 
 def _digests(parts: Iterator[tuple]) -> Iterator[tuple]:
-    """Fold sorted parts into one row per conversation, holding one part at a time."""
+    """Fold sorted parts into one row per conversation, holding one part at a time.
+
+    A whole conversation comes with its digests in place of its texts.
+    """
     for conv_id, own in groupby(parts, itemgetter(0)):
         all_turns, all_learned = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
-        for _, _, count, turns, learned, chars in own:
-            all_turns.update(turns.encode())
-            all_learned.update(learned.encode())
+        for _, _, is_whole, count, turns, learned, learned_chars, chars in own:
+            all_turns.update(turns)
+            all_learned.update(learned)
             n_turns += count
-            loss_chars += len(learned)
+            loss_chars += learned_chars
             formatted_chars += chars
-        turns_digest, loss_digest = all_turns.hexdigest(), all_learned.hexdigest()
-        yield conv_id, n_turns, turns_digest, loss_chars, loss_digest, formatted_chars
+        if not is_whole:
+            turns, learned = all_turns.digest(), all_learned.digest()
+        yield conv_id, n_turns, turns.hex(), loss_chars, learned.hex(), formatted_chars
 
 
 def read_back(
@@ -48,9 +52,11 @@ def read_back(
 
     ``n_turns`` and ``turns_sha256`` cover the turns found in the text, each as role, line feed,
     text and line feed. ``loss_chars`` and ``loss_sha256`` cover what the masked ids decode to,
-    unescaped. ``formatted_chars`` is the length of the rendered text.
+    unescaped. ``formatted_chars`` is the length of the rendered text. Only the texts of
+    conversations in several parts are shuffled.
     """
     vocabulary = broadcast_vocabulary(formatted.sparkSession, tokenizer_path)
+    part_schema = StructType.fromDDL(_PARTS)
     digest_schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,15 +70,23 @@ def read_back(
                     masked = ids.values.filter(mask.values).to_numpy()
                     learned = template.unescape(encoder.decode(masked))
                     found.append((len(turns), "".join(turns), learned, len(text)))
-                columns = [own["conv_id"], own["part"], *map(pa.array, zip(*found))]
-                names = ["conv_id", "part", "n_turns", "turns", "learned", "formatted_chars"]
-                yield pa.record_batch(columns, names)
+                kept = own.select(["conv_id", "part", "is_whole"]).columns
+                yield pa.record_batch([*kept, *map(pa.array, zip(*found))], part_schema.names)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = _digests(rows_of(batches, "turns"))
         while rows := list(islice(conversations, 4096)):
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=digest_schema)
 
-    parts = formatted.mapInArrow(read, _PARTS)
+    parts = formatted.mapInArrow(read, part_schema).selectExpr(
+        "conv_id",
+        "part",
+        "is_whole",
+        "n_turns",
+        "if(is_whole, unhex(sha2(turns, 256)), binary(turns)) AS turns",
+        "if(is_whole, unhex(sha2(learned, 256)), binary(learned)) AS learned",
+        "length(learned) AS loss_chars",
+        "formatted_chars",
+    )
     ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return ordered.mapInArrow(digest, _DIGESTS)

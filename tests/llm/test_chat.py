@@ -99,5 +99,15 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(table, path):
         assert [item for part in parts for item in part[column]] == list(whole[column])
 
 
+@pytest.mark.parametrize("limit", [{"turns_per_part": 16}, {"chars_per_part": 200}])
+def test_a_cut_conversation_reads_back_like_a_whole_one(table, path, limit):
+    rows = [(1, n, "assistant", prose(n, 5)) for n in range(40)]
+    turns = table(SCHEMA, [*rows, (2, 500, "user", "late"), (None, 0, "user", "no id")])
+    whole, cut = format_conversations(turns, path), format_conversations(turns, path, **limit)
+    marks = set(cut.select("conv_id", "is_whole").collect())
+    assert marks == {(1, False), (2, True), (None, True)}
+    assert in_order(read_back(cut, path).collect()) == in_order(read_back(whole, path).collect())
+
+
 def test_no_rows(table, path):
     assert read_back(format_conversations(table(SCHEMA, []), path), path).collect() == []
