@@ -16,6 +16,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path out with its file system and from the root, so it means the same everywhere."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names in a folder, sorted. A file lists itself, and an absent path nothing."""
     system, location = _locate(spark, folder)
