@@ -5,7 +5,7 @@ they are compressed and can be read by column.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,34 +22,51 @@ _FORMAT = {"format": "parquet", "compression": "zstd"}
 
 
 @contextmanager
-def _staging(spark: SparkSession) -> Iterator[None]:
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the actions in a block, and restore them after it."""
     with ExitStack() as restore:
-        for name, value in _WHILE_STAGING.items():
+        for name, value in values.items():
             restore.callback(spark.conf.set, name, spark.conf.get(name))
             spark.conf.set(name, value)
         yield
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Compute the rows once, into a folder that must be new."""
+    with session_settings(rows.sparkSession, _WHILE_STAGING):
+        rows.write.save(path, **_FORMAT)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into a new folder under ``spark.checkpoint.dir``."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    with _staging(spark):
-        rows.write.save(path, **_FORMAT)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def staged_in_order(rows: DataFrame, key: str, shards: int, purpose: str) -> DataFrame:
-    """Stage rows in shards sorted by a key. Such tables merge with neither a shuffle nor a sort."""
-    spark = rows.sparkSession
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """Lend a name in the catalog, through which alone Spark learns of shards. The files stay."""
     name = f"staged_{uuid.uuid4().hex}"
-    with _staging(spark):
-        writer = rows.write.bucketBy(shards, key).sortBy(key)
-        writer.saveAsTable(name, path=scratch_folder(spark, purpose), **_FORMAT)
-    # The DataFrame remembers the layout, so the catalog need not; the files stay.
-    table = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return table
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_in_order(rows: DataFrame, path: str, key: str, shards: int) -> None:
+    """Write rows to a new folder, in shards that are sorted by a key."""
+    spark = rows.sparkSession
+    with session_settings(spark, _WHILE_STAGING), _passing_table(spark) as name:
+        rows.write.bucketBy(shards, key).sortBy(key).saveAsTable(name, path=path, **_FORMAT)
+
+
+def read_in_order(spark: SparkSession, path: str, schema: str, key: str, shards: int) -> DataFrame:
+    """Read what ``write_in_order`` wrote. Such tables merge with neither a shuffle nor a sort."""
+    layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(shards)} BUCKETS"
+    with _passing_table(spark) as name:
+        create = f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {{path}}"
+        spark.sql(create, path=path)
+        return spark.table(name)
 
 
 def shuffle_width(spark: SparkSession) -> int:

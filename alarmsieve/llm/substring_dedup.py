@@ -177,6 +177,54 @@ def _cut_spans(text: Column, spans: Column) -> Column:
     return cut(text, spans)
 
 
+def _keyed_bytes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(document_key(id_col, text_col), bytes_of(text_col)).toDF("document", "bytes")
+
+
+def index_batch(
+    index: SuffixIndex,
+    docs: DataFrame,
+    name: str,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> None:
+    """Add newly arrived documents to an index, without reading the earlier ones.
+
+    A batch whose name the index has already changes nothing, so a job can simply be run again.
+    """
+    if name not in index.batch_names:
+        suffixes = sample_suffixes(_keyed_bytes(docs, id_col, text_col), index.window, index.depth)
+        index.add(staged(suffixes, "suffixes"), name)
+
+
+def remove_indexed_repeats(
+    docs: DataFrame,
+    index: SuffixIndex,
+    *,
+    max_group: int = 16_384,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Do what ``remove_repeated_substrings`` does, given an index of just these documents."""
+    texts, matches = _keyed_bytes(docs, id_col, text_col), index.matches
+    period_stop = F.col("start") + F.col("repeats") * F.col("windows") + index.window - 1
+    periodic = matches.select("place.*").where("repeats > 1")
+    spans = repeated_spans(texts, matches, index.window, index.depth, max_group).unionByName(
+        periodic.select("document", "start", period_stop.alias("stop"))
+    )
+    listed = spans.groupBy("document").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+
+    key, name = document_key(id_col, text_col), spare_name(docs, "_spans")
+    listed = staged(listed, "spans")
+    marked = with_joined_results(docs, key, listed, lambda row: {name: row["spans"]})
+    return with_results(
+        marked,
+        _cut_spans(bytes_of(text_col), F.col(name)),
+        lambda cut: {"removed_spans": cut["spans"], "kept_bytes": cut["kept"]},
+    ).drop(name)
+
+
 def remove_repeated_substrings(
     docs: DataFrame,
     window: int = 400,
@@ -200,26 +248,10 @@ def remove_repeated_substrings(
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
-    depth = min(depth, window)
-    key = document_key(id_col, text_col)
-    texts = docs.select(key.alias("document"), bytes_of(text_col).alias("bytes"))
-    suffixes = staged(sample_suffixes(texts, window, depth), "suffixes")
-    index = SuffixIndex(docs.sparkSession)
+    index = SuffixIndex(docs.sparkSession, window=window, depth=depth)
+    texts = _keyed_bytes(docs, id_col, text_col)
+    suffixes = staged(sample_suffixes(texts, window, index.depth), "suffixes")
     for batch in range(batches):
         index.add(suffixes.where(F.pmod(F.xxhash64("place.document"), F.lit(batches)) == batch))
-
-    period_stop = F.col("start") + F.col("repeats") * F.col("windows") + window - 1
-    periodic = suffixes.select("place.*").where("repeats > 1")
-    spans = repeated_spans(texts, index.matches, window, depth, max_group).unionByName(
-        periodic.select("document", "start", period_stop.alias("stop"))
-    )
-    listed = spans.groupBy("document").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-
-    name = spare_name(docs, "_spans")
-    listed = staged(listed, "spans")
-    marked = with_joined_results(docs, key, listed, lambda row: {name: row["spans"]})
-    return with_results(
-        marked,
-        _cut_spans(bytes_of(text_col), F.col(name)),
-        lambda cut: {"removed_spans": cut["spans"], "kept_bytes": cut["kept"]},
-    ).drop(name)
+    columns = {"id_col": id_col, "text_col": text_col}
+    return remove_indexed_repeats(docs, index, max_group=max_group, **columns)

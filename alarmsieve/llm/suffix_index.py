@@ -21,11 +21,16 @@ from pyspark.sql import functions as F
 
 from alarmsieve.llm.arrays import SLICE_BYTES, even_slices, joined_bytes, struct_of
 from alarmsieve.llm.salting import per_salt, salted, salts_in_use
-from alarmsieve.llm.staging import shuffle_width, staged, staged_in_order
-from alarmsieve.runtime import local_table
+from alarmsieve.llm.staging import read_in_order, shuffle_width, stored, write_in_order
+from alarmsieve.runtime import scratch_folder
+from alarmsieve.settings import require
+from alarmsieve.sources import storage
+from alarmsieve.sources.versions import VersionedFolder
 
 DOCUMENT = "struct<id: long, version: long>"
 _PLACE = f"struct<document: {DOCUMENT}, start: int, lead: int, windows: int, repeats: int>"
+_SUFFIX = f"prefix binary, place {_PLACE}"
+_MANIFEST = "index.json"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -95,7 +100,7 @@ def sample_suffixes(texts: DataFrame, window: int, depth: int) -> DataFrame:
                 yield pa.record_batch({"prefix": pa.array(prefixes, pa.binary()), "place": places})
 
     long_enough = texts.where(F.length("bytes") >= window).select("document", "bytes")
-    return long_enough.mapInArrow(suffixes, f"prefix binary, place {_PLACE}")
+    return long_enough.mapInArrow(suffixes, _SUFFIX)
 
 
 @dataclass(frozen=True)
@@ -113,37 +118,64 @@ class SuffixIndex:
     the others are recorded as matched already. Shards are therefore even however often a passage
     recurs, and scans and merges run shard against shard, without a shuffle. After ``n`` batches
     there is a level for each binary digit of ``n`` that is 1.
+
+    With a ``folder`` the index outlives the session, and a later one goes on from it, whatever its
+    shuffle width. A batch counts only once all of it is written, so a run may stop at any time.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        self.levels: list[Level] = []
-        self._shards = shuffle_width(spark)
-        self._matches = local_table(spark, [], f"place {_PLACE}")
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, window: int = 400, depth: int = 48
+    ) -> None:
+        self.window, self.depth = window, min(depth, window)
+        folder = storage.qualified(spark, folder or scratch_folder(spark, "suffix-index"))
+        self._spark, self._folder = spark, VersionedFolder(spark, folder)
+        self._layout = {"window": self.window, "depth": self.depth, "shards": shuffle_width(spark)}
+        versions = self._folder.versions()
+        if versions:
+            self._layout = storage.read_json(spark, f"{versions[-1].path}/{_MANIFEST}")
+            same = (self._layout["window"], self._layout["depth"]) == (self.window, self.depth)
+            require(same, f"the index in {folder} was built with other settings: {self._layout}")
+        # A level lies with the batch that completed it.
+        n = len(versions)
+        sizes = (1 << bit for bit in reversed(range(n.bit_length())) if n >> bit & 1)
+        self.levels = [self._level(versions[n - n % size - 1].path, size) for size in sizes]
+
+    @property
+    def batch_names(self) -> list[str]:
+        """The names of the batches so far, oldest first."""
+        return [version.tag for version in self._folder.versions()]
 
     @property
     def matches(self) -> DataFrame:
         """The ``place`` of every matched suffix; one may be listed more than once."""
-        return self._matches
+        paths = (f"{version.path}/matches" for version in self._folder.versions())
+        return self._spark.read.schema(f"place {_PLACE}").parquet(*paths)
 
-    def add(self, suffixes: DataFrame) -> None:
+    def add(self, suffixes: DataFrame, name: str = "") -> None:
         """Sort a batch, scan it against every level, and merge levels of equal size."""
         members = salted(suffixes, "place")
-        tied = (F.count("*") > 1).alias("tied")
+        tied = (F.sum("place.repeats") > 1).alias("tied")
         firsts = members.groupBy("prefix").agg(F.min("place").alias("place"), tied, salts_in_use())
-        array = self._sorted(firsts)
-        ties = members.join(per_salt(array.where("tied").drop("place")), ["prefix", "salt"], "semi")
-
-        new = Level(1, array.select("prefix", "place"))
-        found = [ties.select("place"), *(self._merge_scan(new, level) for level in self.levels)]
-        matches = staged(reduce(DataFrame.unionByName, found), "suffix-matches")
-
         levels = list(self.levels)
-        while levels and levels[-1].batches == new.batches:
-            new = self._merge(levels.pop(), new)
-        self.levels, self._matches = [*levels, new], self._matches.unionByName(matches)
-
-    def _sorted(self, suffixes: DataFrame) -> DataFrame:
-        return staged_in_order(suffixes, "prefix", self._shards, "suffix-level")
+        with self._folder.new_version(name) as path:
+            new = self._written(firsts, path, 1)
+            array = self._spark.read.schema(firsts.schema).parquet(f"{path}/level-1")
+            repeated = per_salt(array.where("tied").drop("place"))
+            ties = members.join(repeated, ["prefix", "salt"], "semi").select("place")
+            scans = (self._merge_scan(new, level) for level in levels)
+            stored(reduce(DataFrame.unionByName, scans, ties), f"{path}/matches")
+            while levels and levels[-1].batches == new.batches:
+                new = self._written(self._merged(levels.pop(), new), path, 2 * new.batches)
+            storage.write_json(self._spark, f"{path}/{_MANIFEST}", self._layout)
+        self.levels = [*levels, new]
+
+    def _level(self, path: str, batches: int) -> Level:
+        folder, shards = f"{path}/level-{batches}", self._layout["shards"]
+        return Level(batches, read_in_order(self._spark, folder, _SUFFIX, "prefix", shards))
+
+    def _written(self, suffixes: DataFrame, path: str, batches: int) -> Level:
+        write_in_order(suffixes, f"{path}/level-{batches}", "prefix", self._layout["shards"])
+        return self._level(path, batches)
 
     @staticmethod
     def _side_by_side(one: Level, other: Level, how: str) -> DataFrame:
@@ -154,7 +186,6 @@ class SuffixIndex:
         both = F.explode(F.array("place", "other_place")).alias("place")
         return self._side_by_side(new, old, "inner").select(both)
 
-    def _merge(self, old: Level, new: Level) -> Level:
+    def _merged(self, old: Level, new: Level) -> DataFrame:
         first = F.least("place", "other_place").alias("place")
-        merged = self._side_by_side(old, new, "full").select("prefix", first)
-        return Level(old.batches + new.batches, self._sorted(merged))
+        return self._side_by_side(old, new, "full").select("prefix", first)
