@@ -4,6 +4,7 @@ If no piece reaches across the marker that begins a word, a text's ids are those
 words, called chunks, one after the other. Each distinct chunk of the corpus is then segmented just
 once. Word frequencies are as skewed as keys can be, so the table is joined back in two parts: a
 bounded head of frequent chunks is broadcast, and all other chunks meet the table in a shuffle.
+There, a chunk that is frequent but too long for the head is dealt to several tasks.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -41,6 +42,9 @@ _MAX_HEAD_CHUNK_BYTES = 48
 _LOOKUP_BYTES = 4 << 20
 _ITEMS_PER_SLICE = 1 << 17
 
+# A chunk's uses are cut into portions of this share of all uses, so at most that many are cut.
+_PORTIONS, _MIN_PORTION_ROWS = 1 << 14, 1024
+
 
 def _check_model(model: SentencePieceProcessor) -> None:
     """Refuse a model under which a text's ids might differ from those of its chunks."""
@@ -120,6 +124,25 @@ def _slots(chunks: pa.ListArray, head: Broadcast) -> pa.Array:
     return pc.index_in(chunks.values, value_set=head.value[0]).fill_null(-1)
 
 
+def join_chunks(uses: DataFrame, table: DataFrame) -> DataFrame:
+    """Add the table's ``ids`` to rows of a ``chunk``, and the ``portion`` in which each met them.
+
+    Only hashes of the chunks that need several portions are broadcast, so their length is no risk.
+    """
+    total = table.agg(F.sum("count")).first()[0] or 0
+    portions = F.ceil(F.col("count") / max(total / _PORTIONS, _MIN_PORTION_ROWS)).cast("int")
+    crowded = table.where(portions > 1).groupBy(F.xxhash64("chunk").alias("digest"))
+    crowded = F.broadcast(crowded.agg(F.max(portions).alias("portions")))
+
+    def dealt(rows: DataFrame, choice: Column) -> DataFrame:
+        sized = rows.join(crowded, F.xxhash64("chunk") == F.col("digest"), "left")
+        return sized.fillna({"portions": 1}).select(*rows.columns, choice.alias("portion"))
+
+    asking = dealt(uses, F.pmod(F.hash(*uses.columns), "portions"))
+    copies = dealt(table.select("chunk", "ids"), F.expr("explode(sequence(0, portions - 1))"))
+    return asking.join(copies.hint("merge"), ["chunk", "portion"])
+
+
 def _rare_ids(texts: DataFrame, table: DataFrame, head: Broadcast) -> DataFrame:
     """List, per document and by position, the ids of the chunks that the head lacks."""
 
@@ -136,7 +159,7 @@ def _rare_ids(texts: DataFrame, table: DataFrame, head: Broadcast) -> DataFrame:
 
     document = texts.schema["document"].dataType.simpleString()
     wanted = texts.mapInArrow(rare_chunks, f"document {document}, position int, chunk binary")
-    found = wanted.select("document.*", "position", "chunk").join(table.hint("merge"), "chunk")
+    found = join_chunks(wanted.select("document.*", "position", "chunk"), table)
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     listed = found.repartition("id", "version").groupBy("id", "version").agg(in_order.alias("ids"))
     return listed.select(F.struct("id", "version").alias("document"), "ids")

@@ -15,7 +15,7 @@ from alarmsieve.llm.piece_encoding import encode_pieces
 from alarmsieve.llm.quality_classifier import CompressionClassifier, fit_compression_classifier
 from alarmsieve.llm.quality_rules import apply_quality_rules
 from alarmsieve.llm.simhash import near_duplicate_groups
-from alarmsieve.llm.staging import staged
+from alarmsieve.llm.staging import session_settings, staged
 from alarmsieve.llm.substring_dedup import remove_repeated_substrings
 from alarmsieve.llm.token_counts import length_histogram, with_token_count
 from alarmsieve.llm.topics import with_size_and_topic
@@ -127,15 +127,16 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with an end id, and decode it again."""
-    # A worker holds the head of the word table besides its batch, so the batches are kept small.
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
-    model = vocabulary_path(PIECE_MODEL)
+    docs, model = read_corpus_table(spark, data_dir), vocabulary_path(PIECE_MODEL)
     # Writing JSON makes no object per id, as joining an array of strings would.
     listed = F.substring_index(F.substring_index(F.to_json("ids"), "[", -1), "]", 1)
     decimal_ids = F.replace(listed, F.lit(","), F.lit(" "))
-    return encode_pieces(read_corpus_table(spark, data_dir), model, decode=True).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(decimal_ids, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    # A worker holds the head of the word table besides its batch, so the batches are kept small.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}):
+        digests = encode_pieces(docs, model, decode=True).select(
+            "doc_id",
+            F.size("ids").cast("long").alias("n_tokens"),
+            F.sha2(decimal_ids, 256).alias("ids_sha256"),
+            F.sha2("decoded", 256).alias("decoded_sha256"),
+        )
+        return staged(digests, "piece-digests")

@@ -6,7 +6,7 @@ from sentencepiece import SentencePieceProcessor
 
 from alarmsieve.llm import queries
 from alarmsieve.llm.documents import bytes_of
-from alarmsieve.llm.piece_encoding import chunk_table, decode_pieces, encode_pieces
+from alarmsieve.llm.piece_encoding import chunk_table, decode_pieces, encode_pieces, join_chunks
 from alarmsieve.llm.vocabularies import broadcast_vocabulary, vocabulary_path
 from tests.llm.corpora import ODD_ROWS, assert_extras_untouched, in_order
 
@@ -75,3 +75,25 @@ def test_query_equals_the_library(spark, small_dir, documents, library):
     ]
     result = queries.sentencepiece_round_trip(spark, small_dir)
     assert in_order(result.collect()) == in_order(expected)
+
+
+def test_a_chunk_with_a_third_of_all_uses_is_dealt_to_many_portions(spark):
+    uses = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 'hot', string(id)) AS chunk")
+    table = uses.groupBy("chunk").count().selectExpr("*", "reverse(chunk) AS ids")
+    found = join_chunks(uses, table).where("ids = reverse(chunk)")
+    sizes = found.groupBy("chunk", "portion").count().selectExpr("sum(count)", "max(count)")
+    total, largest = sizes.first()
+    assert total == 60_000 and largest < 1200
+
+
+def test_a_frequent_word_too_long_for_the_head_gets_the_ids_of_the_library(corpus):
+    path = vocabulary_path(queries.PIECE_MODEL)
+    texts = [f"{n} " + f"{'rule=' * 12} x " * 100 for n in range(30)]
+    rows = encode_pieces(corpus(texts), path, add_eos=False).orderBy("doc_id").collect()
+    assert [row.ids for row in rows] == SentencePieceProcessor(model_file=path).encode(texts)
+
+
+def test_the_query_leaves_the_session_as_it_was(spark, small_dir, configure):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "32m"})
+    queries.sentencepiece_round_trip(spark, small_dir)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "32m"
