@@ -5,7 +5,10 @@ folder. All but the last return the columns that they were given, extra ones inc
 values are treated as each operator documents, and no rows give no rows.
 """
 
-from collections.abc import Callable
+import hashlib
+import logging
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +20,11 @@ from alarmsieve.llm.line_dedup import remove_repeated_lines
 from alarmsieve.llm.mixing import fit_mixture
 from alarmsieve.llm.piece_encoding import encode_pieces
 from alarmsieve.llm.simhash import drop_near_duplicates
-from alarmsieve.llm.staging import staged
+from alarmsieve.llm.staging import stored
 from alarmsieve.llm.topics import with_size_and_topic
 from alarmsieve.llm.vocabularies import vocabulary_path
+from alarmsieve.runtime import scratch_folder, session_builder
+from alarmsieve.sources.versions import VersionedFolder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -84,9 +89,38 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, writing and rereading each result as Parquet."""
-    docs = queries.read_corpus_table(spark, sf_dir)
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, *, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to a folder's documents, writing and rereading each result as Parquet.
+
+    Each stage has a versioned folder under ``output``, or else under the scratch space. With
+    ``resume``, a stage is skipped if it has finished there and its input lies at the same path.
+    """
+    output = output or scratch_folder(spark, "corpus")
+    docs, origin = queries.read_corpus_table(spark, sf_dir), str(sf_dir)
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        folder = VersionedFolder(spark, f"{output}/{name}")
+        tag, finished = f"from-{hashlib.sha256(origin.encode()).hexdigest()[:12]}", folder.current()
+        if resume and finished and finished.tag == tag:
+            docs, origin = spark.read.parquet(finished.path), finished.path
+        else:
+            with folder.new_version(tag) as origin:
+                docs = stored(stage(spark, docs, sf_dir), origin)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, logging where each stage wrote."""
+    parser = ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--source", required=True, help="folder of the documents and labels")
+    parser.add_argument("--output", required=True, help="folder of the stages' results")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that have finished")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("alarmsieve").setLevel(logging.INFO)
+    run(session_builder("corpus").getOrCreate(), args.source, args.output, resume=args.resume)
+
+
+if __name__ == "__main__":
+    main()

@@ -6,6 +6,7 @@ import corpus_pipeline
 from alarmsieve.llm.queries import PIECE_MODEL
 from alarmsieve.llm.staging import staged
 from alarmsieve.llm.vocabularies import vocabulary_path
+from alarmsieve.sources.tables import read_parquet
 from tests.llm.corpora import in_order, prose
 
 RESULT_NAMES = ["score", "predicted", "removed_lines", "topic", "n_tokens", "selected", "ids"]
@@ -30,6 +31,35 @@ def test_the_run_yields_the_ids_of_cleaned_documents(spark, small_dir, documents
     assert len({line for _, line in kept}) == len(kept)
 
 
+def test_a_resumed_run_redoes_only_what_is_unfinished_or_outdated(
+    spark, small_dir, documents, folder, monkeypatch
+):
+    calls, failing = [], set()
+
+    def noting(name):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            if name in failing:
+                raise OSError("stopped")
+            return docs.withColumn(name, F.lit(len(calls)))
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noting("first"), noting("second")])
+    command = ["--source", small_dir, "--output", folder]
+    corpus_pipeline.main(command)
+    failing.add("second")
+    with pytest.raises(OSError, match="stopped"):
+        corpus_pipeline.main(command)
+    failing.clear()
+    for _ in range(2):
+        corpus_pipeline.main([*command, "--resume"])
+
+    assert calls == ["first", "second", "first", "second", "second"]
+    result = read_parquet(spark, f"{folder}/second").groupBy("first", "second").count()
+    assert result.collect() == [(3, 5, documents.count())]
+
+
 def test_the_deduplicating_stages_take_effect(spark, small_dir, corpus):
     first, second = prose(0, 400), prose(1, 400)
     rewrapped = f"{first} footer".replace(" ", "\n", 3)
