@@ -147,7 +147,7 @@ def fit_model(
     features, train_rows = data.dataset.features, data.encoded(TRAIN)
     class_sizes = {"all_rows": dict(enumerate(data.dataset.class_sizes.values()))}
     if settings.oversample:
-        oversampled = oversample(train_rows, features, settings.seed, settings.neighbour_slack)
+        oversampled = oversample(train_rows, features, settings.seed, settings.neighbours)
         class_sizes["before_oversampling"] = oversampled.sizes_before
         class_sizes["after_oversampling"] = oversampled.sizes_after
         train_set = balanced_set(oversampled, features)
@@ -167,8 +167,8 @@ def _search(
         return []
     search, seed = settings.fit, settings.seed
     if settings.oversample and settings.oversample_within_folds:
-        slack = settings.neighbour_slack
-        folds = make_oversampled_folds(train_rows, train_set.features, search.folds, seed, slack)
+        leeway = settings.neighbours
+        folds = make_oversampled_folds(train_rows, train_set.features, search.folds, seed, leeway)
     else:
         folds = make_folds(train_set, search.folds, seed)
     return tune(folds, search, seed, trials)
@@ -242,7 +242,7 @@ def write_balanced_sets(
     """
     spark, data = rows.sparkSession, split_and_encode(rows, settings)
     features = data.dataset.features
-    balanced = oversample(data.encoded(TRAIN), features, settings.seed, settings.neighbour_slack)
+    balanced = oversample(data.encoded(TRAIN), features, settings.seed, settings.neighbours)
     untouched = filled(data.encoded(TEST), features).withColumn(ROW_ID, _hashed_id(ROW_ID))
     ids = {name: _hashed_id(name) for name in ("base_id", "neighbour_id")}
     ids[ROW_ID] = _hashed_id(ROW_ID, F.col(SYNTHETIC))

@@ -17,7 +17,15 @@ from alarmsieve.operators.oversampling import MISSING_AS, SYNTHETIC, Oversampled
 from alarmsieve.operators.splitting import FOLD, assign_folds, fold_sizes
 from alarmsieve.runtime import local_table, run_concurrently
 from alarmsieve.schemas import LABEL, ROW_ID
-from alarmsieve.settings import DEFAULT_SEED, FixedFit, Search, TreeParams, require
+from alarmsieve.settings import (
+    DEFAULT_SEED,
+    EXACT,
+    Approximation,
+    FixedFit,
+    Search,
+    TreeParams,
+    require,
+)
 
 # Boosting tends to stall before the learning rates of its rounds add up to this.
 USUAL_REACH = 10.0
@@ -103,7 +111,7 @@ def make_oversampled_folds(
     features: Sequence[str],
     folds: int = 5,
     seed: int = DEFAULT_SEED,
-    slack: float = 0.0,
+    leeway: Approximation = EXACT,
 ) -> list[Fold]:
     """Deal rows into folds, and only then oversample each one's train rows.
 
@@ -113,7 +121,7 @@ def make_oversampled_folds(
     n_rows = encoded.count()
 
     def build(fold: int) -> Fold:
-        oversampled = oversample(dealt.where(F.col(FOLD) != fold), features, seed, slack)
+        oversampled = oversample(dealt.where(F.col(FOLD) != fold), features, seed, leeway)
         train = balanced_set(oversampled, features)
         held_out = train.pack(dealt.where(F.col(FOLD) == fold))
         return Fold(train, held_out, n_rows - sum(oversampled.sizes_before.values()))

@@ -9,6 +9,7 @@
 With ``slack`` above 0 the radius is divided by ``1 + slack`` in step 3. Fewer rows travel, and no
 neighbour is more than that factor farther than the true one of its rank (Arya et al., 1998).
 Wide vectors visit only the cells of their own cluster; without clusters they reach nearly all.
+With ``probes``, a row visits at most so many cells, so the shuffle grows only as the rows do.
 """
 
 import math
@@ -51,6 +52,7 @@ def nearest_neighbours(
     *,
     k: int = DEFAULT_K,
     slack: float = 0.0,
+    probes: int | None = None,
     seed: int = DEFAULT_SEED,
     asks: Column | None = None,
 ) -> DataFrame:
@@ -78,7 +80,8 @@ def nearest_neighbours(
         return rows.repartition(tasks, "cell").sortWithinPartitions("cell", "visitor")
 
     located = members.mapInArrow(partial(_locate, trees), _LOCATED)
-    searched = by_cell(located).mapInArrow(partial(_search_at_home, trees, k, slack), _SEARCHED)
+    search = partial(_search_at_home, trees, k, slack, probes)
+    searched = by_cell(located).mapInArrow(search, _SEARCHED)
     candidates = by_cell(searched).mapInArrow(
         partial(_serve_visitors, k), "id bigint, neighbour_id bigint, distance double"
     )
@@ -119,7 +122,7 @@ def _locate(trees: Mapping[int, PivotCells], batches: Batches) -> Batches:
 
 
 def _search_at_home(
-    trees: Mapping[int, PivotCells], k: int, slack: float, batches: Batches
+    trees: Mapping[int, PivotCells], k: int, slack: float, probes: int | None, batches: Batches
 ) -> Batches:
     """Pass on each row with what it found at home, and a copy to each cell that it has to visit."""
     for (cell, _), run in _runs(batches):
@@ -132,9 +135,9 @@ def _search_at_home(
         table = table.append_column("distances", _lists(distances)).combine_chunks()
         yield from table.to_batches()
         label, home = divmod(cell, 1 << _NODE_BITS)
-        for node, rows in trees[label].within(residents.vectors, distances[:, -1] / (1 + slack)):
-            if node != home:
-                yield from _as_visitors(table.take(rows), label << _NODE_BITS | node).to_batches()
+        radii = distances[:, -1] / (1 + slack)
+        for node, rows in trees[label].visits(residents.vectors, radii, home, probes):
+            yield from _as_visitors(table.take(rows), label << _NODE_BITS | node).to_batches()
 
 
 def _as_visitors(rows: pa.Table, cell: int) -> pa.Table:

@@ -6,6 +6,7 @@ place between them, so the rows are made in parallel and are the same on every r
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from alarmsieve.operators.neighbours import DEFAULT_K, nearest_neighbours
 from alarmsieve.operators.numbering import ShuffledOrder
 from alarmsieve.runtime import broadcast_limit, checkpoint
 from alarmsieve.schemas import LABEL, ROW_ID
-from alarmsieve.settings import DEFAULT_SEED, require
+from alarmsieve.settings import DEFAULT_SEED, EXACT, Approximation, require
 
 log = logging.getLogger(__name__)
 
@@ -47,19 +48,25 @@ class Oversampled(NamedTuple):
 
 
 def rare_class_neighbours(
-    rows: DataFrame, features: Sequence[str], seed: int = DEFAULT_SEED, slack: float = 0.0
+    rows: DataFrame,
+    features: Sequence[str],
+    seed: int = DEFAULT_SEED,
+    leeway: Approximation = EXACT,
 ) -> DataFrame:
     """Give each row of the rarest class, the higher label on a tie, its five nearest in it."""
     sizes = class_sizes(rows)
     require(len(sizes) > 1, "a rare class needs another class to be rarer than")
     rare = min(reversed(sizes), key=sizes.get)
     points = _as_points(filled(rows, features), features)
-    found = nearest_neighbours(points, {rare: sizes[rare]}, slack=slack, seed=seed)
+    found = nearest_neighbours(points, {rare: sizes[rare]}, seed=seed, **asdict(leeway))
     return found.withColumnRenamed("id", ROW_ID)
 
 
 def oversample(
-    rows: DataFrame, features: Sequence[str], seed: int = DEFAULT_SEED, slack: float = 0.0
+    rows: DataFrame,
+    features: Sequence[str],
+    seed: int = DEFAULT_SEED,
+    leeway: Approximation = EXACT,
 ) -> Oversampled:
     """Raise every class of a numeric table to the size of the largest.
 
@@ -68,7 +75,7 @@ def oversample(
     Whole-number features, category codes too, are truncated toward zero.
     """
     complete = filled(rows, features)
-    parents, sizes = _draw_parents(_as_points(complete, features), len(features), seed, slack)
+    parents, sizes = _draw_parents(_as_points(complete, features), len(features), seed, leeway)
     require(len(sizes) > 1, "oversampling needs at least two classes")
     longs = _long_features(complete, features)
 
@@ -90,7 +97,7 @@ def oversample(
 
 
 def synthetic_vectors(
-    points: DataFrame, width: int, seed: int = DEFAULT_SEED, slack: float = 0.0
+    points: DataFrame, width: int, seed: int = DEFAULT_SEED, leeway: Approximation = EXACT
 ) -> DataFrame:
     """Make the vectors that raise every class to the size of the largest.
 
@@ -98,7 +105,7 @@ def synthetic_vectors(
     ``sample_no`` counts from 1 within a class.
     """
     usable = usable_vectors(points, width).withColumn("longs", F.array().cast("array<bigint>"))
-    parents, _ = _draw_parents(usable, width, seed, slack)
+    parents, _ = _draw_parents(usable, width, seed, leeway)
     vector = F.zip_with("base", "neighbour", _between).alias("vector")
     return parents.select(LABEL, "sample_no", *PARENTAGE, vector)
 
@@ -146,7 +153,7 @@ def _as_points(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _draw_parents(
-    points: DataFrame, width: int, seed: int, slack: float
+    points: DataFrame, width: int, seed: int, leeway: Approximation
 ) -> tuple[DataFrame, dict[int, int]]:
     """Give each new row its two parents' ids and vectors, and count the classes."""
     order = ShuffledOrder(points, F.col(LABEL), shuffle_key(seed, "place", "id"))
@@ -163,7 +170,7 @@ def _draw_parents(
     if n_draws < sum(short.values()):
         drawn = draws.select(LABEL, "place", F.lit(True).alias("drawn")).distinct()
         candidates, asks = members.join(drawn, [LABEL, "place"], "left"), F.col("drawn").isNotNull()
-    neighbours = nearest_neighbours(candidates, short, slack=slack, seed=seed, asks=asks)
+    neighbours = nearest_neighbours(candidates, short, seed=seed, asks=asks, **asdict(leeway))
 
     bases = members.selectExpr("id", LABEL, "place", "vector AS base", "longs AS base_longs")
     others = members.selectExpr(

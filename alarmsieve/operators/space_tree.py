@@ -111,6 +111,8 @@ class PivotCells:
         regions, _ = self._regions(points.vectors)
         count = max(len(self._pivots), 1)
         self._trees = [SpaceTree(points.pick(regions == n), least, most) for n in range(count)]
+        boxes = _rows_by_cell(self.homes(points) // shards)
+        self._centres = {box: points.vectors[rows].mean(axis=0) for box, rows in boxes.items()}
 
     def _regions(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give each vector its nearest pivot and the squared distance to it."""
@@ -148,6 +150,33 @@ class PivotCells:
                 first = self._first_cell(region, node)
                 yield from ((cell, near[rows]) for cell in range(first, first + self._shards))
 
+    def visits(
+        self, vectors: np.ndarray, radii: np.ndarray, home: int, probes: int | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Yield the other cells that the rows of a cell have to visit, each with those rows.
+
+        With ``probes``, a row visits only so many of the cells in reach: those with the nearest
+        centres. A row with an infinite radius, which lacks neighbours so far, still visits all.
+        """
+        reached = ((cell, rows) for cell, rows in self.within(vectors, radii) if cell != home)
+        if probes is None:
+            yield from reached
+            return
+        chosen = np.full((len(vectors), probes), -1)
+        apart = np.full(chosen.shape, np.inf)
+        for cell, rows in reached:
+            lacking = np.isinf(radii[rows])
+            if lacking.any():
+                yield cell, rows[lacking]
+            squared = _squared_distances(vectors[rows], self._centres.get(cell // self._shards, 0))
+            worst = apart[rows].argmax(axis=1)
+            better = ~lacking & (squared < apart[rows, worst])
+            replaced = rows[better], worst[better]
+            chosen[replaced], apart[replaced] = cell, squared[better]
+        for cell, places in _rows_by_cell(chosen.ravel()).items():
+            if cell >= 0:
+                yield cell, places // probes
+
 
 def _squared_distances(vectors: np.ndarray, point: np.ndarray) -> np.ndarray:
     return ((vectors - point) ** 2).sum(axis=1)

@@ -16,10 +16,11 @@ from alarmsieve.plans.inputs import (
 )
 from alarmsieve.runtime import scratch_folder
 from alarmsieve.schemas import LABEL, ROW_ID
+from alarmsieve.settings import Approximation
 from alarmsieve.sources.tables import read_table
 
 # An approximate neighbour is at most twice as far away as the true one, and nearly always is it.
-APPROXIMATE_SLACK = 1.0
+APPROXIMATE = Approximation(slack=1.0)
 EMBEDDING_WIDTH = 64
 
 
@@ -97,9 +98,7 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly the five nearest, sending fewer rows between tasks."""
     dataset = encoded_training_data(spark, data_dir)
-    return oversampling.rare_class_neighbours(
-        dataset.rows, dataset.features, slack=APPROXIMATE_SLACK
-    )
+    return oversampling.rare_class_neighbours(dataset.rows, dataset.features, leeway=APPROXIMATE)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +110,7 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_smote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return only the synthetic rows, made between approximate neighbours."""
     dataset = encoded_training_data(spark, data_dir)
-    rows = oversampling.oversample(dataset.rows, dataset.features, slack=APPROXIMATE_SLACK).rows
+    rows = oversampling.oversample(dataset.rows, dataset.features, leeway=APPROXIMATE).rows
     added = rows.where(oversampling.SYNTHETIC).drop(oversampling.SYNTHETIC)
     return added.withColumnRenamed(ROW_ID, "sample_no")
 

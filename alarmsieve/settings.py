@@ -81,6 +81,23 @@ class Search:
         return max(self.random_trials, self.parallel_trials)
 
 
+@dataclass(frozen=True)
+class Approximation:
+    """How far a neighbour search may stray from the true neighbours; by default, not at all."""
+
+    slack: float = 0.0
+    """A neighbour may be this much farther, relatively, than the true one of its rank."""
+    probes: int | None = None
+    """A row visits at most so many other cells. This bounds the work, and no longer the error."""
+
+    def __post_init__(self) -> None:
+        require(self.slack >= 0, "slack must not be negative")
+        require(self.probes is None or self.probes >= 1, "probes must be at least 1")
+
+
+EXACT = Approximation()
+
+
 @dataclass(frozen=True)
 class TrainingSettings:
     """Everything that shapes a trained model, apart from its input rows."""
@@ -91,12 +108,10 @@ class TrainingSettings:
     oversample: bool = True
     oversample_within_folds: bool = False
     """Tune on folds that are oversampled one by one, so no held-out row feeds a synthetic row."""
-    neighbour_slack: float = 0.0
-    """0 oversamples between exact neighbours; above 0 they may be that much farther, relatively."""
+    neighbours: Approximation = EXACT
     validation_share: float = 0.0
     """Share of the train rows set aside to choose the threshold; 0 chooses it on the test rows."""
 
     def __post_init__(self) -> None:
         require(0 < self.test_share < 1, "test_share must lie between 0 and 1")
         require(0 <= self.validation_share < 1, "validation_share must be from 0 to below 1")
-        require(self.neighbour_slack >= 0, "neighbour_slack must not be negative")
