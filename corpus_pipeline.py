@@ -89,16 +89,26 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
+def _files_digest(table: DataFrame) -> int | None:
+    """Hash path, size and modification time of all a table's files, without reading a column."""
+    file = table.metadataColumn("_metadata")
+    mark = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+    return table.select(mark.alias("mark")).distinct().agg(F.bit_xor("mark")).first()[0]
+
+
 def run(
     spark: SparkSession, sf_dir: str, output: str | None = None, *, resume: bool = False
 ) -> DataFrame:
     """Apply the stages to a folder's documents, writing and rereading each result as Parquet.
 
     Each stage has a versioned folder under ``output``, or else under the scratch space. With
-    ``resume``, a stage is skipped if it has finished there and its input lies at the same path.
+    ``resume``, a stage is skipped if it has finished there on the same input. Once a file of the
+    documents or labels has come, gone or changed, all stages run again.
     """
     output = output or scratch_folder(spark, "corpus")
-    docs, origin = queries.read_corpus_table(spark, sf_dir), str(sf_dir)
+    docs = queries.read_corpus_table(spark, sf_dir)
+    labels = queries.read_corpus_table(spark, sf_dir, "labels")
+    origin = f"{_files_digest(docs)} {_files_digest(labels)}"
     for name, stage in STAGES:
         folder = VersionedFolder(spark, f"{output}/{name}")
         tag, finished = f"from-{hashlib.sha256(origin.encode()).hexdigest()[:12]}", folder.current()

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from alarmsieve.llm.queries import PIECE_MODEL
+from alarmsieve.llm.queries import PIECE_MODEL, read_corpus_table
 from alarmsieve.llm.staging import staged
 from alarmsieve.llm.vocabularies import vocabulary_path
 from alarmsieve.sources.tables import read_parquet
@@ -60,6 +60,26 @@ def test_a_resumed_run_redoes_only_what_is_unfinished_or_outdated(
     assert result.collect() == [(3, 5, documents.count())]
 
 
+@pytest.mark.parametrize("grown", ["documents", "labels"])
+def test_a_resumed_run_notices_new_files_at_the_same_path(spark, tmp_path, monkeypatch, grown):
+    def deliver(name):
+        rows = spark.range(2).toDF("doc_id").withColumn("_metadata", F.lit("mine"))
+        rows.write.parquet(f"{tmp_path}/{name}.parquet", mode="append")
+
+    def stage(spark, docs, sf_dir):
+        return docs.union(read_corpus_table(spark, sf_dir, "labels"))
+
+    def resumed():
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", resume=True)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", stage)])
+    deliver("documents")
+    deliver("labels")
+    assert resumed().count() == 4
+    deliver(grown)
+    assert resumed().count() == 6
+
+
 def test_the_deduplicating_stages_take_effect(spark, small_dir, corpus):
     first, second = prose(0, 400), prose(1, 400)
     rewrapped = f"{first} footer".replace(" ", "\n", 3)
