@@ -8,11 +8,12 @@ probability; it is fitted on labelled texts that neither dictionary has seen (Pl
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmsieve.functions.columns import named
@@ -22,6 +23,8 @@ from alarmsieve.llm.arrays import batch_udf, text_slices
 from alarmsieve.llm.documents import NOT_SPACE, bytes_of, text_of, with_results
 from alarmsieve.runtime import local_table
 from alarmsieve.settings import DEFAULT_SEED
+from alarmsieve.sources import storage
+from alarmsieve.sources.versions import VersionedFolder, resolve
 
 # Texts are compressed block by block, or a long one would draw on itself and not the dictionary.
 _BLOCK_BYTES = 1024
@@ -33,6 +36,8 @@ _MIN_TRAINING_BLOCKS = 8
 # Every text counts as this many bytes of average text longer, so a few words decide nothing.
 _PRIOR_BYTES = 128
 
+_DICTIONARY_FILES, _CURVE_FILE = ("bad.dict", "good.dict"), "curve.json"
+
 Blocks = Sequence[bytes]
 
 
@@ -45,6 +50,21 @@ class CompressionClassifier:
     slope: float = 0.0
     intercept: float = 0.0
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as a folder's newest version, so later deliveries are scored alike."""
+        curve = {"mean_gain": self.mean_gain, "slope": self.slope, "intercept": self.intercept}
+        with VersionedFolder(spark, folder).new_version() as path:
+            for name, dictionary in zip(_DICTIONARY_FILES, self.dictionaries):
+                storage.write_bytes(spark, f"{path}/{name}", dictionary)
+            storage.write_json(spark, f"{path}/{_CURVE_FILE}", curve)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Restore what ``save`` stored; raise ``OSError`` if a part of it is missing."""
+        path = resolve(spark, folder)
+        dictionaries = (storage.read_bytes(spark, f"{path}/{name}") for name in _DICTIONARY_FILES)
+        return cls(tuple(dictionaries), **storage.read_json(spark, f"{path}/{_CURVE_FILE}"))
+
     def bytes_saved(self, texts: Iterable[Iterable[bytes]]) -> np.ndarray:
         """Compress each text's blocks both ways, and subtract the good size from the bad."""
         bad, good = (
