@@ -6,7 +6,9 @@ distance is verified on the words. A line's ``place`` is its document and its nu
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import combinations, islice
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,22 @@ def _words(line: str) -> Column:
     return F.array_remove(F.split(line, SPACE), "")
 
 
-def _probes(words: Column, max_edits: int, min_words: int) -> Column:
+def _single_spaced(line: Column) -> Column:
+    """Join a line's words by one space. Most lines are so already, and need no pattern."""
+    irregular = reduce(or_, map(line.contains, ["  ", *"\t\v\f\r"]))
+    return F.trim(F.when(irregular, F.regexp_replace(line, f"{SPACE}+", " ")).otherwise(line))
+
+
+def _word_count(spaced: Column) -> Column:
+    return F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) + 1
+
+
+def _outer_words(spaced: Column, count: Column) -> Column:
+    """Take the first words of a single-spaced line, or with a negative count the last."""
+    return F.call_function("substring_index", spaced, F.lit(" "), count)
+
+
+def _probes(spaced: Column, n_words: Column, max_edits: int, min_words: int) -> Column:
     """Hash pieces of a line so that two lines within the bound have a hash in common.
 
     Cut the shorter line into ``max_edits + 1`` pieces. Some piece ``i``, from 0, is untouched and
@@ -45,24 +62,33 @@ def _probes(words: Column, max_edits: int, min_words: int) -> Column:
     """
     hashes = []
     for shorter_by in range(max_edits + 1):
-        length = F.greatest(F.size(words) - shorter_by, F.lit(min_words))
+        length = F.greatest(n_words - shorter_by, F.lit(min_words))
         width = F.floor(length / (max_edits + 1)).cast("int")
-        hashes.append(F.xxhash64(F.lit(max_edits), F.slice(words, -width, width)))
+        hashes.append(F.xxhash64(F.lit(max_edits), _outer_words(spaced, -width)))
         for piece in range(max_edits):
             for shift in range(-piece, piece + 1):
-                start = width * piece + shift + 1
-                hashes.append(F.xxhash64(F.lit(piece), F.slice(words, start, width)))
-    return F.when(F.size(words) >= min_words, F.array_distinct(F.array(*hashes)))
+                opening = _outer_words(spaced, width * (piece + 1) + shift)
+                words = _outer_words(opening, -width) if piece else opening
+                hashes.append(F.xxhash64(F.lit(piece), words))
+    return F.when(n_words >= min_words, F.array_distinct(F.array(*hashes)))
 
 
 def _deletions(lengths: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """List, in bounded portions, each row with each way to choose ``count`` of its words."""
+    owners, choices, size = [], [], 0
     for length in np.unique(lengths).tolist():
         rows = np.flatnonzero(lengths == length)
         ways = combinations(range(length), count)
         while portion := list(islice(ways, max(_VARIANTS_PER_BATCH // len(rows), 1))):
             chosen = np.array(portion, np.int32).reshape(len(portion), count)
-            yield np.repeat(rows, len(portion)), np.tile(chosen, (len(rows), 1))
+            owners.append(np.repeat(rows, len(portion)))
+            choices.append(np.tile(chosen, (len(rows), 1)))
+            size += len(owners[-1])
+            if size >= _VARIANTS_PER_BATCH:
+                yield np.concatenate(owners), np.concatenate(choices)
+                owners, choices, size = [], [], 0
+    if size:
+        yield np.concatenate(owners), np.concatenate(choices)
 
 
 def _variants_of(lines: pa.RecordBatch, max_edits: int) -> Iterator[pa.RecordBatch]:
@@ -176,12 +202,16 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int) -> Data
 def _repeated_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """List the ``numbers`` of the lines to remove from each ``document`` that has any."""
     numbered = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    worded = numbered.where(F.col("line").rlike(NOT_SPACE)).withColumn("words", _words("line"))
+    worded = (
+        numbered.where(F.col("line").rlike(NOT_SPACE))
+        .withColumn("spaced", _single_spaced(F.col("line")))
+        .withColumn("n_words", _word_count(F.col("spaced")))
+    )
     digests = worded.select(
         F.struct("document", "number").alias("place"),
-        F.xxhash64("words").alias("high"),
-        F.xxhash64(F.lit(1), "words").alias("low"),
-        _probes(F.col("words"), max_edits, min_words).alias("probes"),
+        F.xxhash64("spaced").alias("high"),
+        F.xxhash64(F.lit(1), "spaced").alias("low"),
+        _probes(F.col("spaced"), F.col("n_words"), max_edits, min_words).alias("probes"),
     )
     lines = salted(staged(digests, "line-digests"), "place")
     distinct = lines.groupBy("high", "low", "probes").agg(
