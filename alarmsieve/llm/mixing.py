@@ -2,14 +2,17 @@
 
 Tokens are summed per cell, a combination of values. Iterative proportional fitting (Deming and
 Stephan, 1940) rakes the cells to every column's targets, under the bound that no document is drawn
-twice. Only the cells are collected, and their number follows from the targets, not the corpus.
+twice. Only occupied cells are kept. A small table of them is raked in memory and a large one by
+joins, with the same steps, so a column may have any number of values.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +20,22 @@ from alarmsieve.functions.columns import named
 from alarmsieve.functions.randomness import uniform
 from alarmsieve.llm.documents import spare_name
 from alarmsieve.llm.staging import staged
-from alarmsieve.runtime import local_table
+from alarmsieve.operators.joins import splittable
+from alarmsieve.runtime import checkpoint, local_table
 from alarmsieve.settings import DEFAULT_SEED, require
 
-_MAX_CELLS = 1 << 21
+_CELLS_IN_MEMORY = 1 << 18
 _MAX_SWEEPS = 2000
 _TOLERANCE = 1e-10
 _MAX_FACTOR = 1e9
 
+# A key is one of the first two marks, or the third followed by a value's text.
+_REST, _NULL, _TEXT = "*", "-", "="
+
+
+def _key(value: Column) -> Column:
+    return F.coalesce(F.concat(F.lit(_TEXT), value.cast("string")), F.lit(_NULL))
+
 
 @dataclass(frozen=True)
 class Weights:
@@ -34,42 +45,56 @@ class Weights:
     rest: float = 0.0
 
     @property
-    def names(self) -> list[str | None]:
-        """List the values that have a weight of their own, as text."""
-        return [None if value is None else str(value) for value in self.by_value]
+    def _by_key(self) -> dict[str, float]:
+        keys = (_NULL if value is None else f"{_TEXT}{value}" for value in self.by_value)
+        return {_REST: float(self.rest), **dict(zip(keys, map(float, self.by_value.values())))}
+
+    def key(self, value: Column) -> Column:
+        """Name the target that a value counts toward."""
+        return F.when(_key(value).isin(*self._by_key), _key(value)).otherwise(_REST)
+
+    def weights(self, totals: DataFrame) -> DataFrame:
+        """Add the ``weight`` to sums per ``key``; a target that does not occur has sums of 0."""
+        require(all(own >= 0 for own in self._by_key.values()), "weights must not be negative")
+        given = local_table(totals.sparkSession, self._by_key.items(), "key string, weight double")
+        return given.join(totals, "key", "left").fillna(0)
 
 
 @dataclass(frozen=True)
 class Tempered:
     """Target weights of tokens to the power ``exponent``: 1 keeps the shares, 0 evens them out.
 
-    The ``max_values`` largest values get a weight each. The others are pooled, and are raised by
-    the same factor as the smallest of those.
+    Every value that has tokens gets a weight of its own.
     """
 
     exponent: float = 0.5
-    max_values: int = 100
-
-    def weights(self, totals: DataFrame) -> Weights:
-        """Derive the weights from ``tokens`` per ``value``."""
-        present = totals.where("tokens > 0")
-        top = dict(present.orderBy(F.desc("tokens"), "value").limit(self.max_values).collect())
-        weights = {value: tokens**self.exponent for value, tokens in top.items()}
-        if len(top) < self.max_values:
-            return Weights(weights)
-        rest = present.agg(F.sum("tokens")).first()[0] - sum(top.values())
-        return Weights(weights, rest * min(top.values()) ** (self.exponent - 1))
-
-
-def _cell(values: list[Column], targets: list[Weights]) -> Column:
-    """Number a row's cell. In each column the pooled rest is 0, and the named values follow."""
-    cell = F.lit(0).cast("long")
-    for value, target in zip(values, targets):
-        names = target.names
-        place = F.array_position(F.array(*map(F.lit, names)).cast("array<string>"), value)
-        of_null = names.index(None) + 1 if None in names else 0
-        cell = cell * (len(names) + 1) + F.coalesce(place, F.lit(of_null))
-    return cell
+
+    def key(self, value: Column) -> Column:
+        """Name the target that a value counts toward."""
+        return _key(value)
+
+    def weights(self, totals: DataFrame) -> DataFrame:
+        """Add the ``weight`` to ``tokens`` per ``key``."""
+        weight = F.when(F.col("tokens") > 0, F.pow("tokens", F.lit(self.exponent))).otherwise(0.0)
+        return totals.withColumn("weight", weight)
+
+
+Targets = Mapping[str, Weights | Tempered]
+
+
+def _cell(targets: Targets) -> Column:
+    """Name a row's cell by its key in each column."""
+    return F.array(*(target.key(named(column)) for column, target in targets.items()))
+
+
+def _keyed(cells: DataFrame, place: int) -> DataFrame:
+    return cells.withColumn("key", F.col("cell")[place])
+
+
+def _totals(cells: DataFrame, place: int, **amounts: Column | str) -> DataFrame:
+    """Sum amounts per ``key`` of one column."""
+    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    return _keyed(cells, place).groupBy("key").agg(*sums)
 
 
 def _quotas(weights: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
@@ -102,21 +127,100 @@ def rake(tokens: np.ndarray, places: list[np.ndarray], quotas: list[np.ndarray])
     return np.minimum(factors, 1)
 
 
+def _raked_in_memory(cells: DataFrame, values: list[DataFrame], budget: float) -> DataFrame:
+    """Add the ``probability`` to a small table of cells, given each column's weights."""
+    table = cells.coalesce(1).sortWithinPartitions("cell").toArrow()
+    tokens = table["tokens"].to_numpy().astype(float)
+    weights, places = [], []
+    for place, own in enumerate(values):
+        listed, keys = own.toArrow().sort_by("key"), pc.list_element(table["cell"], place)
+        weights.append(listed["weight"].to_numpy())
+        places.append(pc.index_in(keys, listed["key"].combine_chunks()).to_numpy())
+    wanted = tokens * np.all([own[place] > 0 for own, place in zip(weights, places)], axis=0)
+    quotas = [
+        _quotas(own, np.bincount(place, wanted, len(own)), budget)
+        for own, place in zip(weights, places)
+    ]
+    raked = table.append_column("probability", pa.array(rake(tokens, places, quotas)))
+    return cells.sparkSession.createDataFrame(raked)
+
+
+def _quota_table(values: DataFrame, budget: float) -> DataFrame:
+    """Do as ``_quotas`` does, for a table of positive ``weight`` and ``supply`` per ``key``."""
+    weight, supply = F.col("weight"), F.col("supply")
+    level, were_short = 0.0, None
+    while True:
+        short = weight * level > supply
+        n_short, taken, open_weight = values.agg(
+            F.count_if(short), F.sum(F.when(short, supply)), F.sum(F.when(~short, weight))
+        ).first()
+        if n_short == were_short or not open_weight:
+            return values.select("key", F.least(weight * level, supply).alias("quota"))
+        level, were_short = max(level, (budget - (taken or 0)) / open_weight), n_short
+
+
+def _restarted(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows without their estimated size, whose digits each self-join would double."""
+    spark, saved = rows.sparkSession, checkpoint(rows)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(saved.rdd(), saved.schema()), spark)
+
+
+def _raked_by_joins(cells: DataFrame, values: list[DataFrame], budget: float) -> DataFrame:
+    """Do as ``_raked_in_memory`` does, collecting neither cells nor values."""
+    values = [staged(own.where("weight > 0"), "mixture-weights") for own in values]
+    wanted = cells
+    for place, own in enumerate(values):
+        wanted = _keyed(wanted, place).join(own, "key", "left_semi")
+    wanted = staged(wanted.drop("key"), "mixture-wanted")
+    quotas = []
+    for place, own in enumerate(values):
+        supplied = own.join(_totals(wanted, place, supply="tokens"), "key")
+        quotas.append(_quota_table(staged(supplied, "mixture-supply"), budget))
+
+    probability = F.least("factor", F.lit(1.0))
+    scale = F.coalesce(F.try_divide("quota", "drawn"), F.lit(0.0))
+    factor = F.least(F.col("factor") * scale, F.lit(_MAX_FACTOR)).alias("factor")
+    cells = cells.withColumn("factor", F.lit(1.0))
+    for _ in range(_MAX_SWEEPS):
+        cells = cells.withColumn("before", probability)
+        for place, quota in enumerate(quotas):
+            drawn = _totals(cells, place, drawn=F.col("tokens") * probability).join(quota, "key")
+            found = _keyed(cells, place).join(splittable(drawn), "key", "left")
+            cells = _restarted(found.select("cell", "tokens", "before", factor))
+        if cells.where(F.abs(probability - F.col("before")) >= _TOLERANCE).isEmpty():
+            break
+    return staged(cells.select("cell", "tokens", probability.alias("probability")), "mixture")
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Raked probabilities by cell, with what they give for each value of each column."""
 
-    targets: Mapping[str, Weights]
-    probabilities: Mapping[int, float]
-    margins: list[tuple]
+    targets: Targets
+    cells: DataFrame
+    """The ``tokens`` and the ``probability`` of each occupied ``cell``."""
+    n_cells: int
+    budget: float
 
     def report(self, spark: SparkSession) -> DataFrame:
         """Set each value's tokens beside its target and its expected part of the sample."""
-        schema = (
-            "column string, value string, is_rest boolean, "
-            "tokens double, target_tokens double, expected_tokens double"
+        expected = F.col("tokens") * F.col("probability")
+        margins = []
+        for place, target in enumerate(self.targets.values()):
+            own = target.weights(_totals(self.cells, place, tokens="tokens", expected=expected))
+            whole = own.agg(F.sum("weight").alias("all_weight"))
+            margins.append(own.crossJoin(F.broadcast(whole)).withColumn("place", F.lit(place)))
+        columns = local_table(spark, enumerate(self.targets), "place int, column string")
+        rows = reduce(DataFrame.unionByName, margins).join(F.broadcast(columns), "place")
+        key, share = F.col("key"), F.coalesce(F.try_divide("weight", "all_weight"), F.lit(0.0))
+        return rows.orderBy("place", "key").select(
+            "column",
+            F.when(key.startswith(_TEXT), F.substr(key, F.lit(2))).alias("value"),
+            (key == _REST).alias("is_rest"),
+            F.col("tokens").cast("double"),
+            (share * self.budget).alias("target_tokens"),
+            F.col("expected").alias("expected_tokens"),
         )
-        return local_table(spark, self.margins, schema)
 
     def draw(self, docs: DataFrame, seed: int = DEFAULT_SEED, id_col: str = "doc_id") -> DataFrame:
         """Add each row's ``probability``, and ``selected``, a repeatable draw from its id.
@@ -124,12 +228,10 @@ class Mixture:
         Rows with one id draw the same number; a row without one draws from all its content. A cell
         that the fit did not see has the probability 0.
         """
-        values = [named(column).cast("string") for column in self.targets]
         cell, chance = spare_name(docs, "_cell"), spare_name(docs, "_chance")
-        schema = f"{cell} long, {chance} double"
-        cells = local_table(docs.sparkSession, self.probabilities.items(), schema)
-        own_cell = _cell(values, list(self.targets.values()))
-        found = docs.withColumn(cell, own_cell).join(F.broadcast(cells), cell, "left")
+        cells = self.cells.select("cell", "probability").toDF(cell, chance)
+        lookup = F.broadcast(cells) if self.n_cells <= _CELLS_IN_MEMORY else cells
+        found = docs.withColumn(cell, _cell(self.targets)).join(lookup, cell, "left")
         content = F.when(named(id_col).isNull(), F.struct(*map(named, docs.columns)).cast("string"))
         probability = F.coalesce(chance, F.lit(0.0))
         selected = uniform(seed, "mixture", named(id_col), content) < probability
@@ -138,10 +240,7 @@ class Mixture:
 
 
 def fit_mixture(
-    docs: DataFrame,
-    targets: Mapping[str, Weights | Tempered],
-    token_share: float = 0.5,
-    tokens_col: str = "n_tokens",
+    docs: DataFrame, targets: Targets, token_share: float = 0.5, tokens_col: str = "n_tokens"
 ) -> Mixture:
     """Calibrate probabilities that keep ``token_share`` of all tokens in the targets' proportions.
 
@@ -152,40 +251,13 @@ def fit_mixture(
     cell. Repeated rows all count. Without tokens, or without rows, every probability is 0.
     """
     require(bool(targets) and 0 <= token_share <= 1, "name a column, and a token share from 0 to 1")
-    names = [f"value_{number}" for number in range(len(targets))]
-    values = (named(column).cast("string").alias(name) for column, name in zip(targets, names))
     own_tokens = F.sum(F.greatest(named(tokens_col).cast("long"), F.lit(0))).alias("tokens")
-    totals = staged(docs.groupBy(*values).agg(own_tokens), "mixture-cells")
-
-    def summed_by(key: Column) -> DataFrame:
-        return totals.groupBy(key.alias("value")).agg(F.sum("tokens").alias("tokens"))
-
-    fixed = [
-        target.weights(summed_by(F.col(name))) if isinstance(target, Tempered) else target
-        for name, target in zip(names, targets.values())
-    ]
-    weights = [np.array([target.rest, *target.by_value.values()], float) for target in fixed]
-    require(all((own >= 0).all() for own in weights), "weights must not be negative")
-    shape = [len(own) for own in weights]
-    require(math.prod(shape) <= _MAX_CELLS, f"the targets make more than {_MAX_CELLS:,} cells")
-
-    table = summed_by(_cell([F.col(name) for name in names], fixed)).toArrow().sort_by("value")
-    cells, tokens = table["value"].to_numpy(), table["tokens"].to_numpy().astype(float)
-    places = list(np.unravel_index(cells, shape))
-    budget = token_share * tokens.sum()
-    wanted = tokens * np.all([own[place] > 0 for own, place in zip(weights, places)], axis=0)
-    quotas = [
-        _quotas(own, np.bincount(place, wanted, len(own)), budget)
-        for own, place in zip(weights, places)
+    cells = staged(docs.groupBy(_cell(targets).alias("cell")).agg(own_tokens), "mixture-cells")
+    n_cells, tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
+    budget = float(token_share * (tokens or 0))
+    values = [
+        target.weights(_totals(cells, place, tokens="tokens"))
+        for place, target in enumerate(targets.values())
     ]
-    probabilities = rake(tokens, places, quotas)
-
-    margins = []
-    for column, target, own, place in zip(targets, fixed, weights, places):
-        supply = np.bincount(place, tokens, len(own))
-        expected = np.bincount(place, tokens * probabilities, len(own))
-        figures = np.column_stack([supply, budget * own / (own.sum() or 1), expected]).tolist()
-        labels = [(None, True), *((name, False) for name in target.names)]
-        margins += [(column, *label, *row) for label, row in zip(labels, figures)]
-    by_cell = dict(zip(cells.tolist(), probabilities.tolist()))
-    return Mixture(dict(zip(targets, fixed)), by_cell, margins)
+    raked = _raked_in_memory if n_cells <= _CELLS_IN_MEMORY else _raked_by_joins
+    return Mixture(dict(targets), raked(cells, values, budget), n_cells, budget)

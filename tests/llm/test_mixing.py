@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from alarmsieve.llm import queries
+from alarmsieve.llm import mixing, queries
 from alarmsieve.llm.mixing import Tempered, Weights, fit_mixture, rake
 from alarmsieve.llm.topics import with_size_and_topic
 from tests.llm.corpora import ODD_ROWS, assert_extras_untouched, in_order
@@ -23,7 +23,19 @@ def skewed(spark):
 def shares(drawn, column, weight="probability"):
     tokens = F.sum(F.col("n_tokens") * F.col(weight).cast("double"))
     sums = dict(drawn.groupBy(column).agg(tokens).collect())
-    return {value: total / sum(sums.values()) for value, total in sums.items()}
+    whole = sum(sums.values())
+    return {value: total / whole for value, total in sums.items()}
+
+
+def tempered_shares(docs, column, exponent, token_share):
+    """Find by bisection the shares in which no value gives more tokens than it has."""
+    given = shares(docs.withColumn("all", F.lit(1)), column, "all")
+    supply, low, high = np.array(list(given.values())), 0.0, 1.0
+    for _ in range(60):
+        level = (low + high) / 2
+        kept = np.minimum(level * supply**exponent, supply)
+        low, high = (level, high) if kept.sum() < token_share else (low, level)
+    return dict(zip(given, kept / token_share))
 
 
 def test_raking_meets_both_margins_and_keeps_the_odds_ratio():
@@ -57,11 +69,47 @@ def test_a_scarce_value_is_kept_whole_and_reported(spark, skewed):
     assert rest.expected_tokens + books.tokens == pytest.approx((rest.tokens + books.tokens) / 2)
 
 
-def test_values_beyond_the_largest_are_pooled_and_not_lost(skewed):
+def test_every_value_of_a_long_tail_gets_its_own_share(skewed):
     hosts = skewed.withColumn("source", F.expr("if(source = 'web', source, string(doc_id))"))
-    mixture = fit_mixture(hosts, {"source": Tempered(0.9, max_values=3)}, 0.3)
-    chances = sorted(mixture.probabilities.values())
-    assert len(chances) == 4 and 0 < chances[0] < chances[1] == pytest.approx(chances[3])
+    drawn = fit_mixture(hosts, {"source": Tempered(0.9)}, 0.3).draw(hosts)
+    assert shares(drawn, "source") == pytest.approx(tempered_shares(hosts, "source", 0.9, 0.3))
+
+
+def test_small_sources_are_kept_whole_beside_a_hundred_large_ones(spark):
+    docs = spark.range(1000).selectExpr(
+        "id AS doc_id", "id AS source", "if(id < 100, 1000000, 10000) AS n_tokens"
+    )
+    rows = fit_mixture(docs, {"source": Tempered()}).draw(docs).orderBy("doc_id").collect()
+    assert [row.probability for row in rows] == pytest.approx([0.455] * 100 + [1] * 900)
+
+
+def test_three_marginals_are_met_with_hundreds_of_values_in_each(skewed):
+    wide = {
+        name: F.expr(f"int(sqrt(pmod(hash(doc_id, '{name}'), 90000) + 2500))")
+        for name in queries.MIXTURE_TARGETS
+    }
+    docs = skewed.withColumns(wide)
+    drawn = fit_mixture(docs, queries.MIXTURE_TARGETS).draw(docs)
+    for column in wide:
+        assert shares(drawn, column) == pytest.approx(tempered_shares(docs, column, 0.5, 0.5))
+
+
+@pytest.mark.parametrize(
+    ("targets", "token_share"),
+    [
+        ({"n_tokens": Tempered(0.2)}, 0.7),
+        ({"topic": Weights({0: 2, 1: 0, 7: 1}, rest=1), "lang": Tempered()}, 0.1),
+    ],
+)
+def test_raking_by_joins_equals_raking_in_memory(skewed, monkeypatch, targets, token_share):
+    def probabilities():
+        drawn = fit_mixture(skewed, targets, token_share).draw(skewed)
+        return drawn.toArrow().sort_by("doc_id")["probability"].to_numpy()
+
+    expected = probabilities()
+    monkeypatch.setattr(mixing, "_CELLS_IN_MEMORY", 1)
+    monkeypatch.delattr(mixing, "_raked_in_memory")
+    np.testing.assert_allclose(probabilities(), expected, rtol=0, atol=1e-9)
 
 
 def test_the_topic_follows_the_most_frequent_long_word(corpus):
