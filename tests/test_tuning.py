@@ -7,7 +7,7 @@ from threading import Event
 
 import pytest
 
-from alarmsieve.operators import tuning
+from alarmsieve.operators import cross_validation, tuning
 from alarmsieve.operators.boosting import TrainingSet
 from alarmsieve.operators.cross_validation import History, make_folds, stop_early
 from alarmsieve.operators.search_space import BOUNDS, random_params, steered_params
@@ -154,3 +154,17 @@ def test_the_adaptive_query_may_go_far_but_ends_by_itself(spark, small_dir, fitt
     trials = plans.adaptive_tuning(spark, small_dir).toPandas()
     assert set(trials.stop_reason) == {"stalled"} and 16 < len(trials) == len(fitted) < 100
     assert trials.loss[trials.steered].mean() < trials.loss[~trials.steered].mean()
+
+
+def test_the_adaptive_query_boosts_each_trial_until_it_stalls(spark, small_dir, monkeypatch):
+    fold_counts = set()
+
+    def lowest_after_150_trees(folds, fit, _seed):
+        fold_counts.add(len(folds))
+        losses = [[1 + abs(trees - 150) / 150] * len(folds) for trees in range(1, fit.rounds + 1)]
+        return History(losses, losses)
+
+    monkeypatch.setattr(cross_validation, "cross_validate", lowest_after_150_trees)
+    trials = plans.adaptive_tuning(spark, small_dir).collect()
+    assert {(trial.rounds, len(trial.curve), trial.loss) for trial in trials} == {(150, 170, 1)}
+    assert fold_counts == {5}
