@@ -156,3 +156,13 @@ def test_the_unknown_category_of_a_large_vocabulary_is_split_over_tasks(spark, c
     maps = encoding.fit_categories(rows, ["word"]).maps
     configure(LARGE_SCALE)
     assert "SortMergeJoin(skew=true)" in final_plan(maps.encode(rows))
+
+
+def test_package_texts_are_never_shuffled_once_per_finding(spark, odd_dir, configure):
+    expected = findings.finding_context(scanner(spark, odd_dir)).toArrow()
+    configure(LARGE_SCALE)
+    result = findings.finding_context(scanner(spark, odd_dir))
+    plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    with_texts = re.findall(r"Exchange\nInput .*purl.*", plan)
+    assert with_texts and not any("finding_id" in columns for columns in with_texts)
+    assert_same_rows(result, expected)
