@@ -166,3 +166,15 @@ def test_package_texts_are_never_shuffled_once_per_finding(spark, odd_dir, confi
     with_texts = re.findall(r"Exchange\nInput .*purl.*", plan)
     assert with_texts and not any("finding_id" in columns for columns in with_texts)
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize(("threshold", "is_sorted"), [("1k", False), ("1b", True)])
+def test_findings_are_sorted_by_advisory_only_if_a_task_cannot_hold_its_advisories(
+    spark, odd_dir, configure, threshold, is_sorted
+):
+    expected = features.finding_features(scanner(spark, odd_dir), AS_OF).toArrow()
+    configure(LARGE_SCALE | {"spark.sql.autoBroadcastJoinThreshold": threshold})
+    result = features.finding_features(scanner(spark, odd_dir), AS_OF)
+    join = re.search(r"(\w+Join)\S* \[cve_id\S+ \S+ Inner", final_plan(result))[1]
+    assert join == ("SortMergeJoin" if is_sorted else "ShuffledHashJoin")
+    assert_same_rows(result, expected)
