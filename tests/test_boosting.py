@@ -6,13 +6,14 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from alarmsieve.model.bundle import Bundle
+from alarmsieve.operators import boosting
 from alarmsieve.operators.boosting import TrainingSet, fit_trees
 from alarmsieve.operators.scoring import with_scores
 from alarmsieve.plans import preparation, training
 from alarmsieve.plans.inputs import encoded_training_data
 from alarmsieve.settings import FixedFit, TreeParams
 from tests import brute_force
-from tests.helpers import assert_same_rows, log_loss, prior_loss
+from tests.helpers import assert_same_rows, final_plan, log_loss, prior_loss
 
 FEATURES = ["x", "y"]
 
@@ -56,6 +57,12 @@ def test_a_fit_does_not_depend_on_how_the_rows_were_stored(rows):
     assert_same_rows(first, second)
 
 
+def test_rows_are_packed_only_after_their_shuffle(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "checkpoint", lambda packed: packed)
+    after, _, before = final_plan(TrainingSet.of(rows, FEATURES).rows).partition("Exchange")
+    assert "_vector" in after and "Range" in before and "_vector" not in before
+
+
 def test_a_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     many = spark.range(130_000).selectExpr(
         "id AS row_id", "id % 97 AS x", "id % 89 AS y", "int(hash(id) % 97 > id % 97) AS label"
