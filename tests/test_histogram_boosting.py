@@ -1,10 +1,12 @@
 """Large training sets are boosted over blocks of binned rows, into the trees that MLlib grows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from alarmsieve.operators import binning, boosting, histogram_boosting
+from alarmsieve.operators import binning, boosting, cross_validation, histogram_boosting
 from alarmsieve.operators.boosting import TrainingSet, fit_trees
 from alarmsieve.settings import FixedFit, TreeParams
 from tests.helpers import assert_same_rows, log_loss
@@ -89,3 +91,44 @@ def test_a_large_set_is_scored_at_any_depth(spark, blocked, max_depth):
     scores = trees.with_probability(data.rows).toPandas()
     assert list(scores) == ["row_id", "label", "probability"] and len(scores) == 400
     assert trees.losses(data.rows) == pytest.approx([log_loss(scores.label, scores.probability)])
+
+
+def test_inputs_of_few_bins_share_a_byte_and_keep_their_own_histograms():
+    widths = [2, 100, 1, 258, 5, 17, 256]
+    bins = [np.random.default_rng(width).integers(width, size=5000) for width in widths]
+    packing = binning.Packing([np.arange(width - 1) for width in widths])
+    columns = packing.pack(bins)
+    assert [column.itemsize for column in columns] == [2, 1, 1, 1]
+    sums = [np.bincount(column, minlength=codes) for column, codes in zip(columns, packing.codes)]
+    for own, width, histogram in zip(bins, widths, packing.histograms(sums), strict=True):
+        np.testing.assert_array_equal(histogram, [np.bincount(own, minlength=width)])
+
+
+def test_rows_reach_the_right_leaves_of_a_deep_tree(spark, blocked):
+    rows = noisy_rows(spark, 20_000)
+    trees = fit_trees(blocked(rows), FixedFit(2, TreeParams(max_depth=12)))
+    forest = trees.to_forest()
+    assert forest.cover[~forest.is_leaf].min() < histogram_boosting._MIN_BUSY_SHARE * 20_000 / 10
+    scores = trees.with_probability(trees.data.rows).toPandas()
+    loss = log_loss(scores.label, scores.probability)
+    assert trees.losses(trees.data.rows)[-1] == pytest.approx(loss, abs=1e-9)
+    forest.value = np.arange(len(forest.nodes))
+    reached = np.concatenate(list(forest.leaf_values(rows.toPandas()[FEATURES].to_numpy(float).T)))
+    np.testing.assert_array_equal(np.bincount(reached), forest.cover * forest.is_leaf)
+
+
+def test_all_folds_and_trials_share_one_binning_and_learn_as_if_alone(
+    spark, blocked, monkeypatch, configure
+):
+    folds = cross_validation.make_folds(blocked(noisy_rows(spark, 4000)), 2)
+    fit = FixedFit(2, TreeParams(max_depth=3, subsample=0.6, colsample_bytree=0.8, gamma=2.0))
+    alone = [fold._replace(train=replace(fold.train, held_out=None)) for fold in folds]
+    expected = cross_validation.cross_validate(alone, fit)
+
+    stored, store = [], binning.checkpoint
+    monkeypatch.setattr(binning, "checkpoint", lambda rows: stored.append(rows) or store(rows))
+    monkeypatch.setattr(boosting, "staged_log_loss", lambda *_: pytest.fail("read the rows again"))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "31"})
+    cross_validation.cross_validate(folds, FixedFit(1, TreeParams(max_depth=1)))
+    np.testing.assert_allclose(cross_validation.cross_validate(folds, fit), expected, rtol=1e-12)
+    assert len(stored) == 1
