@@ -1,5 +1,6 @@
 """Large training sets are boosted over blocks of binned rows, into the trees that MLlib grows."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -132,3 +133,31 @@ def test_all_folds_and_trials_share_one_binning_and_learn_as_if_alone(
     cross_validation.cross_validate(folds, FixedFit(1, TreeParams(max_depth=1)))
     np.testing.assert_allclose(cross_validation.cross_validate(folds, fit), expected, rtol=1e-12)
     assert len(stored) == 1
+
+
+def random_block(widths, n_rows):
+    """Give random bins, input by input, their packing, and the block that holds them."""
+    draws = np.random.default_rng(0)
+    bins = [draws.integers(width, size=n_rows) for width in widths]
+    packing = binning.Packing([np.arange(width - 1) for width in widths])
+    signs = draws.choice(np.int8([-1, 1]), n_rows)
+    return bins, packing, binning.Block(0, packing.pack(bins), signs, draws.normal(size=n_rows))
+
+
+def test_a_block_is_counted_whole_in_little_memory(monkeypatch):
+    monkeypatch.setattr(histogram_boosting, "_freeze_imports", lambda: None)
+    n_rows = 300_000
+    bins, packing, block = random_block([256, 100, 2, 258, 5], n_rows)
+    booster = histogram_boosting.HistogramBooster(FixedFit(2), 0, n_rows, packing, 1, 0.0)
+    root = np.arange(1)
+    tree = histogram_boosting.Tree(histogram_boosting._as_leaves(root, 0), 0, 1.0)
+    list(booster._count(1, tree, root, []))
+    tracemalloc.start()
+    counted = list(booster._count(1, tree, root, [block]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 32 * n_rows
+    residuals = 4 * block.signs / (1 + np.exp(2 * block.signs * block.scores))
+    for own, (_, histogram) in zip(bins, counted, strict=True):
+        np.testing.assert_array_equal(histogram[0].real, np.bincount(own))
+        np.testing.assert_allclose(histogram[0].imag, np.bincount(own, residuals), atol=1e-6)
