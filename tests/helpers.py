@@ -76,3 +76,15 @@ def failing(rows: DataFrame) -> DataFrame:
     """Make the tasks that compute the rows fail."""
     stop = F.assert_true(F.spark_partition_id() < 0, "stopped on purpose")
     return rows.repartition(2).where(stop.isNull())
+
+
+def counting_reads(rows):
+    """Give the same rows, and an accumulator of how many of them have been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads

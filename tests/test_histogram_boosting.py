@@ -6,11 +6,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
 from alarmsieve.operators import binning, boosting, cross_validation, histogram_boosting
 from alarmsieve.operators.boosting import TrainingSet, fit_trees
 from alarmsieve.settings import FixedFit, TreeParams
-from tests.helpers import assert_same_rows, log_loss
+from tests.helpers import assert_same_rows, counting_reads, log_loss
 
 FEATURES = ["fine", "coarse", "gappy", "constant"]
 
@@ -161,3 +162,15 @@ def test_a_block_is_counted_whole_in_little_memory(monkeypatch):
     for own, (_, histogram) in zip(bins, counted, strict=True):
         np.testing.assert_array_equal(histogram[0].real, np.bincount(own))
         np.testing.assert_allclose(histogram[0].imag, np.bincount(own, residuals), atol=1e-6)
+
+
+def test_all_folds_get_the_edges_of_mllib_from_one_reading(spark, blocked):
+    rows, fit = noisy_rows(spark, 120_000), FixedFit(1, TreeParams(max_depth=4))
+    data = blocked(rows)
+    counted, reads = counting_reads(data.rows)
+    parts = [(F.col("row_id") % 3 == part, 40_000) for part in range(3)]
+    ours = fit_trees(replace(data, rows=counted).without_each(parts)[1], fit).to_forest()
+    assert reads.value == 120_000
+    theirs = fit_trees(TrainingSet.of(rows, FEATURES).without_each(parts)[1], fit).to_forest()
+    our_cuts, their_cuts = (sorted(each.threshold[each.feature == 0]) for each in (ours, theirs))
+    assert our_cuts == their_cuts != []
