@@ -1,5 +1,7 @@
 """Held-out rows stay held out, and early stopping follows the folds' mean loss."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,11 +9,12 @@ from pyspark.sql import functions as F
 from alarmsieve.jobs.tune import folds_of
 from alarmsieve.operators import cross_validation
 from alarmsieve.operators.boosting import TrainingSet
+from alarmsieve.operators.oversampling import oversample
 from alarmsieve.operators.splitting import assign_folds
 from alarmsieve.plans import preparation, tuning
 from alarmsieve.plans.inputs import encoded_training_data, training_data
 from alarmsieve.settings import FixedFit, Search, TreeParams
-from tests.helpers import area_under_roc, assert_same_rows, log_loss, prior_loss
+from tests.helpers import area_under_roc, assert_same_rows, counting_reads, log_loss, prior_loss
 
 TINY_FIT = FixedFit(2, TreeParams(max_depth=2))
 
@@ -98,3 +101,14 @@ def test_few_rounds_are_fitted_twice(monkeypatch, learning_rate, best_round, fit
     monkeypatch.setattr(cross_validation, "cross_validate", cross_validate)
     outcome, _ = cross_validation.boost_until_stalled([], TreeParams(learning_rate), Search())
     assert (horizons, outcome.rounds) == (fitted, best_round)
+
+
+def test_folds_are_dealt_without_reading_the_packed_rows(spark):
+    rows = spark.range(200).selectExpr("int(id) AS row_id", "int(id < 40) AS label", "id % 9 AS x")
+    data = cross_validation.balanced_set(oversample(rows, ["x"]), ["x"])
+    counted, reads = counting_reads(data.rows.select(*data.key))
+    folds = cross_validation.make_folds(replace(data, rows=counted), 3)
+    assert reads.value == 0
+    expected = assign_folds(data.rows.select(*data.key), 3, key=data.key)
+    for number, fold in enumerate(folds):
+        assert_same_rows(fold.held_out, expected.where(F.col("fold") == number))
