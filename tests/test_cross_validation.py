@@ -112,3 +112,13 @@ def test_folds_are_dealt_without_reading_the_packed_rows(spark):
     expected = assign_folds(data.rows.select(*data.key), 3, key=data.key)
     for number, fold in enumerate(folds):
         assert_same_rows(fold.held_out, expected.where(F.col("fold") == number))
+
+
+def test_all_folds_are_hashed_in_one_reading(spark):
+    rows = spark.range(90).selectExpr("id AS row_id", "int(id % 2) AS label", "id AS x")
+    counted, reads = counting_reads(rows.selectExpr("row_id", "label", "array(x / 1) AS _vector"))
+    data = replace(TrainingSet.of(rows, ["x"], keys=rows), rows=counted)
+    folds = cross_validation.make_folds(data, 3)
+    together = cross_validation.rows_hash(folds)
+    assert reads.value == 90
+    assert together == cross_validation.rows_hash(folds[:1]) ^ cross_validation.rows_hash(folds[1:])
