@@ -174,3 +174,15 @@ def test_all_folds_get_the_edges_of_mllib_from_one_reading(spark, blocked):
     theirs = fit_trees(TrainingSet.of(rows, FEATURES).without_each(parts)[1], fit).to_forest()
     our_cuts, their_cuts = (sorted(each.threshold[each.feature == 0]) for each in (ours, theirs))
     assert our_cuts == their_cuts != []
+
+
+def test_all_folds_are_scored_in_one_reading_each_by_its_own_trees(spark, blocked):
+    data, fit = blocked(noisy_rows(spark, 3000)), FixedFit(2, TreeParams(max_depth=2))
+    counted, reads = counting_reads(data.rows)
+    folds = cross_validation.make_folds(replace(data, rows=counted), 5)
+    scores = cross_validation.out_of_fold_scores(folds[::-1], fit)
+    reads.value = 0
+    together = scores.toArrow()
+    assert reads.value == 3000
+    some, rest = (cross_validation.out_of_fold_scores(own, fit) for own in (folds[:2], folds[2:]))
+    assert_same_rows(together, some.union(rest))
