@@ -1,5 +1,6 @@
 """Comparisons and small measures that many tests share."""
 
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -88,3 +89,19 @@ def counting_reads(rows):
             yield batch
 
     return rows.mapInArrow(count, rows.schema), reads
+
+
+def shuffled_by(spark, action):
+    """Run an action, and add up the records and the bytes that it writes to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = list(map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    records = sum(stage.shuffleWriteRecords() for stage in stages)
+    return records, sum(stage.shuffleWriteBytes() for stage in stages)
