@@ -1,5 +1,6 @@
 """Comparisons and small measures that many tests share."""
 
+import re
 import uuid
 from pathlib import Path
 
@@ -105,3 +106,11 @@ def shuffled_by(spark, action):
     stages = list(map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
     records = sum(stage.shuffleWriteRecords() for stage in stages)
     return records, sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """Name the columns that pass through each shuffle of a plan."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\s+Input.*", plan)
+    return [set(re.findall(r"(\w+)#", line)) for line in inputs]

@@ -12,7 +12,7 @@ from alarmsieve.operators import batches, encoding, features, findings
 from alarmsieve.plans.inputs import AS_OF, scanner
 from alarmsieve.runtime import checkpoint, fits_broadcast
 from alarmsieve.sources.tables import write_and_read
-from tests.helpers import assert_same_rows, final_plan, tuples
+from tests.helpers import assert_same_rows, final_plan, shuffled_by, tuples
 from tests.odd_tables import BIG
 
 # Nothing is broadcast, and a few kilobytes already count as a large partition.
@@ -178,3 +178,19 @@ def test_findings_are_sorted_by_advisory_only_if_a_task_cannot_hold_its_advisori
     join = re.search(r"(\w+Join)\S* \[cve_id\S+ \S+ Inner", final_plan(result))[1]
     assert join == ("SortMergeJoin" if is_sorted else "ShuffledHashJoin")
     assert_same_rows(result, expected)
+
+
+def test_judged_and_open_findings_share_one_join(spark, odd_dir, configure):
+    plain = scanner(spark, odd_dir)
+    busy = features.training_rows(plain, AS_OF).first().finding_id
+    many = spark.range(20_001).select(F.lit(busy), F.col("id") % 3 == 0, F.lit(None))
+    twice = plain["findings"].union(plain["findings"])
+    plain = plain.replace(fp_labels=plain["fp_labels"].union(many), findings=twice)
+    readers = features.training_rows, features.open_finding_features
+    expected = [read(plain, AS_OF).drop("dependency_id").toArrow() for read in readers]
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined, found = features.with_joined_findings(plain, AS_OF), []
+    reading = (read(joined, AS_OF).toArrow() for read in readers)
+    assert shuffled_by(spark, lambda: found.extend(reading)) == (0, 0)
+    for ours, theirs in zip(found, expected, strict=True):
+        assert_same_rows(ours, theirs)

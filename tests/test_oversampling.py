@@ -14,7 +14,7 @@ from alarmsieve.schemas import FEATURE_TYPES, FEATURES
 from alarmsieve.sources.tables import read_table
 from alarmsieve.sources.versions import resolve
 from tests.brute_force import nearest_distances
-from tests.helpers import assert_same_rows, final_plan, tuples
+from tests.helpers import assert_same_rows, final_plan, shuffled_columns, tuples
 
 WHOLE = np.array([kind != "double" for kind in FEATURE_TYPES.values()])
 
@@ -142,3 +142,14 @@ def test_no_written_test_row_is_a_parent(spark, odd_dir, folder):
     filler = json.loads(Path(path, "missing_values.json").read_text())["filled_with"]
     assert test.notna().all(axis=None) and (test.license_id == filler).any()
     assert CategoryMaps.load(spark, folder).features == ["tool", "ecosystem"]
+
+
+def test_no_shuffle_carries_both_parents_or_what_a_number_draws(spark, configure):
+    rows, features = classes_of(spark, 300, 20, 45), ["whole", "real"]
+    expected = oversampling.oversample(rows, features).rows.toArrow()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    balanced = oversampling.oversample(rows, features).rows
+    shuffles = shuffled_columns(balanced)
+    assert [names for names in shuffles if "serial" in names] == [{"serial"}]
+    assert not any("base" in names and names & {"rank", "by_rank"} for names in shuffles)
+    assert_same_rows(balanced, expected)
